@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import reports
+from ledgerflow.plans import audits, metrics, reports, typed
 from ledgerflow.sources.tables import read_table
 
 
@@ -61,3 +61,132 @@ def type_share_of_warehouse(spark: SparkSession, tables: str | None) -> DataFram
 
 def partner_share_of_warehouse(spark: SparkSession, tables: str | None) -> DataFrame:
     return reports.partner_share_of_warehouse(*_t(spark, tables, "revenue", "partners"))
+
+
+# ---------------------------------------------------------------- metrics
+
+
+def project_month_totals(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.project_month_totals(*_t(spark, tables, "test_values"))
+
+
+def partner_month_units(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.partner_month_units(*_t(spark, tables, "revenue"))
+
+
+def warehouse_month_volume(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.warehouse_month_volume(*_t(spark, tables, "revenue"))
+
+
+def document_totals(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.document_totals(*_t(spark, tables, "revenue"))
+
+
+def partner_return_rate(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.partner_return_rate(*_t(spark, tables, "revenue"))
+
+
+def partner_yearly_change(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.partner_yearly_change(*_t(spark, tables, "revenue"))
+
+
+def top_partners_by_warehouse(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.top_partners_by_warehouse(*_t(spark, tables, "revenue"))
+
+
+def deal_vs_list_price(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.deal_vs_list_price(*_t(spark, tables, "revenue", "prices"))
+
+
+def partner_product_breadth(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.partner_product_breadth(*_t(spark, tables, "revenue", "guid"))
+
+
+# ---------------------------------------------------------------- typed copies and row selections
+
+
+def price_table_scan(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.price_table_scan(*_t(spark, tables, "prices"))
+
+
+def prices_typed(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.prices_typed(*_t(spark, tables, "prices"))
+
+
+def revenue_typed(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.revenue_typed(*_t(spark, tables, "revenue"))
+
+
+def test_values_typed(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.test_values_typed(*_t(spark, tables, "test_values"))
+
+
+def revenue_first_quarter_rows(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.revenue_first_quarter_rows(*_t(spark, tables, "revenue"))
+
+
+def revenue_text_range_rows(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.revenue_text_range_rows(*_t(spark, tables, "revenue"))
+
+
+def revenue_distinct_rows(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.revenue_distinct_rows(*_t(spark, tables, "revenue"))
+
+
+def sales_star_join(spark: SparkSession, tables: str | None) -> DataFrame:
+    return typed.sales_star_join(*_t(spark, tables, "revenue", "guid", "prices", "partners"))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def revenue_orphan_partners(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.revenue_orphan_partners(*_t(spark, tables, "revenue", "partners"))
+
+
+def revenue_orphan_products(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.revenue_orphan_products(*_t(spark, tables, "revenue", "guid"))
+
+
+def test_values_orphan_partners(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.test_values_orphan_partners(*_t(spark, tables, "test_values", "partners"))
+
+
+def partner_name_code_counts(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.partner_name_code_counts(*_t(spark, tables, "partners"))
+
+
+def partner_duplicate_names(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.partner_duplicate_names(*_t(spark, tables, "partners"))
+
+
+def guid_duplicate_names(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.guid_duplicate_names(*_t(spark, tables, "guid"))
+
+
+def prices_duplicate_products(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.prices_duplicate_products(*_t(spark, tables, "prices"))
+
+
+def revenue_exact_duplicates(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.revenue_exact_duplicates(*_t(spark, tables, "revenue"))
+
+
+def revenue_parse_failures(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.revenue_parse_failures(*_t(spark, tables, "revenue"))
+
+
+def product_price_coverage(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.product_price_coverage(*_t(spark, tables, "guid", "prices"))
+
+
+def price_fallback_sources(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.price_fallback_sources(*_t(spark, tables, "prices"))
+
+
+def warehouse_name_variants(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.warehouse_name_variants(*_t(spark, tables, "revenue"))
+
+
+def revenue_column_profile(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.revenue_column_profile(*_t(spark, tables, "revenue"))
