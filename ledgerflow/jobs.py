@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import audits, metrics, reports, typed
+from ledgerflow.plans import audits, loads, metrics, reports, typed
+from ledgerflow.sources import workbooks
 from ledgerflow.sources.tables import read_table
 
 
@@ -190,3 +191,47 @@ def warehouse_name_variants(spark: SparkSession, tables: str | None) -> DataFram
 
 def revenue_column_profile(spark: SparkSession, tables: str | None) -> DataFrame:
     return audits.revenue_column_profile(*_t(spark, tables, "revenue"))
+
+
+# ---------------------------------------------------------------- landed workbooks
+
+
+def workbook_manifest(spark: SparkSession, tables: str | None) -> DataFrame:
+    return workbooks.workbook_manifest(*_t(spark, tables, "call_exports", "partner_workbooks"))
+
+
+def workbook_repair(spark: SparkSession, tables: str | None) -> DataFrame:
+    return workbooks.workbook_repair(*_t(spark, tables, "call_exports"))
+
+
+def workbook_sheet_cells(spark: SparkSession, tables: str | None) -> DataFrame:
+    calls, partners = _t(spark, tables, "call_exports", "partner_workbooks")
+    return workbooks.workbook_sheet_cells(calls.unionByName(partners))
+
+
+def call_export_load(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_export_load(*_t(spark, tables, "call_exports"))
+
+
+def call_export_quarantine(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_export_quarantine(*_t(spark, tables, "call_exports"))
+
+
+def call_data_typed(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_data_typed(call_export_load(spark, tables))
+
+
+def call_repeated_calls(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_repeated_calls(call_export_load(spark, tables))
+
+
+def call_topic_summary(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_topic_summary(call_export_load(spark, tables))
+
+
+def partner_dimension_load(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.partner_dimension_load(*_t(spark, tables, "partner_workbooks"))
+
+
+def partner_batch_verdicts(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.partner_batch_verdicts(*_t(spark, tables, "partner_workbooks"))
