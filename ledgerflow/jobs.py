@@ -235,3 +235,7 @@ def partner_dimension_load(spark: SparkSession, tables: str | None) -> DataFrame
 
 def partner_batch_verdicts(spark: SparkSession, tables: str | None) -> DataFrame:
     return loads.partner_batch_verdicts(*_t(spark, tables, "partner_workbooks"))
+
+
+def revenue_partner_key_rebuild(spark: SparkSession, tables: str | None) -> DataFrame:
+    return audits.revenue_partner_key_orphans(*_t(spark, tables, "revenue", "partners"))
