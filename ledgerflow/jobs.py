@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import audits, loads, metrics, reports, typed
+from ledgerflow.operators import graph
+from ledgerflow.plans import approx, audits, loads, metrics, reports, typed
 from ledgerflow.sources import workbooks
 from ledgerflow.sources.tables import read_table
 
@@ -239,3 +240,22 @@ def partner_batch_verdicts(spark: SparkSession, tables: str | None) -> DataFrame
 
 def revenue_partner_key_rebuild(spark: SparkSession, tables: str | None) -> DataFrame:
     return audits.revenue_partner_key_orphans(*_t(spark, tables, "revenue", "partners"))
+
+
+# ---------------------------------------------------------------- estimates and groups
+
+
+def approx_distinct_products_per_partner(spark: SparkSession, tables: str | None) -> DataFrame:
+    return approx.approx_distinct_products_per_partner(*_t(spark, tables, "revenue"))
+
+
+def approx_deal_price_quantiles(spark: SparkSession, tables: str | None) -> DataFrame:
+    return approx.approx_deal_price_quantiles(*_t(spark, tables, "revenue", "guid"))
+
+
+def approx_heavy_partners(spark: SparkSession, tables: str | None) -> DataFrame:
+    return approx.approx_heavy_partners(*_t(spark, tables, "revenue"))
+
+
+def partner_identity_groups(spark: SparkSession, tables: str | None) -> DataFrame:
+    return graph.partner_identity_groups(*_t(spark, tables, "partners"))
