@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import graph
 from ledgerflow.plans import approx, audits, loads, metrics, reports, typed
 from ledgerflow.sources import workbooks
+from ledgerflow.streaming import landing
+from ledgerflow.streaming import sales as stream_sales
 from ledgerflow.sources.tables import read_table
 
 
@@ -259,3 +261,26 @@ def approx_heavy_partners(spark: SparkSession, tables: str | None) -> DataFrame:
 
 def partner_identity_groups(spark: SparkSession, tables: str | None) -> DataFrame:
     return graph.partner_identity_groups(*_t(spark, tables, "partners"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def revenue_stream_monthly_units(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_sales.revenue_stream_monthly_units(spark, tables)
+
+
+def revenue_stream_typed_load(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_sales.revenue_stream_typed_load(spark, tables)
+
+
+def project_share_stream(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_sales.project_share_stream(spark, tables)
+
+
+def call_export_stream_load(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.call_export_stream_load(spark, tables)
+
+
+def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.partner_batch_stream_load(spark, tables)

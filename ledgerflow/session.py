@@ -87,5 +87,14 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, uri: str) -> bool:
+    """Whether a path is a directory, asked through Hadoop."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 __all__ = ["build_session", "work_dir", "fresh_work_dir", "local_path", "path_exists",
+           "is_directory",
            "CHECKPOINT_DIR_CONF"]
