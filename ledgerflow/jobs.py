@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import graph
-from ledgerflow.plans import approx, audits, loads, metrics, reports, typed
+from ledgerflow.plans import approx, audits, loads, metrics, models, reports, typed
 from ledgerflow.sources import workbooks
 from ledgerflow.streaming import landing
 from ledgerflow.streaming import sales as stream_sales
@@ -263,6 +263,17 @@ def partner_identity_groups(spark: SparkSession, tables: str | None) -> DataFram
     return graph.partner_identity_groups(*_t(spark, tables, "partners"))
 
 
+# ---------------------------------------------------------------- models
+
+
+def monthly_units_forecast(spark: SparkSession, tables: str | None) -> DataFrame:
+    return models.monthly_units_forecast(*_t(spark, tables, "revenue"))
+
+
+def call_importance_model(spark: SparkSession, tables: str | None) -> DataFrame:
+    return models.call_importance_model(call_export_load(spark, tables))
+
+
 # ---------------------------------------------------------------- streams
 
 
