@@ -2,13 +2,16 @@
 
 Tables are Parquet tables of the session catalog (their location follows the
 cluster's warehouse setting). Appends bind by column name. A rebuild writes
-and checks a staging table before the old table is dropped, so a failed
-rebuild never loses rows. Nothing here deletes a path that came from an
-argument; only tables this module itself staged are dropped.
+and checks a staging table before the old table is set aside, so a failed
+rebuild never loses rows. Nothing here deletes data it was pointed at: a
+replaced table is kept under a new name, and only a staging table this
+module created in the same call is ever dropped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,13 +60,15 @@ def table_append(df: DataFrame, name: str) -> None:
 
 
 def table_rebuild(spark: SparkSession, name: str, select_sql: str | None = None,
-                  properties: dict[str, str] | None = None) -> None:
+                  properties: dict[str, str] | None = None) -> str:
     """Rewrites a table under a new definition, keeping every row and value.
 
     The rows (all of them, or ``select_sql`` over the table) are written to a
     staging table; its row count is checked against the source; then the old
-    table is dropped and the staging table takes its name. Properties record
-    what the new definition declares (for example a column reference).
+    table is renamed aside (``<name>__replaced_<id>``, returned) and the staging
+    table takes its name. Properties record what the new definition declares
+    (for example a column reference). Dropping the replaced table is left to
+    the caller.
     """
     staging = f"{name}__rebuild"
     if table_exists(spark, staging):
@@ -77,22 +82,26 @@ def table_rebuild(spark: SparkSession, name: str, select_sql: str | None = None,
         raise RuntimeError(f"staging table holds {got} rows, {name} holds {expected}")
     for key, value in (properties or {}).items():
         spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{key}' = '{value}')")
-    spark.sql(f"DROP TABLE {name}")
+    replaced = f"{name}__replaced_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    return replaced
 
 
 def csv_export(df: DataFrame, path: str, order_by: list[str], single_file: bool = False) -> None:
-    """Writes a report as CSV with a header, rows sorted by the keys, replacing earlier output.
+    """Writes a report as CSV with a header, rows sorted by the keys.
 
-    Sorting uses the binary (code-point) order of strings. Quotes escape as
-    doubled quotes and surrounding blanks are kept. With ``single_file`` the
+    The target folder must not exist yet: earlier output is never deleted
+    here, so a new run writes to a new folder. Sorting uses the binary
+    (code-point) order of strings. Quotes escape as doubled quotes and
+    surrounding blanks are kept. With ``single_file`` the
     sorted rows go through one task; leave it off for large reports, whose
     part files are then in key order one after another.
     """
     out = df.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite")
+    (out.write.mode("errorifexists")
         .option("header", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))

@@ -151,3 +151,20 @@ def test_row_index_restarts_per_file(spark):
     files = files_df(spark, [(f"file:/c/{n}.xlsx", call_export([CALL, CALL])) for n in "ab"])
     got = sorted((r.source_path, r["index"]) for r in loads.call_export_load(files).collect())
     assert [i for _, i in got] == [0, 1, 0, 1]
+
+
+def test_csv_export_and_staged_rebuild(spark, tmp_path):
+    import csv
+    from ledgerflow.sinks.tables import csv_export, table_append, table_create, table_rebuild
+    df = spark.createDataFrame([("b", " x "), ("a", 'say "hi"'), ("B", None)], "k string, v string")
+    out = str(tmp_path / "report")
+    csv_export(df, out, ["k"], single_file=True)
+    part = next(p for p in (tmp_path / "report").iterdir() if p.name.endswith(".csv"))
+    rows = list(csv.reader(part.open(encoding="utf-8")))
+    assert rows[0] == ["k", "v"] and [r[0] for r in rows[1:]] == ["B", "a", "b"]
+    assert rows[2][1] == 'say "hi"' and rows[3][1] == " x "
+    table_create(spark, "rebuild_probe", "index BIGINT, partner_code STRING")
+    table_append(spark.createDataFrame([(0, "P1"), (1, None)], "index bigint, partner_code string"),
+                 "rebuild_probe")
+    old = table_rebuild(spark, "rebuild_probe", properties={"ledgerflow.references": "x"})
+    assert sorted(spark.table("rebuild_probe").collect()) == sorted(spark.table(old).collect())
