@@ -176,3 +176,40 @@ def test_calendar_filter_drops_april_first(spark):
     parsed = {r.date_sale for r in typed.revenue_first_quarter_rows(rev).collect()}
     assert "2020-04-01 00:00:00" in text and "2020-01-01" not in text
     assert "2020-04-01 00:00:00" not in parsed and "2020-01-01" in parsed
+
+
+def test_cleaning_operators(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import SparkRuntimeException
+
+    from ledgerflow.operators.cleaning import (
+        conform_to_table,
+        drop_columns_matching,
+        fill_missing,
+        rename_positional,
+        to_number,
+        union_all,
+    )
+    from ledgerflow.sinks.tables import table_create
+
+    raw = spark.createDataFrame([("a", "1", "x", "7")],
+                                "`Ссылка` string, `Unnamed: 1` string, `Тема` string, n string")
+    kept = drop_columns_matching(raw)
+    assert kept.columns == ["Ссылка", "Тема", "n"]
+    assert rename_positional(kept, ["link", "topic", "amount"]).columns == ["link", "topic",
+                                                                              "amount"]
+    table_create(spark, "conform_probe", "index BIGINT, link STRING, topic STRING, amount BIGINT")
+    typed = conform_to_table(spark, kept, "conform_probe")
+    assert typed.schema.simpleString() == "struct<link:string,topic:string,amount:bigint>"
+    assert typed.collect()[0].amount == 7
+    bad = spark.createDataFrame([("12abc",), ("",), ("3",)], "t string")
+    assert [r[0] for r in bad.select(to_number("t", strict=False)).collect()] == [None, None, 3]
+    try:
+        bad.select(to_number("t")).collect()
+        raised = False
+    except (SparkRuntimeException, PySparkException):
+        raised = True
+    assert raised
+    stacked = union_all([spark.createDataFrame([(1,)], "a int"),
+                         spark.createDataFrame([(2, "x")], "a int, b string")])
+    assert sorted(tuple(r) for r in fill_missing(stacked, "", ["b"]).collect()) == [(1, ""), (2, "x")]
