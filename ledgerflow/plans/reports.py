@@ -23,7 +23,7 @@ from ledgerflow.functions import (
     sale_time,
     whole_number,
 )
-from ledgerflow.operators.joins import join_inner, join_star
+from ledgerflow.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_inner, join_star
 from ledgerflow.operators.summaries import (
     exact_mean,
     percent_of_group,
@@ -94,32 +94,57 @@ def filter_calendar(df: DataFrame, ts: str | Column, years, months) -> DataFrame
 
 # ---------------------------------------------------------------- volume reports
 
-def _volume_rows(revenue: DataFrame, guid: DataFrame, prices: DataFrame) -> DataFrame:
+def _volume_groups(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``count_sum`` per (partner code, product type, warehouse) over the joined sales.
+
+    With both dimensions small enough to broadcast, the fact streams through
+    two broadcast joins into one aggregate. Otherwise each side is first
+    collapsed to its join key — sales to (product, partner, warehouse) sums,
+    product types and price rows to multiplicities — so the shuffle join moves
+    partial sums instead of sales lines and a hot product is pre-summed in
+    every task. Sum × multiplicities equals the sum over the multiplied rows,
+    NULL sums included.
+    """
     fact = revenue.select("id_guid", "partner_code", "warehouse",
                           whole_number("count").alias("units"))
-    return join_star(fact, [(guid.select("id_guid", "vid_nom"), "id_guid"),
-                            (prices.select("id_guid"), "id_guid")])
-
-
-def volume_grouped_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame) -> DataFrame:
+    types = guid.select("id_guid", "vid_nom")
+    listed = prices.select("id_guid")
+    keys = ["partner_code", "vid_nom", "warehouse"]
+    if fits_broadcast(types, max_rows) and fits_broadcast(listed, max_rows):
+        rows = fact.join(F.broadcast(types), "id_guid").join(F.broadcast(listed), "id_guid")
+        return rows.groupBy(*keys).agg(F.sum("units").alias("count_sum"))
+    sales = (fact.where(F.col("id_guid").isNotNull())
+             .groupBy("id_guid", "partner_code", "warehouse")
+             .agg(F.sum("units").alias("units")))
+    type_rows = (types.where(F.col("id_guid").isNotNull())
+                 .groupBy("id_guid", "vid_nom").agg(F.count(F.lit(1)).alias("type_rows")))
+    price_rows = (listed.where(F.col("id_guid").isNotNull())
+                  .groupBy("id_guid").agg(F.count(F.lit(1)).alias("price_rows")))
+    joined = sales.join(type_rows, "id_guid").join(price_rows, "id_guid")
+    weighted = F.col("units") * F.col("type_rows") * F.col("price_rows")
+    return joined.groupBy(*keys).agg(F.sum(weighted).alias("count_sum"))
+
+
+def volume_grouped_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
+                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Units per partner code, product type and warehouse, over the joined sales.
 
     SQL grouping: NULL keys are groups, a group without a readable count is
     NULL. The prices join selects nothing but still filters and multiplies.
     """
-    return (_volume_rows(revenue, guid, prices)
-            .groupBy("partner_code", "vid_nom", "warehouse")
-            .agg(F.sum("units").alias("count_sum")))
+    return _volume_groups(revenue, guid, prices, max_rows)
 
 
-def volume_window_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame) -> DataFrame:
+def volume_window_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
+                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The same groups, each carrying its partner code and type's total over all warehouses.
 
     Equivalent to ``DISTINCT`` over a window sum on the joined rows, but groups
     first: the window then runs over one row per warehouse of each pair.
     """
     w = Window.partitionBy("partner_code", "vid_nom")
-    return (volume_grouped_report(revenue, guid, prices)
+    return (_volume_groups(revenue, guid, prices, max_rows)
             .withColumn("count_sum", F.sum("count_sum").over(w)))
 
 

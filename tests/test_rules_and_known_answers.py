@@ -213,3 +213,12 @@ def test_cleaning_operators(spark):
     stacked = union_all([spark.createDataFrame([(1,)], "a int"),
                          spark.createDataFrame([(2, "x")], "a int, b string")])
     assert sorted(tuple(r) for r in fill_missing(stacked, "", ["b"]).collect()) == [(1, ""), (2, "x")]
+
+
+def test_volume_reports_equal_on_both_join_paths(spark, sf001):
+    rev, guid, prices = (spark.read.parquet(f"{sf001}/{t}.parquet")
+                         for t in ("revenue", "guid", "prices"))
+    for report in (reports.volume_grouped_report, reports.volume_window_report):
+        small = report(rev, guid, prices).collect()
+        large = report(rev, guid, prices, max_rows=0).collect()
+        assert sorted(small, key=repr) == sorted(large, key=repr)
