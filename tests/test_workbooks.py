@@ -168,3 +168,51 @@ def test_csv_export_and_staged_rebuild(spark, tmp_path):
                  "rebuild_probe")
     old = table_rebuild(spark, "rebuild_probe", properties={"ledgerflow.references": "x"})
     assert sorted(spark.table("rebuild_probe").collect()) == sorted(spark.table(old).collect())
+
+
+def _land(tables, name, part, rows):
+    """Writes landed-file rows as one more Parquet file of a table folder."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pathlib import Path
+    folder = Path(tables, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    table = pa.table({
+        "path": pa.array([r[0] for r in rows], pa.string()),
+        "modification_time": pa.array([datetime(2022, 1, 1)] * len(rows), pa.timestamp("us")),
+        "length": pa.array([len(r[1] or b"") for r in rows], pa.int64()),
+        "content": pa.array([r[1] for r in rows], pa.binary()),
+    })
+    pq.write_table(table, folder / f"part-{part}.parquet")
+
+
+def test_call_export_stream_loads_each_file_once(spark, tmp_path):
+    from ledgerflow.streaming import landing
+    tables = str(tmp_path / "tables")
+    one = call_export([CALL, CALL])
+    _land(tables, "call_exports", 0, [("file:/c/m1/a.xlsx", one), ("file:/c/m1/bad.xlsx", b"x")])
+    first = landing.call_export_stream_load(spark, tables).collect()
+    assert len(first) == 2
+    # The same path lands again beside a new file: only the new file loads.
+    _land(tables, "call_exports", 1, [("file:/c/m1/a.xlsx", one),
+                                      ("file:/c/m2/b.xlsx", call_export([CALL]))])
+    final = landing.call_export_stream_load(spark, tables).collect()
+    assert sorted((r.source_path, r["index"]) for r in final) == [
+        ("file:/c/m1/a.xlsx", 0), ("file:/c/m1/a.xlsx", 1), ("file:/c/m2/b.xlsx", 0)]
+
+
+def test_partner_stream_judges_each_batch_once(spark, tmp_path):
+    from ledgerflow.streaming import landing
+    tables = str(tmp_path / "tables")
+    ok = workbook({1: {1: "n", 2: "c"}, 2: {1: "Альфа", 2: "1"}}, sheet="Sheet1")
+    dup = workbook({1: {1: "n", 2: "c"}, 2: {1: "Бета", 2: "2"}, 3: {1: "Бета", 2: "3"}},
+                   sheet="Sheet1")
+    _land(tables, "partner_workbooks", 0, [("file:/p/2022-01/a.xlsx", ok)])
+    other = workbook({1: {1: "n", 2: "c"}, 2: {1: "Гамма", 2: "4"}}, sheet="Sheet1")
+    _land(tables, "partner_workbooks", 1, [("file:/p/2022-01/b.xlsx", other),
+                                           ("file:/p/2022-02/a.xlsx", dup)])
+    rows = landing.partner_batch_stream_load(spark, tables).collect()
+    assert sorted((r.source_path, r["index"]) for r in rows) == [
+        ("file:/p/2022-01/a.xlsx", 0), ("file:/p/2022-01/b.xlsx", 0)]
+    again = landing.partner_batch_stream_load(spark, tables).collect()
+    assert sorted(again) == sorted(rows)
