@@ -18,6 +18,8 @@ from ledgerflow.sources.tables import SCHEMAS, table_path
 from ledgerflow.session import is_directory, path_exists, work_dir
 
 BATCH_COLUMN = "batch_id"
+# Version of the layout of a stream's state and outputs; a new layout starts fresh state.
+STATE_VERSION = "2"
 
 
 def stream_table(spark: SparkSession, tables: str, name: str,
@@ -34,8 +36,11 @@ def stream_table(spark: SparkSession, tables: str, name: str,
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The job's durable folder under the shared work folder, stable for one source."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    """The job's durable folder under the shared work folder, stable for one source.
+
+    Runs over the same source resume from this folder's checkpoint.
+    """
+    digest = hashlib.sha1(f"{STATE_VERSION}:{source}".encode("utf-8")).hexdigest()[:16]
     return work_dir(spark, "streams", job, digest)
 
 
