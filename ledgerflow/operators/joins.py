@@ -4,11 +4,12 @@ Dimensions are joined with inner equi-joins on exact text: unmatched fact rows
 drop and repeated dimension keys multiply fact rows, exactly as SQL does. No
 dimension is de-duplicated silently.
 
-A dimension is broadcast only after its size has been checked: the check
-counts at most ``max_rows + 1`` rows of the projected, filtered dimension, so
-it stops early on a large one. Above the bound the join is left to the
-planner (sort-merge, or a broadcast that adaptive execution chooses from
-measured shuffle sizes, with skewed partitions split).
+A dimension is broadcast only after its size has been checked: one bounded
+pass over at most ``max_rows + 1`` rows of the projected, filtered dimension
+counts its rows and the bytes of its values, so the check stops early on a
+large dimension. Above either bound the join is left to the planner
+(sort-merge, or a broadcast that adaptive execution chooses from measured
+shuffle sizes, with skewed partitions split).
 """
 
 from __future__ import annotations
@@ -18,18 +19,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a dimension sent whole to every executor.
+# Upper bounds on a dimension sent whole to every executor: rows, and bytes of its values.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+# Bytes counted per value of a fixed-width column, and per row of overhead.
+FIXED_VALUE_BYTES = 8
+ROW_OVERHEAD_BYTES = 16
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when the dimension holds at most ``max_rows`` rows (checked, not guessed)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+def _value_bytes(dim: DataFrame) -> Column:
+    sizes = []
+    for field in dim.schema.fields:
+        name = field.dataType.typeName()
+        if name in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(FIXED_VALUE_BYTES))
+    return reduce(lambda a, b: a + b, sizes, F.lit(ROW_OVERHEAD_BYTES))
 
 
-def dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the dimension has at most ``max_rows`` rows and ``max_bytes`` of values.
+
+    Measured, not estimated, over at most ``max_rows + 1`` rows.
+    """
+    rows, size = (dim.limit(max_rows + 1)
+                  .agg(F.count(F.lit(1)), F.sum(_value_bytes(dim)))
+                  .first())
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+              max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """The dimension with a broadcast hint if its size check passes, else unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
 
 
 def join_inner(fact: DataFrame, dim: DataFrame, on: str | list[str],

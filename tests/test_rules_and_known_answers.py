@@ -222,3 +222,11 @@ def test_volume_reports_equal_on_both_join_paths(spark, sf001):
         small = report(rev, guid, prices).collect()
         large = report(rev, guid, prices, max_rows=0).collect()
         assert sorted(small, key=repr) == sorted(large, key=repr)
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from ledgerflow.operators.joins import fits_broadcast
+    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, name string")
+    assert fits_broadcast(dim)
+    assert not fits_broadcast(dim, max_rows=49)
+    assert not fits_broadcast(dim, max_bytes=50 * 100)
