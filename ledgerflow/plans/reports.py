@@ -12,10 +12,11 @@ tables, used by the tests to check the Spark plan against another engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
+    WHOLE_NUMBER_PATTERN,
     day_label,
     list_price,
     month_label,
@@ -33,6 +34,7 @@ from ledgerflow.operators.summaries import (
     pivot_row_subtotal,
     share_percent,
 )
+from ledgerflow.sources.tables import sql_source
 from ledgerflow.plans.sql_rules import (
     decimal_sql,
     list_price_sql,
@@ -166,6 +168,25 @@ SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
 """
 
 
+# The volume query in its original shape: comma-listed tables joined through WHERE
+# equalities, DISTINCT over a window sum. Catalyst turns the comma joins into
+# equi-joins; the result equals ``volume_window_report``.
+VOLUME_WINDOW_SPARK_SQL = """
+SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
+       SUM(CASE WHEN trim(r.count) RLIKE :whole
+                THEN try_cast(regexp_extract(trim(r.count), '^[+-]?[0-9]+', 0) AS BIGINT) END)
+         OVER (PARTITION BY r.partner_code, g.vid_nom) AS count_sum
+FROM guid g, prices p, revenue r
+WHERE g.id_guid = p.id_guid AND p.id_guid = r.id_guid
+"""
+
+
+def volume_window_report_sql(spark: SparkSession, tables: str | None) -> DataFrame:
+    """``volume_window_report`` written as the original comma-join SQL."""
+    return sql_source(spark, tables, VOLUME_WINDOW_SPARK_SQL, ["guid", "prices", "revenue"],
+                      args={"whole": WHOLE_NUMBER_PATTERN})
+
+
 # ---------------------------------------------------------------- quarter reports
 
 def quarter_sales(revenue: DataFrame, guid: DataFrame, prices: DataFrame, partners: DataFrame,

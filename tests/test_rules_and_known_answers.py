@@ -230,3 +230,12 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert fits_broadcast(dim)
     assert not fits_broadcast(dim, max_rows=49)
     assert not fits_broadcast(dim, max_bytes=50 * 100)
+
+
+def test_comma_join_sql_equals_volume_window_report(spark, sf001):
+    from ledgerflow import jobs
+    as_sql = reports.volume_window_report_sql(spark, sf001)
+    plan = as_sql._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert sorted(as_sql.collect(), key=repr) == sorted(
+        jobs.volume_window_report(spark, sf001).collect(), key=repr)
