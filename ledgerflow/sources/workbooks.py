@@ -38,6 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOCK_FILE_PREFIX = "~$"
 REPAIR_OUTPUT_SUFFIX = "_temp.xlsx"
+# Output rows per Arrow batch. Input files per batch follow
+# spark.sql.execution.arrow.maxRecordsPerBatch; lower it when landed files are large.
 BATCH_ROWS = 4096
 
 # Call-log export layout: sheet, 1-based header row, and the columns bound by position.
@@ -121,10 +123,11 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """``(path, content)`` of each file, converting one file's bytes at a time."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        yield from zip(paths, contents)
+        paths, contents = batch.column("path"), batch.column("content")
+        for i in range(batch.num_rows):
+            yield paths[i].as_py(), contents[i].as_py()
 
 
 _DECODED_ARROW = pa.schema([("path", pa.string()), ("accepted", pa.bool_()),
