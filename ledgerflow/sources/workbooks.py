@@ -73,6 +73,11 @@ def folder_of(path: str | Column = "path") -> Column:
     return F.regexp_extract(p, r"^(.*)/[^/]*$", 1)
 
 
+def is_lock_file(path: str | Column = "path") -> Column:
+    """True for editor lock files (``~$…``), which are never workbooks."""
+    return file_name(path).startswith(LOCK_FILE_PREFIX)
+
+
 def is_loadable(path: str | Column = "path") -> Column:
     """False for editor lock files (``~$…``) and earlier repair outputs (``…_temp.xlsx``)."""
     name = file_name(path)
@@ -278,6 +283,6 @@ def decode_call_exports(call_exports: DataFrame) -> DataFrame:
 
 
 def decode_partner_workbooks(partner_workbooks: DataFrame) -> DataFrame:
-    """Decode of every loadable partner-list workbook with the list's layout."""
-    return decode_sheet(partner_workbooks.where(is_loadable("path")), PARTNER_SHEET,
+    """Decode of every partner-list workbook but editor lock files, with the list's layout."""
+    return decode_sheet(partner_workbooks.where(~is_lock_file("path")), PARTNER_SHEET,
                         PARTNER_HEADER_ROW, len(PARTNER_COLUMNS), by_header=False)
