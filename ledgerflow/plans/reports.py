@@ -171,7 +171,7 @@ SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
 # The volume query in its original shape: comma-listed tables joined through WHERE
 # equalities, DISTINCT over a window sum. Catalyst turns the comma joins into
 # equi-joins; the result equals ``volume_window_report``.
-VOLUME_WINDOW_SPARK_SQL = """
+VOLUME_WINDOW_COMMA_JOIN_STATEMENT = """
 SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
        SUM(CASE WHEN trim(r.count) RLIKE :whole
                 THEN try_cast(regexp_extract(trim(r.count), '^[+-]?[0-9]+', 0) AS BIGINT) END)
@@ -183,7 +183,7 @@ WHERE g.id_guid = p.id_guid AND p.id_guid = r.id_guid
 
 def volume_window_report_sql(spark: SparkSession, tables: str | None) -> DataFrame:
     """``volume_window_report`` written as the original comma-join SQL."""
-    return sql_source(spark, tables, VOLUME_WINDOW_SPARK_SQL, ["guid", "prices", "revenue"],
+    return sql_source(spark, tables, VOLUME_WINDOW_COMMA_JOIN_STATEMENT, ["guid", "prices", "revenue"],
                       args={"whole": WHOLE_NUMBER_PATTERN})
 
 
