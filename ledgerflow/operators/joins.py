@@ -89,3 +89,35 @@ def join_aggregates(coarse: DataFrame, fine: DataFrame, keys: list[str]) -> Data
             .select(*[F.col(f"fine.{k}").alias(k) for k in keys],
                     *[F.col(f"coarse.{o}") for o in other],
                     *[F.col(f"fine.{o}") for o in fine.columns if o not in keys]))
+
+
+def aggregate_through(fact: DataFrame, dim: DataFrame, on: str, group_keys: list[str],
+                      sums: list[str], rows_name: str = "rows",
+                      max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Sums over ``fact ⋈ dim`` (inner on ``on``, repeated keys multiplying) per group.
+
+    ``group_keys`` may come from either side; each column of ``sums`` (a fact
+    column) is summed as SQL does (NULL when the group has no value) and
+    ``rows_name`` counts the joined rows. A dimension that passes the size check
+    is broadcast and the fact streams through it. A larger one is collapsed to
+    its key multiplicities and the fact to partial sums per join key before the
+    shuffle join, so the join moves one row per (key, fact group) instead of
+    every line, and a hot key is pre-summed in every task.
+    """
+    fact_keys = [k for k in group_keys if k in fact.columns and k != on]
+    dim_keys = [k for k in group_keys if k not in fact_keys and k != on]
+    side = dim.select(on, *dim_keys)
+    if fits_broadcast(side, max_rows, max_bytes):
+        rows = fact.join(F.broadcast(side), on, "inner")
+        return rows.groupBy(*group_keys).agg(*[F.sum(c).alias(c) for c in sums],
+                                             F.count(F.lit(1)).alias(rows_name))
+    partial = (fact.where(F.col(on).isNotNull())
+               .groupBy(on, *fact_keys)
+               .agg(*[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("__rows")))
+    multiplicity = (side.where(F.col(on).isNotNull())
+                    .groupBy(on, *dim_keys).agg(F.count(F.lit(1)).alias("__k")))
+    joined = partial.join(multiplicity, on, "inner")
+    return joined.groupBy(*group_keys).agg(
+        *[F.sum(F.col(c) * F.col("__k")).alias(c) for c in sums],
+        F.sum(F.col("__rows") * F.col("__k")).alias(rows_name))

@@ -24,13 +24,18 @@ from ledgerflow.functions import (
     sale_time,
     whole_number,
 )
-from ledgerflow.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_inner, join_star
+from ledgerflow.operators.joins import (
+    BROADCAST_MAX_ROWS,
+    aggregate_through,
+    fits_broadcast,
+    join_inner,
+    join_star,
+)
 from ledgerflow.operators.summaries import (
     exact_mean,
     percent_of_group,
     pivot_grand_total,
     pivot_margins,
-    pivot_present_sum,
     pivot_row_subtotal,
     share_percent,
 )
@@ -393,11 +398,25 @@ FROM r
 
 # ---------------------------------------------------------------- cross-tabs and shares
 
-def _typed_type_sales(revenue: DataFrame, guid: DataFrame) -> DataFrame:
-    fact = revenue.select("id_guid", "warehouse", sale_time("date_sale").alias("sale_time"),
+def _type_sales(revenue: DataFrame) -> DataFrame:
+    return revenue.select("id_guid", "warehouse", sale_time("date_sale").alias("sale_time"),
                           whole_number("count").alias("units"))
-    types = guid.where(F.col("vid_nom").isNotNull()).select("id_guid", "vid_nom")
-    return join_inner(fact, types, "id_guid")
+
+
+def _product_types(guid: DataFrame) -> DataFrame:
+    return guid.where(F.col("vid_nom").isNotNull()).select("id_guid", "vid_nom")
+
+
+def _labelled_cells(grouped: DataFrame, keys: list[str], column: str, labels: list,
+                    names: list[str]) -> DataFrame:
+    """Cross-tab of pre-aggregated ``units``/``rows``: NULL where a label has no rows."""
+    cells = []
+    for lab, name in zip(labels, names):
+        hit = F.col(column) == F.lit(lab)
+        cells.append(F.when(F.sum(F.when(hit, F.col("rows"))) > 0,
+                            F.coalesce(F.sum(F.when(hit, F.col("units"))), F.lit(0)))
+                     .alias(name))
+    return grouped.groupBy(*keys).agg(*cells)
 
 
 def type_year_totals(revenue: DataFrame, guid: DataFrame,
@@ -408,10 +427,11 @@ def type_year_totals(revenue: DataFrame, guid: DataFrame,
     without a readable count.
     """
     labels = [str(y) for y in years]
-    rows = (_typed_type_sales(revenue, guid)
-            .withColumn("year", F.year("sale_time"))
-            .where(F.col("year").isin(list(years))))
-    cross = pivot_present_sum(rows, ["vid_nom"], "year", "units", list(years), labels)
+    sales = (_type_sales(revenue).withColumn("year", F.year("sale_time"))
+             .where(F.col("year").isin(list(years))))
+    grouped = aggregate_through(sales, _product_types(guid), "id_guid", ["vid_nom", "year"],
+                                ["units"])
+    cross = _labelled_cells(grouped, ["vid_nom"], "year", list(years), labels)
     with_sub = pivot_row_subtotal(cross, labels, "Subtotal")
     return pivot_grand_total(with_sub, ["vid_nom"], labels + ["Subtotal"])
 
@@ -424,30 +444,33 @@ def quarterly_units_by_type(revenue: DataFrame, guid: DataFrame,
     has rows but no readable count.
     """
     labels = [f"{y}_q{q}" for y in years for q in (1, 2, 3, 4)]
-    rows = (_typed_type_sales(revenue, guid)
-            .where(F.col("sale_time").isNotNull())
-            .withColumn("quarter", F.concat_ws("_q", F.year("sale_time").cast("string"),
-                                               F.quarter("sale_time").cast("string"))))
-    return pivot_present_sum(rows, ["vid_nom"], "quarter", "units", labels)
+    sales = (_type_sales(revenue).where(F.col("sale_time").isNotNull())
+             .withColumn("quarter", F.concat_ws("_q", F.year("sale_time").cast("string"),
+                                                F.quarter("sale_time").cast("string"))))
+    grouped = aggregate_through(sales, _product_types(guid), "id_guid", ["vid_nom", "quarter"],
+                                ["units"])
+    return _labelled_cells(grouped, ["vid_nom"], "quarter", labels, labels)
 
 
 def type_share_of_warehouse(revenue: DataFrame, guid: DataFrame) -> DataFrame:
     """Units per warehouse and product type with each type's share of its warehouse."""
-    grouped = (_typed_type_sales(revenue, guid)
-               .where(F.col("warehouse").isNotNull())
-               .groupBy("warehouse", "vid_nom")
-               .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+    sales = _type_sales(revenue).where(F.col("warehouse").isNotNull())
+    grouped = (aggregate_through(sales, _product_types(guid), "id_guid",
+                                 ["warehouse", "vid_nom"], ["units"])
+               .select("warehouse", "vid_nom",
+                       F.coalesce(F.col("units"), F.lit(0)).alias("units")))
     return percent_of_group(grouped, ["warehouse"], "units", "percentage")
 
 
 def partner_share_of_warehouse(revenue: DataFrame, partners: DataFrame) -> DataFrame:
     """Units per warehouse and partner name with each partner's share of its warehouse."""
-    fact = (revenue.where(F.col("warehouse").isNotNull())
-            .select("partner_code", "warehouse", whole_number("count").alias("units")))
+    sales = (revenue.where(F.col("warehouse").isNotNull())
+             .select("partner_code", "warehouse", whole_number("count").alias("units")))
     names = partners.where(F.col("partner").isNotNull()).select("partner_code", "partner")
-    grouped = (join_inner(fact, names, "partner_code")
-               .groupBy("warehouse", "partner")
-               .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+    grouped = (aggregate_through(sales, names, "partner_code", ["warehouse", "partner"],
+                                 ["units"])
+               .select("warehouse", "partner",
+                       F.coalesce(F.col("units"), F.lit(0)).alias("units")))
     return percent_of_group(grouped, ["warehouse"], "units", "percentage")
 
 

@@ -239,3 +239,15 @@ def test_comma_join_sql_equals_volume_window_report(spark, sf001):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert sorted(as_sql.collect(), key=repr) == sorted(
         jobs.volume_window_report(spark, sf001).collect(), key=repr)
+
+
+def test_aggregate_through_equal_on_both_paths(spark, sf001):
+    from ledgerflow.operators.joins import aggregate_through
+    from ledgerflow.functions import whole_number as whole
+    rev = spark.read.parquet(f"{sf001}/revenue.parquet").select(
+        "id_guid", "warehouse", whole("count").alias("units"))
+    guid = spark.read.parquet(f"{sf001}/guid.parquet")
+    small = aggregate_through(rev, guid, "id_guid", ["warehouse", "vid_nom"], ["units"])
+    large = aggregate_through(rev, guid, "id_guid", ["warehouse", "vid_nom"], ["units"],
+                              max_rows=0)
+    assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
