@@ -32,7 +32,6 @@ from ledgerflow.operators.joins import (
     join_star,
 )
 from ledgerflow.operators.summaries import (
-    exact_mean,
     percent_of_group,
     pivot_grand_total,
     pivot_margins,
@@ -526,12 +525,3 @@ SELECT warehouse, partner, units,
        {share_sql('units', 'SUM(units) OVER (PARTITION BY warehouse)')} AS percentage
 FROM g
 """
-
-__all__ = [
-    "DAY_LABELS", "quarter_bounds", "text_prefilter", "in_quarters", "filter_ranges",
-    "filter_calendar", "volume_grouped_report", "volume_window_report", "quarter_sales",
-    "quarter_price_report", "quarter_daily_units_matrix", "project_share_rows",
-    "project_share_report", "project_running_share", "type_year_totals",
-    "quarterly_units_by_type", "type_share_of_warehouse", "partner_share_of_warehouse",
-    "exact_mean",
-]

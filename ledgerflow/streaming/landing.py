@@ -14,7 +14,7 @@ judged batch is recorded, so it is judged exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.loads import accepted_partner_rows, batch_verdicts, call_quarantine, call_rows
@@ -24,6 +24,7 @@ from ledgerflow.sources.workbooks import (
     decode_partner_workbooks,
     folder_of,
     is_loadable,
+    is_lock_file,
 )
 from ledgerflow.streaming.common import (
     read_batches,
@@ -43,9 +44,9 @@ VERDICT_SCHEMA = ("batch string, files bigint, rows bigint, accepted boolean, "
                   "duplicate_names array<string>")
 
 
-def new_files(landed: DataFrame) -> DataFrame:
-    """Loadable landed files, each path once over the whole life of the stream."""
-    return landed.where(is_loadable("path")).dropDuplicates(["path"])
+def new_files(landed: DataFrame, keep: Column) -> DataFrame:
+    """Landed files passing ``keep``, each path once over the whole life of the stream."""
+    return landed.where(keep).dropDuplicates(["path"])
 
 
 # ---------------------------------------------------------------- call-log exports
@@ -61,7 +62,7 @@ def _call_batch(folder: str):
 
 def run_call_export_stream(landed: DataFrame, folder: str) -> None:
     """Loads call-log exports as they land until the landing is drained (resumable)."""
-    writer = new_files(landed).writeStream.foreachBatch(_call_batch(folder))
+    writer = new_files(landed, is_loadable("path")).writeStream.foreachBatch(_call_batch(folder))
     run_available(writer, f"{folder}/checkpoint")
 
 
@@ -73,6 +74,11 @@ def call_export_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     return read_batches(spark, f"{folder}/calls", CALL_ROWS_SCHEMA).drop("batch_id")
 
 
+def call_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Files the streaming call-log load rejected, with the reason."""
+    return read_batches(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+
+
 # ---------------------------------------------------------------- partner batches
 
 def judge_complete_batches(spark: SparkSession, folder: str, batch_id: int,
@@ -107,7 +113,8 @@ def _partner_batch(folder: str):
 
 def run_partner_batch_stream(landed: DataFrame, folder: str) -> None:
     """Stages landed partner workbooks and judges batches as they complete (resumable)."""
-    writer = new_files(landed).writeStream.foreachBatch(_partner_batch(folder))
+    writer = (new_files(landed, ~is_lock_file("path"))
+              .writeStream.foreachBatch(_partner_batch(folder)))
     run_available(writer, f"{folder}/checkpoint")
 
 
@@ -128,8 +135,3 @@ def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def partner_stream_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).drop("batch_id")
-
-
-__all__ = ["new_files", "run_call_export_stream", "call_export_stream_load",
-           "judge_complete_batches", "run_partner_batch_stream", "partner_batch_stream_load",
-           "partner_stream_verdicts", "QUARANTINE_SCHEMA"]
