@@ -107,17 +107,39 @@ def share_sums_updates(values: DataFrame, partners: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("values"), F.lit(0)).alias("values")))
 
 
+SHARES_SCHEMA = f"{SHARE_SUMS_SCHEMA}, pct_of_values double"
+SHARE_KEYS = ["project", "date", "partner"]
+
+
+def _current_sums(spark: SparkSession, folder: str) -> DataFrame:
+    updates = read_batches(spark, f"{folder}/sums", SHARE_SUMS_SCHEMA)
+    return latest_per_key(updates, SHARE_KEYS, ["values"])
+
+
+def _share_batch(folder: str):
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        write_batch(changed, f"{folder}/sums", batch_id)
+        touched = changed.select("project").distinct()
+        current = _current_sums(spark, folder).join(touched, "project", "left_semi")
+        shares = percent_of_group(current, ["project"], "values", "pct_of_values")
+        write_batch(shares, f"{folder}/shares", batch_id)
+    return write
+
+
 def run_project_shares(values: DataFrame, partners: DataFrame, folder: str) -> None:
+    """Keeps sums per project, month and partner, and rewrites the shares of every project
+    whose total a micro-batch changed."""
     writer = (share_sums_updates(values, partners).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/sums", bid)))
+              .foreachBatch(_share_batch(folder)))
     run_available(writer, f"{folder}/checkpoint")
 
 
 def project_shares_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current project shares: latest sums, each divided by its project's current total."""
-    updates = read_batches(spark, f"{folder}/sums", SHARE_SUMS_SCHEMA)
-    sums = latest_per_key(updates, ["project", "date", "partner"], ["values"])
-    return percent_of_group(sums, ["project"], "values", "pct_of_values")
+    """Current project shares: each project's rows from the last micro-batch that rewrote it."""
+    shares = read_batches(spark, f"{folder}/shares", SHARES_SCHEMA)
+    latest = shares.groupBy("project").agg(F.max("batch_id").alias("batch_id"))
+    return shares.join(latest, ["project", "batch_id"], "left_semi").drop("batch_id")
 
 
 def project_share_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -116,3 +116,22 @@ def test_forecast_matches_least_squares(spark):
     slope, intercept = np.polyfit(t, u, 1)
     assert abs(got["2021-05"] - (intercept + slope * 4)) < 1e-9
     assert abs(got["2021-06"] - (intercept + slope * 5)) < 1e-9
+
+
+def test_project_shares_rewritten_across_restart(spark, sf0001):
+    from ledgerflow.plans import reports
+    tables = tempfile.mkdtemp(prefix="stream-tables-")
+    landing = Path(tables, "test_values.parquet")
+    landing.mkdir()
+    shutil.copy(f"{sf0001}/partners.parquet", Path(tables, "partners.parquet"))
+    table = pq.read_table(f"{sf0001}/test_values.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), landing / "part-0.parquet")
+    early = sales.project_share_stream(spark, tables).collect()
+    pq.write_table(table.slice(half), landing / "part-1.parquet")
+    final = sales.project_share_stream(spark, tables).collect()
+    batch = reports.project_share_report(spark.read.parquet(str(landing)),
+                                         spark.read.parquet(f"{sf0001}/partners.parquet"))
+    assert bag(final) == bag(batch.collect())
+    assert bag(early) != bag(final)
+    shutil.rmtree(tables)
