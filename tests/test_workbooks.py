@@ -216,3 +216,14 @@ def test_partner_stream_judges_each_batch_once(spark, tmp_path):
         ("file:/p/2022-01/a.xlsx", 0), ("file:/p/2022-01/b.xlsx", 0)]
     again = landing.partner_batch_stream_load(spark, tables).collect()
     assert sorted(again) == sorted(rows)
+
+
+def test_gate_loads_repeated_codes_and_names_without_code(spark):
+    # Made-up partner list: one code under two names, and a name once with and once without a code.
+    book = workbook({1: {1: "name", 2: "code"}, 2: {1: "Альфа", 2: "ЦБ-1"}, 3: {1: "Бета", 2: "ЦБ-1"},
+                     4: {1: "Гамма", 2: "ЦБ-2"}, 5: {1: "Гамма"}, 6: {1: "Гамма "}},
+                    sheet="Sheet1")
+    files = files_df(spark, [("file:/p/b/one.xlsx", book)])
+    verdict = loads.partner_batch_verdicts(files).collect()[0]
+    assert verdict.accepted and verdict.duplicate_names == [] and verdict.rows == 5
+    assert len(loads.partner_dimension_load(files).collect()) == 5
