@@ -251,3 +251,35 @@ def test_aggregate_through_equal_on_both_paths(spark, sf001):
     large = aggregate_through(rev, guid, "id_guid", ["warehouse", "vid_nom"], ["units"],
                               max_rows=0)
     assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
+
+
+def test_summary_operators_null_rules(spark):
+    from ledgerflow.operators.joins import join_aggregates
+    from ledgerflow.operators.summaries import (
+        group_sum,
+        source_row_index,
+        summary_count,
+        summary_mean,
+        summary_sum,
+        window_sum,
+    )
+    df = spark.createDataFrame(
+        [("a", "x", 1, 2.0), ("a", "y", None, None), ("b", None, 3, 4.0), (None, "x", 5, None)],
+        "k string, j string, v bigint, p double")
+    assert {r.k: r.v for r in group_sum(df, ["k"], "v").collect()} == {"a": 1, "b": 3, None: 5}
+    by_kj = {(r.k, r.j): r.v for r in summary_sum(df, ["k", "j"], ["v"]).collect()}
+    assert by_kj == {("a", "x"): 1, ("a", "y"): 0}
+    means = {(r.k, r.j): r.p for r in summary_mean(df, ["k", "j"], ["p"]).collect()}
+    assert means == {("a", "x"): 2.0, ("a", "y"): None}
+    assert {r.k: r.n for r in summary_count(df, ["k"], "v").collect()} == {"a": 1, "b": 1, None: 1}
+    totals = {(r.k, r.j): r.t for r in window_sum(df, ["k"], "v", "t").collect()}
+    assert totals[("a", "y")] == 1 and totals[(None, "x")] == 5
+    coarse = spark.createDataFrame([("a", 10), (None, 20)], "k string, c bigint")
+    fine = join_aggregates(coarse, df.select("k", "j"), ["k"]).collect()
+    assert sorted((r.k or "", r.j, r.c) for r in fine) == [("", "x", 20), ("a", "x", 10),
+                                                          ("a", "y", 10)]
+    rows = spark.createDataFrame([("f1", 9), ("f1", 12), ("f2", 10), ("f2", 8)],
+                                 "file string, sheet_row int")
+    got = sorted((r.file, r.sheet_row, r["index"]) for r in
+                 source_row_index(rows, "file", "sheet_row").collect())
+    assert got == [("f1", 9, 0), ("f1", 12, 1), ("f2", 8, 0), ("f2", 10, 1)]
