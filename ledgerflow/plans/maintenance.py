@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.audits import revenue_partner_key_orphans
+from ledgerflow.session import fresh_work_dir
 from ledgerflow.sinks.tables import REFERENCE_PROPERTY, table_rebuild
 
 
@@ -22,7 +23,9 @@ def rebuild_revenue_with_partner_key(spark: SparkSession, revenue: str = "revenu
     written to the work folder first so the returned frame does not change
     when the table is rewritten.
     """
-    orphans = revenue_partner_key_orphans(spark.table(revenue), spark.table(partners))
+    staged = fresh_work_dir(spark, "revenue_partner_key_orphans")
+    revenue_partner_key_orphans(spark.table(revenue), spark.table(partners)).write.parquet(staged)
+    orphans = spark.read.parquet(staged)
     if orphans.isEmpty():
         table_rebuild(spark, revenue,
                       properties={REFERENCE_PROPERTY: f"partner_code->{partners}.partner_code"})

@@ -227,3 +227,41 @@ def test_gate_loads_repeated_codes_and_names_without_code(spark):
     verdict = loads.partner_batch_verdicts(files).collect()[0]
     assert verdict.accepted and verdict.duplicate_names == [] and verdict.rows == 5
     assert len(loads.partner_dimension_load(files).collect()) == 5
+
+
+def test_loads_write_tables_and_rebuild_checks_keys(spark):
+    from ledgerflow.plans.loads import run_call_export_load, run_partner_dimension_load
+    from ledgerflow.plans.maintenance import rebuild_revenue_with_partner_key
+    calls = files_df(spark, [("file:/c/w/a.xlsx", call_export([CALL, CALL])),
+                             ("file:/c/w/bad.xlsx", b"nope")])
+    rejected = run_call_export_load(spark, calls, "calls_probe", "calls_probe_quarantine")
+    assert [r.reason for r in rejected.collect()] == ["not_a_workbook"]
+    assert spark.table("calls_probe").columns[:2] == ["source_path", "index"]
+    assert spark.table("calls_probe").count() == 2
+    assert spark.table("calls_probe_quarantine").count() == 1
+    run_call_export_load(spark, calls, "calls_probe", "calls_probe_quarantine")
+    assert spark.table("calls_probe").count() == 4
+
+    book = workbook({1: {1: "name", 2: "code"}, 2: {1: "Альфа", 2: "P1"}}, sheet="Sheet1")
+    verdicts = run_partner_dimension_load(spark, files_df(spark, [("file:/p/b/x.xlsx", book)]),
+                                          "partners_probe")
+    assert [v.accepted for v in verdicts.collect()] == [True]
+    assert [(r["index"], r.partner, r.partner_code) for r in
+            spark.table("partners_probe").collect()] == [(0, "Альфа", "P1")]
+
+    sales = spark.createDataFrame(
+        [(0, "g", "2020-01-01", "W", "d", "P1", "1", "1.00"),
+         (1, "g", "2020-01-01", "W", "d", None, "1", "1.00"),
+         (2, "g", "2020-01-01", "W", "d", "P9", "1", "1.00")],
+        "index bigint, id_guid string, date_sale string, warehouse string, registr string, "
+        "partner_code string, count string, price_deal string")
+    sales.write.saveAsTable("revenue_probe")
+    orphans = rebuild_revenue_with_partner_key(spark, "revenue_probe", "partners_probe")
+    assert [r.partner_code for r in orphans.collect()] == ["P9"]
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES revenue_probe").collect()}
+    assert "ledgerflow.references" not in props
+    sales.where("partner_code IS NULL OR partner_code = 'P1'").write.saveAsTable("revenue_probe2")
+    assert rebuild_revenue_with_partner_key(spark, "revenue_probe2", "partners_probe").isEmpty()
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES revenue_probe2").collect()}
+    assert props["ledgerflow.references"] == "partner_code->partners_probe.partner_code"
+    assert spark.table("revenue_probe2").count() == 2
