@@ -295,3 +295,15 @@ def call_export_stream_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     return landing.partner_batch_stream_load(spark, tables)
+
+
+def revenue_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_sales.revenue_stream_quarantine(spark, tables)
+
+
+def call_export_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.call_export_stream_quarantine(spark, tables)
+
+
+def partner_batch_stream_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.partner_batch_stream_verdicts(spark, tables)

@@ -79,6 +79,14 @@ def call_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
+def call_export_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams landed call-log exports through the load; returns the quarantined files."""
+    folder = stream_dir(spark, "call_export_stream_load", tables)
+    run_call_export_stream(stream_table(spark, tables, "call_exports", max_files_per_trigger=1),
+                           folder)
+    return call_stream_quarantine(spark, folder)
+
+
 # ---------------------------------------------------------------- partner batches
 
 def judge_complete_batches(spark: SparkSession, folder: str, batch_id: int,
@@ -135,3 +143,10 @@ def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def partner_stream_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).drop("batch_id")
+
+
+def partner_batch_stream_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams landed partner batches through the gate; returns every batch's verdict."""
+    partner_batch_stream_load(spark, tables)
+    folder = stream_dir(spark, "partner_batch_stream_load", tables)
+    return partner_stream_verdicts(spark, folder)

@@ -95,6 +95,13 @@ def typed_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
+def revenue_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the sales table through the typed load; returns the quarantined rows."""
+    folder = stream_dir(spark, "revenue_stream_typed_load", tables)
+    run_typed_load(stream_table(spark, tables, "revenue", max_files_per_trigger=1), folder)
+    return typed_load_quarantine(spark, folder)
+
+
 def share_sums_updates(values: DataFrame, partners: DataFrame) -> DataFrame:
     """Streaming sums per project, month and partner of arriving values (static partners)."""
     names = partners.where(F.col("partner").isNotNull()).select("partner_code", "partner")

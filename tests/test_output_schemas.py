@@ -38,6 +38,12 @@ EXPECTED = {
     "call_export_stream_load": CALL_TEXT,
     "partner_batch_stream_load": "batch:string,source_path:string,index:bigint,partner:string,"
                                  "partner_code:string",
+    "partner_batch_stream_verdicts": "batch:string,files:bigint,rows:bigint,accepted:boolean,"
+                                     "duplicate_names:array<string>",
+    "call_export_stream_quarantine": "path:string,reason:string,named_columns:bigint",
+    "revenue_stream_quarantine": "index:bigint,id_guid:string,date_sale:string,warehouse:string,"
+                                 "registr:string,partner_code:string,count:string,"
+                                 "price_deal:string,failed:array<string>",
 }
 
 
