@@ -128,7 +128,7 @@ def warehouse_name_variants(revenue: DataFrame) -> DataFrame:
     The form is the name trimmed of white space and lower-cased; a form is
     reported with every spelling when it has more than one.
     """
-    form = F.lower(F.regexp_replace("warehouse", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    form = F.lower(F.regexp_replace("warehouse", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
     spellings = (revenue.where(F.col("warehouse").isNotNull())
                  .groupBy(form.alias("form"), F.col("warehouse").alias("spelling"))
                  .agg(F.count(F.lit(1)).alias("lines")))
@@ -262,7 +262,8 @@ SELECT source, COUNT(*) AS rows, COUNT(DISTINCT id_guid) AS products FROM (
 
 WAREHOUSE_NAME_VARIANTS_SQL = """
 WITH s AS (
-  SELECT lower(regexp_replace(warehouse, '^\\s+|\\s+$', '', 'g')) AS form, warehouse AS spelling,
+  SELECT lower(regexp_replace(warehouse, '^[\\s\\pZ\\x{85}]+|[\\s\\pZ\\x{85}]+$', '', 'g')) AS form,
+         warehouse AS spelling,
          COUNT(*) AS lines
   FROM revenue WHERE warehouse IS NOT NULL GROUP BY 1, 2
 )

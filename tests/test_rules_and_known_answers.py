@@ -283,3 +283,12 @@ def test_summary_operators_null_rules(spark):
     got = sorted((r.file, r.sheet_row, r["index"]) for r in
                  source_row_index(rows, "file", "sheet_row").collect())
     assert got == [("f1", 9, 0), ("f1", 12, 1), ("f2", 8, 0), ("f2", 10, 1)]
+
+
+def test_warehouse_forms_trim_unicode_white_space(spark):
+    from ledgerflow.plans.audits import warehouse_name_variants
+    # Made-up spellings padded with a no-break space, a next-line character and a tab.
+    df = spark.createDataFrame([("Склад A",), ("склад a ",), ("\u0085Склад A\t",), ("B",)],
+                               "warehouse string")
+    got = sorted((r.form, r.spelling) for r in warehouse_name_variants(df).collect())
+    assert [f for f, _ in got] == ["склад a"] * 3
