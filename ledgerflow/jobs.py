@@ -307,3 +307,7 @@ def call_export_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame
 
 def partner_batch_stream_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return landing.partner_batch_stream_verdicts(spark, tables)
+
+
+def partner_batch_late_files(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.partner_batch_late_files(spark, tables)

@@ -19,7 +19,7 @@ from ledgerflow.session import is_directory, path_exists, work_dir
 
 BATCH_COLUMN = "batch_id"
 # Version of the layout of a stream's state and outputs; a new layout starts fresh state.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def stream_table(spark: SparkSession, tables: str, name: str,

@@ -42,6 +42,7 @@ PARTNER_ROWS_SCHEMA = ("batch string, source_path string, index bigint, partner
                        "partner_code string")
 VERDICT_SCHEMA = ("batch string, files bigint, rows bigint, accepted boolean, "
                   "duplicate_names array<string>")
+JUDGED_FILES_SCHEMA = "batch string, path string"
 
 
 def new_files(landed: DataFrame, keep: Column) -> DataFrame:
@@ -109,6 +110,9 @@ def judge_complete_batches(spark: SparkSession, folder: str, batch_id: int,
         return
     write_batch(batch_verdicts(todo), f"{folder}/verdicts", batch_id)
     write_batch(accepted_partner_rows(todo), f"{folder}/loaded", batch_id)
+    judged_files = todo.where(F.col("index").isNull()).select(
+        folder_of("path").alias("batch"), "path")
+    write_batch(judged_files, f"{folder}/judged_files", batch_id)
     todo.unpersist()
 
 
@@ -150,3 +154,25 @@ def partner_batch_stream_verdicts(spark: SparkSession, tables: str) -> DataFrame
     partner_batch_stream_load(spark, tables)
     folder = stream_dir(spark, "partner_batch_stream_load", tables)
     return partner_stream_verdicts(spark, folder)
+
+
+def late_partner_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged files of already judged batches that were not part of the judgement."""
+    staged = (read_batches(spark, f"{folder}/staged", DECODED_SCHEMA)
+              .where(F.col("index").isNull())
+              .select(folder_of("path").alias("batch"), "path", "accepted", "reason"))
+    judged = read_batches(spark, f"{folder}/judged_files", JUDGED_FILES_SCHEMA)
+    verdicts = read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).select("batch")
+    return (staged.join(verdicts, "batch", "left_semi")
+            .join(judged.select("path"), "path", "left_anti")
+            .select("batch", "path", F.col("accepted").alias("readable"), "reason"))
+
+
+def partner_batch_late_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams landed partner batches; returns files that landed after their batch was judged.
+
+    Such files are staged but never loaded: the batch's verdict stands, and the
+    files are listed here for review.
+    """
+    partner_batch_stream_load(spark, tables)
+    return late_partner_files(spark, stream_dir(spark, "partner_batch_stream_load", tables))

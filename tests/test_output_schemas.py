@@ -41,6 +41,7 @@ EXPECTED = {
     "partner_batch_stream_verdicts": "batch:string,files:bigint,rows:bigint,accepted:boolean,"
                                      "duplicate_names:array<string>",
     "call_export_stream_quarantine": "path:string,reason:string,named_columns:bigint",
+    "partner_batch_late_files": "batch:string,path:string,readable:boolean,reason:string",
     "revenue_stream_quarantine": "index:bigint,id_guid:string,date_sale:string,warehouse:string,"
                                  "registr:string,partner_code:string,count:string,"
                                  "price_deal:string,failed:array<string>",

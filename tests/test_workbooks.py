@@ -216,6 +216,15 @@ def test_partner_stream_judges_each_batch_once(spark, tmp_path):
         ("file:/p/2022-01/a.xlsx", 0), ("file:/p/2022-01/b.xlsx", 0)]
     again = landing.partner_batch_stream_load(spark, tables).collect()
     assert sorted(again) == sorted(rows)
+    assert landing.partner_batch_late_files(spark, tables).collect() == []
+    # A file landing in the judged first batch is staged and reported, not loaded.
+    late = workbook({1: {1: "n", 2: "c"}, 2: {1: "Дзета", 2: "9"}}, sheet="Sheet1")
+    _land(tables, "partner_workbooks", 2, [("file:/p/2022-01/c.xlsx", late)])
+    after = landing.partner_batch_stream_load(spark, tables).collect()
+    assert sorted(after) == sorted(rows)
+    assert [(r.batch, r.path, r.readable) for r in
+            landing.partner_batch_late_files(spark, tables).collect()] == [
+        ("file:/p/2022-01", "file:/p/2022-01/c.xlsx", True)]
 
 
 def test_gate_loads_repeated_codes_and_names_without_code(spark):
