@@ -222,21 +222,25 @@ def _month_day_cells(sales: DataFrame) -> DataFrame:
             .withColumn("day", day_label("sale_time")))
 
 
-def quarter_price_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
-                         partners: DataFrame, years=REPORT_YEARS, quarter: int = 1) -> DataFrame:
-    """Flagship report: period mean prices beside units per day of each month.
-
-    One row per (partner, warehouse, product name, month). The two means pool
-    every kept row of (partner, warehouse, product name) over all chosen years,
-    unweighted by quantity; every month row repeats them. Day cells and the
-    month total ``All`` are 0 where nothing sold.
+def quarter_rows_from_star(star: DataFrame, years=REPORT_YEARS, quarter: int = 1) -> DataFrame:
+    """The quarter reports' rows taken from a materialized ``sales_star_join`` table.
 
-    Plan: one aggregate on the four keys carries the day sums and each price's
-    exact sum and count; a window over the (at most a few) month rows of each
-    product line turns those into the pooled means. The fact is read once.
+    The star table holds every joined line; this keeps the chosen quarters and
+    the lines with all report keys, like ``quarter_sales`` does from the raw
+    tables, so several reports can share one join.
     """
+    return (star
+            .where(F.col("partner").isNotNull() & F.col("warehouse").isNotNull()
+                   & F.col("name_nom").isNotNull()
+                   & in_quarters(F.col("sale_time"), years, quarter))
+            .select("partner", "warehouse", "name_nom", "sale_time", "units", "price_deal",
+                    "product_price"))
+
+
+def quarter_price_cells(sales: DataFrame) -> DataFrame:
+    """The quarter price report from joined quarter rows (see ``quarter_price_report``)."""
     keys = ["partner", "warehouse", "name_nom", "date_sale"]
-    cells = _month_day_cells(quarter_sales(revenue, guid, prices, partners, years, quarter))
+    cells = _month_day_cells(sales)
     day_cells = [F.coalesce(F.sum(F.when(F.col("day") == F.lit(d), F.col("units"))), F.lit(0))
                  .alias(d) for d in DAY_LABELS]
     monthly = cells.groupBy(*keys).agg(
@@ -258,6 +262,29 @@ def quarter_price_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
                     "date_sale", *DAY_LABELS, "All"))
 
 
+def daily_units_cells(sales: DataFrame) -> DataFrame:
+    """The day matrix with margins from joined quarter rows (see ``quarter_daily_units_matrix``)."""
+    keys = ["partner", "warehouse", "name_nom", "date_sale"]
+    return pivot_margins(_month_day_cells(sales), keys, "day", "units", DAY_LABELS,
+                         total_label="All")
+
+
+def quarter_price_report(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
+                         partners: DataFrame, years=REPORT_YEARS, quarter: int = 1) -> DataFrame:
+    """Flagship report: period mean prices beside units per day of each month.
+
+    One row per (partner, warehouse, product name, month). The two means pool
+    every kept row of (partner, warehouse, product name) over all chosen years,
+    unweighted by quantity; every month row repeats them. Day cells and the
+    month total ``All`` are 0 where nothing sold.
+
+    Plan: one aggregate on the four keys carries the day sums and each price's
+    exact sum and count; a window over the (at most a few) month rows of each
+    product line turns those into the pooled means. The fact is read once.
+    """
+    return quarter_price_cells(quarter_sales(revenue, guid, prices, partners, years, quarter))
+
+
 def quarter_daily_units_matrix(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
                                partners: DataFrame, years=REPORT_YEARS,
                                quarter: int = 1) -> DataFrame:
@@ -267,9 +294,7 @@ def quarter_daily_units_matrix(revenue: DataFrame, guid: DataFrame, prices: Data
     ``is_total`` with NULL keys, holds the column sums; it comes from the same
     aggregate through grouping sets, so a partner named ``All`` stays ordinary.
     """
-    keys = ["partner", "warehouse", "name_nom", "date_sale"]
-    cells = _month_day_cells(quarter_sales(revenue, guid, prices, partners, years, quarter))
-    return pivot_margins(cells, keys, "day", "units", DAY_LABELS, total_label="All")
+    return daily_units_cells(quarter_sales(revenue, guid, prices, partners, years, quarter))
 
 
 def _quarter_sql_rows() -> str:

@@ -292,3 +292,18 @@ def test_warehouse_forms_trim_unicode_white_space(spark):
                                "warehouse string")
     got = sorted((r.form, r.spelling) for r in warehouse_name_variants(df).collect())
     assert [f for f, _ in got] == ["склад a"] * 3
+
+
+def test_quarter_reports_from_materialized_star_join(spark, sf001, tmp_path):
+    from ledgerflow import jobs
+    star_path = str(tmp_path / "star")
+    jobs.sales_star_join(spark, sf001).write.parquet(star_path)
+    rows = reports.quarter_rows_from_star(spark.read.parquet(star_path))
+    assert bag_of(reports.quarter_price_cells(rows)) == bag_of(
+        jobs.quarter_price_report(spark, sf001))
+    assert bag_of(reports.daily_units_cells(rows)) == bag_of(
+        jobs.quarter_daily_units_matrix(spark, sf001))
+
+
+def bag_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
