@@ -5,6 +5,7 @@ import tempfile
 from pathlib import Path
 
 import numpy as np
+import pytest
 import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
@@ -135,3 +136,28 @@ def test_project_shares_rewritten_across_restart(spark, sf0001):
     assert bag(final) == bag(batch.collect())
     assert bag(early) != bag(final)
     shutil.rmtree(tables)
+
+
+STREAM_VS_BATCH = [
+    ("revenue_stream_monthly_units", "partner_month_units", ["partner_code", "month", "lines",
+                                                             "units"]),
+    ("revenue_stream_typed_load", "revenue_typed", None),
+    ("revenue_stream_quarantine", "revenue_parse_failures", None),
+    ("project_share_stream", "project_share_report", None),
+    ("call_export_stream_load", "call_export_load", None),
+    ("call_export_stream_quarantine", "call_export_quarantine", None),
+    ("partner_batch_stream_load", "partner_dimension_load", None),
+    ("partner_batch_stream_verdicts", "partner_batch_verdicts", None),
+]
+
+
+@pytest.mark.parametrize("stream,batch,columns", STREAM_VS_BATCH, ids=[s[0] for s in STREAM_VS_BATCH])
+def test_streams_equal_batch_jobs_on_odd_rows(spark, stream, batch, columns):
+    from conftest import data_root
+    from ledgerflow import jobs
+    odd = f"{data_root()}/odd"
+    got = getattr(jobs, stream)(spark, odd)
+    expected = getattr(jobs, batch)(spark, odd)
+    if columns:
+        expected = expected.select(*columns)
+    assert bag(got.collect()) == bag(expected.collect())
