@@ -172,7 +172,7 @@ SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
 """
 
 
-# The volume query in its original shape: comma-listed tables joined through WHERE
+# The volume query in its hand-written SQL shape: comma-listed tables joined through WHERE
 # equalities, DISTINCT over a window sum. Catalyst turns the comma joins into
 # equi-joins; the result equals ``volume_window_report``.
 VOLUME_WINDOW_COMMA_JOIN_STATEMENT = """
@@ -186,7 +186,7 @@ WHERE g.id_guid = p.id_guid AND p.id_guid = r.id_guid
 
 
 def volume_window_report_sql(spark: SparkSession, tables: str | None) -> DataFrame:
-    """``volume_window_report`` written as the original comma-join SQL."""
+    """``volume_window_report`` written as comma-join SQL with DISTINCT over a window."""
     return sql_source(spark, tables, VOLUME_WINDOW_COMMA_JOIN_STATEMENT, ["guid", "prices", "revenue"],
                       args={"whole": WHOLE_NUMBER_PATTERN})
 
