@@ -216,7 +216,7 @@ def _cells_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     for row, col, text in book.cells(sheet):
                         yield path, sheet, row, col, text
             except (WorkbookError, TypeError):
-                continue
+                continue  # a file that does not open gives no cells
     yield from _batches(rows(), _CELLS_ARROW)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree.ElementTree import ParseError, fromstring, iterparse
 
@@ -25,6 +26,10 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 SHARED_STRINGS = "xl/sharedStrings.xml"
 MISSPELT_SHARED_STRINGS = "xl/SharedStrings.xml"
+# Errors that mean "this file is not a readable workbook" rather than a bug.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, KeyError, ValueError, IndexError,
+              EOFError, OSError, NotImplementedError, RuntimeError)
+
 # Member renames applied by the repair: misspelt name -> expected name.
 REPAIR_RENAMES = {MISSPELT_SHARED_STRINGS: SHARED_STRINGS}
 
@@ -87,7 +92,7 @@ class Workbook:
             self.zip = zipfile.ZipFile(io.BytesIO(data))
             self.members = set(self.zip.namelist())
             self.sheets = self._sheet_parts()
-        except (zipfile.BadZipFile, KeyError, ParseError, ValueError, EOFError, OSError) as e:
+        except UNREADABLE as e:
             raise WorkbookError(NOT_A_WORKBOOK, f"{type(e).__name__}: {e}") from e
         self._shared: list[str] | None = None
 
@@ -133,9 +138,9 @@ class Workbook:
         part = self._member(self.sheets[sheet])
         if part is None:
             raise WorkbookError(NOT_A_WORKBOOK, f"sheet part {self.sheets[sheet]} is missing")
-        shared = self.shared_strings()
         row_no, col_no = 0, 0
         try:
+            shared = self.shared_strings()
             with self.zip.open(part) as f:
                 for event, el in iterparse(f, events=("start", "end")):
                     if event == "start":
@@ -153,7 +158,7 @@ class Workbook:
                         el.clear()
                     elif el.tag == f"{MAIN_NS}row":
                         el.clear()
-        except (ParseError, zipfile.BadZipFile, EOFError, OSError) as e:
+        except UNREADABLE as e:
             raise WorkbookError(NOT_A_WORKBOOK, f"{type(e).__name__}: {e}") from e
 
 

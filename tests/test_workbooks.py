@@ -274,3 +274,30 @@ def test_loads_write_tables_and_rebuild_checks_keys(spark):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES revenue_probe2").collect()}
     assert props["ledgerflow.references"] == "partner_code->partners_probe.partner_code"
     assert spark.table("revenue_probe2").count() == 2
+
+
+def test_corrupt_members_quarantine_only_their_file(spark):
+    good = call_export([CALL])
+    # Deliberately corrupted copies, made up for the test: a shared-string cell whose value is
+    # not an index, and a damaged compressed sheet stream inside an otherwise valid archive.
+    src = zipfile.ZipFile(io.BytesIO(call_export([CALL])))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for info in src.infolist():
+            data = src.read(info.filename)
+            if info.filename == "xl/worksheets/sheet1.xml":
+                data = data.replace(b"<v>0</v>", b"<v>x9</v>", 1)
+            z.writestr(info, data)
+    bad_value = out.getvalue()
+    raw = bytearray(good)
+    at = raw.find(b"xl/worksheets/sheet1.xml") + 200
+    raw[at:at + 40] = b"\x00" * 40
+    files = files_df(spark, [("file:/c/a/good.xlsx", good), ("file:/c/a/value.xlsx", bad_value),
+                             ("file:/c/a/stream.xlsx", bytes(raw))])
+    loaded = {r.source_path for r in loads.call_export_load(files).collect()}
+    assert "file:/c/a/good.xlsx" in loaded
+    assert "file:/c/a/value.xlsx" not in loaded and "file:/c/a/stream.xlsx" not in loaded
+    reasons = {r.path: r.reason for r in loads.call_export_quarantine(files).collect()}
+    assert reasons["file:/c/a/value.xlsx"] == "not_a_workbook"
+    assert reasons["file:/c/a/stream.xlsx"] == "not_a_workbook"
+    assert workbooks.workbook_sheet_cells(files).count() > 0
