@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import shutil
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ MISSPELT_SHARED_STRINGS = "xl/SharedStrings.xml"
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, KeyError, ValueError, IndexError,
               EOFError, OSError, NotImplementedError, RuntimeError)
 
+# Bytes moved per step when a repaired archive's members are copied.
+COPY_CHUNK = 1 << 20
+
 # Member renames applied by the repair: misspelt name -> expected name.
 REPAIR_RENAMES = {MISSPELT_SHARED_STRINGS: SHARED_STRINGS}
 
@@ -66,7 +70,9 @@ def repair_archive(data: bytes, renames: dict[str, str] = REPAIR_RENAMES) -> tup
     """The archive with misspelt members renamed, and whether a rename happened.
 
     Member order and uncompressed bytes are kept; an archive needing no rename
-    is returned as it came. Raises ``zipfile.BadZipFile`` for a non-zip.
+    is returned as it came. Members are copied as streams, so memory stays near
+    the archive's compressed size however far a member expands. Raises
+    ``zipfile.BadZipFile`` for a non-zip.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as src:
         infos = src.infolist()
@@ -80,7 +86,8 @@ def repair_archive(data: bytes, renames: dict[str, str] = REPAIR_RENAMES) -> tup
                 copy.compress_type = info.compress_type
                 copy.external_attr = info.external_attr
                 copy.comment = info.comment
-                dst.writestr(copy, src.read(info.filename))
+                with src.open(info) as reader, dst.open(copy, "w", force_zip64=info.file_size >= zipfile.ZIP64_LIMIT) as writer:
+                    shutil.copyfileobj(reader, writer, COPY_CHUNK)
         return out.getvalue(), True
 
 
