@@ -86,7 +86,8 @@ def repair_archive(data: bytes, renames: dict[str, str] = REPAIR_RENAMES) -> tup
                 copy.compress_type = info.compress_type
                 copy.external_attr = info.external_attr
                 copy.comment = info.comment
-                with src.open(info) as reader, dst.open(copy, "w", force_zip64=info.file_size >= zipfile.ZIP64_LIMIT) as writer:
+                large = info.file_size >= zipfile.ZIP64_LIMIT
+                with src.open(info) as reader, dst.open(copy, "w", force_zip64=large) as writer:
                     shutil.copyfileobj(reader, writer, COPY_CHUNK)
         return out.getvalue(), True
 
