@@ -503,11 +503,23 @@ _TYPE_ROWS_SQL = f"""
   FROM revenue r JOIN guid g ON g.id_guid = r.id_guid
   WHERE g.vid_nom IS NOT NULL"""
 
+def _present_cell_sql(test: str, name: str) -> str:
+    """A cross-tab cell: NULL without rows for the label, else the sum of units (0 if none)."""
+    return (f"CASE WHEN bool_or({test}) THEN CAST(COALESCE(SUM(CASE WHEN {test} THEN units END),"
+            f" 0) AS BIGINT) END AS \"{name}\"")
+
+
+_YEAR_CELLS_SQL = ",\n    ".join(_present_cell_sql(f"year(ts) = {y}", str(y))
+                                 for y in (2020, 2021, 2022))
+_QUARTER_CELLS_SQL = ",\n  ".join(
+    _present_cell_sql(f"year(ts) = {y} AND quarter(ts) = {q}", f"{y}_q{q}")
+    for y in (2020, 2021, 2022) for q in (1, 2, 3, 4))
+
 TYPE_YEAR_TOTALS_SQL = f"""
 WITH s AS ({_TYPE_ROWS_SQL}
 ), c AS (
   SELECT vid_nom,
-    {", ".join(f'CASE WHEN bool_or(year(ts) = {y}) THEN CAST(COALESCE(SUM(CASE WHEN year(ts) = {y} THEN units END), 0) AS BIGINT) END AS "{y}"' for y in (2020, 2021, 2022))}
+    {_YEAR_CELLS_SQL}
   FROM s WHERE year(ts) IN (2020, 2021, 2022) GROUP BY vid_nom
 ), t AS (
   SELECT vid_nom, false AS is_total, "2020", "2021", "2022",
@@ -525,7 +537,7 @@ QUARTERLY_UNITS_BY_TYPE_SQL = f"""
 WITH s AS ({_TYPE_ROWS_SQL} AND {time_sql('r.date_sale')} IS NOT NULL
 )
 SELECT vid_nom,
-  {", ".join(f'CASE WHEN bool_or(year(ts) = {y} AND quarter(ts) = {q}) THEN CAST(COALESCE(SUM(CASE WHEN year(ts) = {y} AND quarter(ts) = {q} THEN units END), 0) AS BIGINT) END AS "{y}_q{q}"' for y in (2020, 2021, 2022) for q in (1, 2, 3, 4))}
+  {_QUARTER_CELLS_SQL}
 FROM s GROUP BY vid_nom
 """
 
