@@ -5,6 +5,7 @@
     python -m ledgerflow load-calls --tables DIR [--table call_data]
     python -m ledgerflow load-partners --tables DIR [--table partners]
     python -m ledgerflow rebuild-revenue-key [--revenue revenue --partners partners]
+    python -m ledgerflow bucket-by-product --tables DIR --buckets N [--prefix P]
 
 Results are never written over existing output: a table or CSV folder that
 exists is an error.
@@ -45,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     rebuild = sub.add_parser("rebuild-revenue-key")
     rebuild.add_argument("--revenue", default="revenue")
     rebuild.add_argument("--partners", default="partners")
+    bucket = sub.add_parser("bucket-by-product")
+    bucket.add_argument("--tables", required=True)
+    bucket.add_argument("--buckets", type=int, required=True)
+    bucket.add_argument("--prefix", default="")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -77,6 +82,9 @@ def main(argv: list[str] | None = None) -> int:
         from ledgerflow.plans.maintenance import rebuild_revenue_with_partner_key
         orphans = rebuild_revenue_with_partner_key(spark, args.revenue, args.partners)
         print(f"{orphans.count()} sales rows name an unknown partner code")
+    elif args.command == "bucket-by-product":
+        from ledgerflow.plans.maintenance import bucket_by_product
+        print("\n".join(bucket_by_product(spark, args.tables, args.buckets, args.prefix)))
     return 0
 
 

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.audits import revenue_partner_key_orphans
 from ledgerflow.session import fresh_work_dir
-from ledgerflow.sinks.tables import REFERENCE_PROPERTY, table_rebuild
+from ledgerflow.sinks.tables import REFERENCE_PROPERTY, table_rebuild, write_bucketed
+from ledgerflow.sources.tables import read_table
+
+# Tables joined on the product id, which co-locating by that id serves.
+PRODUCT_KEYED_TABLES = ("revenue", "guid", "prices")
 
 
 def rebuild_revenue_with_partner_key(spark: SparkSession, revenue: str = "revenue",
@@ -30,3 +34,21 @@ def rebuild_revenue_with_partner_key(spark: SparkSession, revenue: str = "revenu
         table_rebuild(spark, revenue,
                       properties={REFERENCE_PROPERTY: f"partner_code->{partners}.partner_code"})
     return orphans
+
+
+def bucket_by_product(spark: SparkSession, tables: str | None, buckets: int,
+                      prefix: str = "") -> list[str]:
+    """Saves the sales fact, products and prices as catalog tables bucketed by ``id_guid``.
+
+    With equal bucket counts, the reports that join these tables on the
+    product id (and the partial sums per product that precede such joins)
+    read them co-partitioned instead of shuffling the fact. Returns the new
+    table names; jobs read them when given ``tables=None`` and ``prefix`` is
+    empty.
+    """
+    names = []
+    for name in PRODUCT_KEYED_TABLES:
+        target = f"{prefix}{name}"
+        write_bucketed(read_table(spark, tables, name), target, "id_guid", buckets)
+        names.append(target)
+    return names

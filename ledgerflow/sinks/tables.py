@@ -105,3 +105,13 @@ def csv_export(df: DataFrame, path: str, order_by: list[str], single_file: bool
         .option("header", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
+
+
+def write_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Saves a new catalog table hash-bucketed and sorted by ``key``.
+
+    Tables bucketed the same way on their join key are read already
+    partitioned by it, so joins and aggregates on that key need no shuffle.
+    """
+    (df.write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .mode("errorifexists").saveAsTable(name))

@@ -307,3 +307,20 @@ def test_quarter_reports_from_materialized_star_join(spark, sf001, tmp_path):
 
 def bag_of(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_bucketed_tables_remove_the_fact_shuffle(spark, sf001):
+    from ledgerflow.plans.maintenance import bucket_by_product
+    names = bucket_by_product(spark, sf001, 8, prefix="bucketed_")
+    rev, guid, prices = (spark.table(n) for n in names)
+    df = reports.volume_grouped_report(rev, guid, prices, max_rows=0)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Only the final regrouping by (partner code, type, warehouse) shuffles.
+    assert plan.count("Exchange hashpartitioning") == 1
+    expected = reports.volume_grouped_report(
+        *(spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("revenue", "guid", "prices")))
+    assert sorted(df.collect(), key=repr) == sorted(expected.collect(), key=repr)
