@@ -161,3 +161,23 @@ def test_streams_equal_batch_jobs_on_odd_rows(spark, stream, batch, columns):
     if columns:
         expected = expected.select(*columns)
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_importance_model_held_out_and_fills_gaps(spark, sf001):
+    from ledgerflow import jobs
+    calls = jobs.call_export_load(spark, sf001)
+    labelled = calls.where(F.trim("importance") != "")
+    train, test = labelled.randomSplit([0.8, 0.2], seed=11)
+    model = models.fit_importance_model(train)
+    scored = model.transform(models._features(test))
+    accuracy = scored.where(F.col("_label") == F.col("prediction")).count() / scored.count()
+    majority = (test.groupBy(F.lower(F.trim("importance"))).count()
+                .agg(F.max("count")).first()[0] / test.count())
+    assert accuracy >= majority - 0.03
+    out = models.call_importance_model(calls)
+    assert out.count() == calls.count()
+    assert out.where(F.col("importance").isNull()).count() == 0
+    stated = out.where(~F.col("predicted")).join(
+        calls.select("source_path", "index", F.lower(F.trim("importance")).alias("given")),
+        ["source_path", "index"])
+    assert stated.where(F.col("importance") != F.col("given")).count() == 0
