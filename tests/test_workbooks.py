@@ -301,3 +301,18 @@ def test_corrupt_members_quarantine_only_their_file(spark):
     assert reasons["file:/c/a/value.xlsx"] == "not_a_workbook"
     assert reasons["file:/c/a/stream.xlsx"] == "not_a_workbook"
     assert workbooks.workbook_sheet_cells(files).count() > 0
+
+
+def test_command_line_runs_jobs_to_tables_and_csv(spark, sf0001, tmp_path, capsys):
+    from ledgerflow.__main__ import job_names, main
+    assert "quarter_price_report" in job_names() and "bucket-by-product" not in job_names()
+    assert main(["run", "price_table_scan", "--tables", sf0001, "--table", "cli_prices"]) == 0
+    assert spark.table("cli_prices").count() == spark.read.parquet(
+        f"{sf0001}/prices.parquet").count()
+    out = str(tmp_path / "shares")
+    assert main(["run", "project_share_report", "--tables", sf0001, "--csv", out,
+                 "--order-by", "project,date,partner"]) == 0
+    from ledgerflow import jobs
+    written = spark.read.option("header", True).csv(out)
+    assert written.columns == ["project", "date", "partner", "values", "pct_of_values"]
+    assert written.count() == jobs.project_share_report(spark, sf0001).count()
