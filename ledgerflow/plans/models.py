@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import sale_time, whole_number
+from ledgerflow.session import fresh_work_dir
 
 FORECAST_HORIZON = 3
 
@@ -84,13 +85,13 @@ def _features(calls: DataFrame) -> DataFrame:
         "_label_text", F.when(importance != F.lit(""), importance))
 
 
-def importance_pipeline(num_features: int = 1 << 16) -> Pipeline:
+def importance_pipeline(num_features: int = 1 << 14) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+"),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_features"),
         StringIndexer(inputCol="_label_text", outputCol="_label", handleInvalid="keep"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50,
+        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=30,
                            regParam=0.01, family="multinomial"),
     ])
 
@@ -105,8 +106,13 @@ def call_importance_model(calls: DataFrame) -> DataFrame:
     """Loaded calls with importance filled in where the export left it empty.
 
     ``importance`` keeps the stated value (trimmed, lower-cased) and takes the
-    model's prediction otherwise; ``predicted`` says which.
+    model's prediction otherwise; ``predicted`` says which. The calls are
+    written once to the shared work folder, so fitting (several passes) and
+    scoring read that copy instead of recomputing the calls each time.
     """
+    staged = fresh_work_dir(calls.sparkSession, "call_importance_model")
+    calls.write.parquet(staged)
+    calls = calls.sparkSession.read.parquet(staged)
     model = fit_importance_model(calls)
     indexer = model.stages[3]
     scored = model.transform(_features(calls))
