@@ -33,9 +33,10 @@ from ledgerflow.sources.workbooks import (
     folder_of,
 )
 
-CALL_TABLE_SCHEMA = ("source_path STRING, index BIGINT, link STRING, importance STRING, "
-                     "incoming STRING, description STRING, topic STRING, comment STRING, "
-                     "number STRING, product_amount STRING")
+# The call table: a leading row index, the eight call columns, and the file each row came from.
+CALL_TABLE_SCHEMA = ("index BIGINT, link STRING, importance STRING, incoming STRING, "
+                     "description STRING, topic STRING, comment STRING, number STRING, "
+                     "product_amount STRING, source_path STRING")
 QUARANTINE_SCHEMA = "path STRING, reason STRING, named_columns BIGINT"
 
 

@@ -245,7 +245,8 @@ def test_loads_write_tables_and_rebuild_checks_keys(spark):
                              ("file:/c/w/bad.xlsx", b"nope")])
     rejected = run_call_export_load(spark, calls, "calls_probe", "calls_probe_quarantine")
     assert [r.reason for r in rejected.collect()] == ["not_a_workbook"]
-    assert spark.table("calls_probe").columns[:2] == ["source_path", "index"]
+    assert spark.table("calls_probe").columns[0] == "index"
+    assert spark.table("calls_probe").columns[-1] == "source_path"
     assert spark.table("calls_probe").count() == 2
     assert spark.table("calls_probe_quarantine").count() == 1
     run_call_export_load(spark, calls, "calls_probe", "calls_probe_quarantine")
