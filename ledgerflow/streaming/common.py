@@ -19,7 +19,7 @@ from ledgerflow.session import is_directory, path_exists, work_dir
 
 BATCH_COLUMN = "batch_id"
 # Version of the layout of a stream's state and outputs; a new layout starts fresh state.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def stream_table(spark: SparkSession, tables: str, name: str,
@@ -56,12 +56,6 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {BATCH_COLUMN} int").parquet(folder)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The last written value of each key across micro-batches."""
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}") for c in values])
-
-
 def run_available(writer, checkpoint: str) -> None:
     """Processes everything available now, then stops; resumes from the checkpoint next time."""
     query = (writer.option("checkpointLocation", checkpoint)
@@ -69,3 +63,49 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+VERSION_PREFIX = "version="
+
+
+def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed snapshot versions under ``folder`` (those whose write finished)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                versions.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(versions)
+
+
+def read_snapshot(spark: SparkSession, folder: str, schema: str,
+                  before: int | None = None) -> DataFrame:
+    """The latest committed snapshot (older than ``before`` when given), or no rows."""
+    versions = [v for v in snapshot_versions(spark, folder) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{VERSION_PREFIX}{versions[-1]}")
+
+
+def merge_snapshot(updates: DataFrame, folder: str, schema: str, keys: list[str],
+                   batch_id: int, replace_by: list[str] | None = None) -> None:
+    """Writes snapshot ``batch_id``: the previous snapshot with the updated rows replaced.
+
+    Rows of the previous snapshot whose ``replace_by`` columns (the keys by
+    default) match an update are dropped and the updates added. The new
+    version is a new folder, so the previous one is read while it is written,
+    and a replayed batch rewrites its own version from the same previous one.
+    """
+    spark = updates.sparkSession
+    previous = read_snapshot(spark, folder, schema, before=batch_id)
+    match = replace_by or keys
+    kept = previous.join(updates.select(*match).distinct(), match, "left_anti")
+    merged = kept.unionByName(updates.select(*previous.columns))
+    merged.write.mode("overwrite").parquet(f"{folder}/{VERSION_PREFIX}{batch_id}")

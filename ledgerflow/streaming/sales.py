@@ -2,8 +2,11 @@
 
 Running totals keep their state in the stream's state store (updated in
 place per key, checkpointed) and emit only changed keys each micro-batch
-(``update`` mode). No watermark is set: a row for a month long past still
-updates that month, as late documents must.
+(``update`` mode). Each micro-batch then writes a new version of the totals
+table — the previous version with the changed keys replaced — so readers
+see whole, current totals and reading never replays history. No watermark is
+set: a row for a month long past still updates that month, as late
+documents must.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from ledgerflow.plans.audits import REVENUE_CHECKS
 from ledgerflow.plans.typed import REVENUE_COLUMNS, revenue_typed
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import (
-    latest_per_key,
+    merge_snapshot,
     read_batches,
+    read_snapshot,
     run_available,
     stream_dir,
     stream_table,
@@ -47,17 +51,21 @@ def monthly_units_updates(sales: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
 
 
+MONTHLY_KEYS = ["partner_code", "month"]
+
+
 def run_monthly_units(sales: DataFrame, folder: str) -> None:
     """Runs the running-totals stream until its input is drained (resumable)."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        merge_snapshot(changed, f"{folder}/totals", MONTHLY_SCHEMA, MONTHLY_KEYS, batch_id)
     writer = (monthly_units_updates(sales).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/totals", bid)))
+              .foreachBatch(write))
     run_available(writer, f"{folder}/checkpoint")
 
 
 def monthly_units_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current running totals: the latest value of every (partner code, month)."""
-    updates = read_batches(spark, f"{folder}/totals", MONTHLY_SCHEMA)
-    return latest_per_key(updates, ["partner_code", "month"], ["lines", "units"])
+    """Current running totals: the latest version of the totals table."""
+    return read_snapshot(spark, f"{folder}/totals", MONTHLY_SCHEMA)
 
 
 def revenue_stream_monthly_units(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,19 +126,16 @@ SHARES_SCHEMA = f"{SHARE_SUMS_SCHEMA}, pct_of_values double"
 SHARE_KEYS = ["project", "date", "partner"]
 
 
-def _current_sums(spark: SparkSession, folder: str) -> DataFrame:
-    updates = read_batches(spark, f"{folder}/sums", SHARE_SUMS_SCHEMA)
-    return latest_per_key(updates, SHARE_KEYS, ["values"])
-
-
 def _share_batch(folder: str):
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        write_batch(changed, f"{folder}/sums", batch_id)
+        merge_snapshot(changed, f"{folder}/sums", SHARE_SUMS_SCHEMA, SHARE_KEYS, batch_id)
         touched = changed.select("project").distinct()
-        current = _current_sums(spark, folder).join(touched, "project", "left_semi")
-        shares = percent_of_group(current, ["project"], "values", "pct_of_values")
-        write_batch(shares, f"{folder}/shares", batch_id)
+        sums = read_snapshot(spark, f"{folder}/sums", SHARE_SUMS_SCHEMA, before=batch_id + 1)
+        shares = percent_of_group(sums.join(touched, "project", "left_semi"), ["project"],
+                                  "values", "pct_of_values")
+        merge_snapshot(shares, f"{folder}/shares", SHARES_SCHEMA, SHARE_KEYS, batch_id,
+                       replace_by=["project"])
     return write
 
 
@@ -143,10 +148,8 @@ def run_project_shares(values: DataFrame, partners: DataFrame, folder: str) -> N
 
 
 def project_shares_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current project shares: each project's rows from the last micro-batch that rewrote it."""
-    shares = read_batches(spark, f"{folder}/shares", SHARES_SCHEMA)
-    latest = shares.groupBy("project").agg(F.max("batch_id").alias("batch_id"))
-    return shares.join(latest, ["project", "batch_id"], "left_semi").drop("batch_id")
+    """Current project shares: the latest version of the shares table."""
+    return read_snapshot(spark, f"{folder}/shares", SHARES_SCHEMA)
 
 
 def project_share_stream(spark: SparkSession, tables: str) -> DataFrame:
