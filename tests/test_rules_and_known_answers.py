@@ -324,3 +324,27 @@ def test_bucketed_tables_remove_the_fact_shuffle(spark, sf001):
     expected = reports.volume_grouped_report(
         *(spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("revenue", "guid", "prices")))
     assert sorted(df.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_report_laws(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerflow import jobs
+    from ledgerflow.plans.reports import DAY_LABELS
+    report = jobs.quarter_price_report(spark, sf001)
+    day_total = sum((F.col(f"`{d}`") for d in DAY_LABELS), F.lit(0))
+    assert report.where(day_total != F.col("All")).count() == 0
+    matrix = jobs.quarter_daily_units_matrix(spark, sf001)
+    rows_total = matrix.where(~F.col("is_total")).agg(F.sum("All")).first()[0]
+    assert matrix.where(F.col("is_total")).first()["All"] == rows_total
+    shares = (jobs.project_share_report(spark, sf001).groupBy("project")
+              .agg(F.sum("pct_of_values").alias("s")).where(F.col("s").isNotNull()).collect())
+    assert shares and all(abs(r.s - 100.0) < 1e-9 for r in shares)
+    running = jobs.project_running_share(spark, sf001)
+    last = running.groupBy("project").agg(F.max_by("running_percentage", "date").alias("p"))
+    assert all(abs(r.p - 100.0) < 1e-9 for r in last.collect() if r.p is not None)
+    window = {(r.partner_code, r.vid_nom): r.count_sum
+              for r in jobs.volume_window_report(spark, sf001).collect()}
+    grouped = (jobs.volume_grouped_report(spark, sf001).groupBy("partner_code", "vid_nom")
+               .agg(F.sum("count_sum").alias("s")).collect())
+    assert all(window[(r.partner_code, r.vid_nom)] == r.s for r in grouped)
