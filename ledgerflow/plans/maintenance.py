@@ -9,7 +9,9 @@ left exactly as it was and the orphan rows are returned.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.functions import month_label, sale_time
 from ledgerflow.plans.audits import revenue_partner_key_orphans
 from ledgerflow.session import fresh_work_dir
 from ledgerflow.sinks.tables import REFERENCE_PROPERTY, table_rebuild, write_bucketed
@@ -52,3 +54,25 @@ def bucket_by_product(spark: SparkSession, tables: str | None, buckets: int,
         write_bucketed(read_table(spark, tables, name), target, "id_guid", buckets)
         names.append(target)
     return names
+
+
+SALE_MONTH = "sale_month"
+
+
+def partition_sales_by_month(spark: SparkSession, tables: str | None, name: str) -> str:
+    """Saves the sales table as a catalog table partitioned by sale month (``yyyy-MM``).
+
+    Rows whose date does not read go to the NULL partition. The quarter
+    reports and the first-quarter selection add a filter on this column when
+    it is present, so they read only the months they need.
+
+    Rows are range-partitioned on (month, row hash) before the write: the
+    sampled ranges give every task an even share, so a month holding a third
+    of the rows is split over many tasks, and each task writes files for only
+    one or two months.
+    """
+    revenue = read_table(spark, tables, "revenue")
+    (revenue.withColumn(SALE_MONTH, month_label(sale_time("date_sale")))
+     .repartitionByRange(SALE_MONTH, F.xxhash64(*revenue.columns))
+     .write.format("parquet").partitionBy(SALE_MONTH).mode("errorifexists").saveAsTable(name))
+    return name

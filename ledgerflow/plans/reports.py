@@ -75,6 +75,23 @@ def text_prefilter(col: str, years, quarter: int) -> Column:
     return cond
 
 
+def quarter_months(years, quarter: int) -> list[str]:
+    """``yyyy-MM`` labels of the chosen quarters."""
+    first = 3 * (quarter - 1) + 1
+    return [f"{y:04d}-{m:02d}" for y in years for m in range(first, first + 3)]
+
+
+def month_partition_filter(df: DataFrame, years, quarter: int) -> Column:
+    """A filter on the ``sale_month`` partition column when the table has one, else TRUE.
+
+    On a sales table partitioned by month this prunes whole partitions before
+    any file is opened.
+    """
+    if "sale_month" in df.columns:
+        return F.col("sale_month").isin(quarter_months(years, quarter))
+    return F.lit(True)
+
+
 def in_quarters(ts: Column, years, quarter: int) -> Column:
     cond = F.lit(False)
     for y in years:
@@ -202,7 +219,8 @@ def quarter_sales(revenue: DataFrame, guid: DataFrame, prices: DataFrame, partne
     half-open test on the parsed time follows.
     """
     fact = (revenue
-            .where(text_prefilter("date_sale", years, quarter) & F.col("warehouse").isNotNull())
+            .where(month_partition_filter(revenue, years, quarter)
+                   & text_prefilter("date_sale", years, quarter) & F.col("warehouse").isNotNull())
             .select("id_guid", "partner_code", "warehouse",
                     sale_time("date_sale").alias("sale_time"),
                     whole_number("count").alias("units"),

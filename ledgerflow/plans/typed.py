@@ -17,7 +17,12 @@ from ledgerflow.functions import (
     whole_number,
 )
 from ledgerflow.operators.joins import join_star
-from ledgerflow.plans.reports import filter_calendar, filter_ranges, text_prefilter
+from ledgerflow.plans.reports import (
+    filter_calendar,
+    filter_ranges,
+    month_partition_filter,
+    text_prefilter,
+)
 from ledgerflow.plans.sql_rules import decimal_sql, list_price_sql, time_sql, whole_sql
 
 REVENUE_COLUMNS = ["index", "id_guid", "date_sale", "warehouse", "registr", "partner_code",
@@ -56,8 +61,9 @@ def test_values_typed(test_values: DataFrame) -> DataFrame:
 def revenue_first_quarter_rows(revenue: DataFrame, years=(2020, 2021)) -> DataFrame:
     """Sales rows dated January to March of the given years (parsed dates)."""
     ts = sale_time("date_sale")
-    return filter_calendar(revenue.where(text_prefilter("date_sale", years, 1)), ts,
-                           years, (1, 2, 3)).select(*REVENUE_COLUMNS)
+    pruned = revenue.where(month_partition_filter(revenue, years, 1)
+                           & text_prefilter("date_sale", years, 1))
+    return filter_calendar(pruned, ts, years, (1, 2, 3)).select(*REVENUE_COLUMNS)
 
 
 def revenue_text_range_rows(revenue: DataFrame, years=(2020, 2021)) -> DataFrame:

@@ -348,3 +348,18 @@ def test_report_laws(spark, sf001):
     grouped = (jobs.volume_grouped_report(spark, sf001).groupBy("partner_code", "vid_nom")
                .agg(F.sum("count_sum").alias("s")).collect())
     assert all(window[(r.partner_code, r.vid_nom)] == r.s for r in grouped)
+
+
+def test_month_partitioned_sales_prune_quarter_reads(spark, sf001):
+    from ledgerflow.plans.maintenance import partition_sales_by_month
+    from ledgerflow.plans.typed import revenue_first_quarter_rows
+    name = partition_sales_by_month(spark, sf001, "revenue_by_month")
+    rev = spark.table(name)
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("guid", "prices", "partners")]
+    report = reports.quarter_price_report(rev, *tables)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "sale_month" in plan.split("PartitionFilters: [")[1]
+    from ledgerflow import jobs
+    assert bag_of(report) == bag_of(jobs.quarter_price_report(spark, sf001))
+    assert bag_of(revenue_first_quarter_rows(rev)) == bag_of(
+        jobs.revenue_first_quarter_rows(spark, sf001))
