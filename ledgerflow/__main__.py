@@ -6,6 +6,7 @@
     python -m ledgerflow load-partners --tables DIR [--table partners]
     python -m ledgerflow rebuild-revenue-key [--revenue revenue --partners partners]
     python -m ledgerflow bucket-by-product --tables DIR --buckets N [--prefix P]
+    python -m ledgerflow partition-sales-by-month --tables DIR [--name revenue]
 
 Results are never written over existing output: a table or CSV folder that
 exists is an error.
@@ -50,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     bucket.add_argument("--tables", required=True)
     bucket.add_argument("--buckets", type=int, required=True)
     bucket.add_argument("--prefix", default="")
+    months = sub.add_parser("partition-sales-by-month")
+    months.add_argument("--tables", required=True)
+    months.add_argument("--name", default="revenue")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -85,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "bucket-by-product":
         from ledgerflow.plans.maintenance import bucket_by_product
         print("\n".join(bucket_by_product(spark, args.tables, args.buckets, args.prefix)))
+    elif args.command == "partition-sales-by-month":
+        from ledgerflow.plans.maintenance import partition_sales_by_month
+        print(partition_sales_by_month(spark, args.tables, args.name))
     return 0
 
 
