@@ -73,6 +73,8 @@ def files_df(spark, files):
         "path string, modification_time timestamp_ntz, length bigint, content binary")
 
 
+# A made-up call row: link, importance, direction, rich-text description, topic, no comment,
+# a zero-padded number and an amount written as text.
 CALL = ["https://calls.invalid/1", "высокая", "да", ("rich", ["Жалоба ", "на доставку"]),
         "Доставка", None, "000123", "3 шт"]
 
