@@ -50,6 +50,21 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
+def fit_broadcast_all(dims: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> list[bool]:
+    """``fits_broadcast`` for several dimensions, measured together in one job."""
+    if not dims:
+        return []
+    parts = [d.limit(max_rows + 1)
+             .agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("rows"),
+                  F.sum(_value_bytes(d)).alias("size"))
+             for i, d in enumerate(dims)]
+    measured = {r["i"]: (r["rows"], r["size"] or 0)
+                for r in reduce(DataFrame.unionByName, parts).collect()}
+    return [measured[i][0] <= max_rows and measured[i][1] <= max_bytes
+            for i in range(len(dims))]
+
+
 def dimension(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """The dimension with a broadcast hint if its size check passes, else unchanged."""
@@ -64,8 +79,15 @@ def join_inner(fact: DataFrame, dim: DataFrame, on: str | list[str],
 
 def join_star(fact: DataFrame, dims: list[tuple[DataFrame, str | list[str]]],
               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Chains inner joins from the fact to each ``(dimension, keys)`` in turn."""
-    return reduce(lambda acc, d: join_inner(acc, d[0], d[1], max_rows), dims, fact)
+    """Chains inner joins from the fact to each ``(dimension, keys)`` in turn.
+
+    All dimensions are size-checked in one job; each that passes is broadcast.
+    """
+    fits = fit_broadcast_all([d for d, _ in dims], max_rows)
+    out = fact
+    for (dim, on), small in zip(dims, fits):
+        out = out.join(F.broadcast(dim) if small else dim, on=on, how="inner")
+    return out
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -27,7 +27,7 @@ from ledgerflow.functions import (
 from ledgerflow.operators.joins import (
     BROADCAST_MAX_ROWS,
     aggregate_through,
-    fits_broadcast,
+    fit_broadcast_all,
     join_inner,
     join_star,
 )
@@ -134,7 +134,7 @@ def _volume_groups(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
     types = guid.select("id_guid", "vid_nom")
     listed = prices.select("id_guid")
     keys = ["partner_code", "vid_nom", "warehouse"]
-    if fits_broadcast(types, max_rows) and fits_broadcast(listed, max_rows):
+    if all(fit_broadcast_all([types, listed], max_rows)):
         rows = fact.join(F.broadcast(types), "id_guid").join(F.broadcast(listed), "id_guid")
         return rows.groupBy(*keys).agg(F.sum("units").alias("count_sum"))
     sales = (fact.where(F.col("id_guid").isNotNull())

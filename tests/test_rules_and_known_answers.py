@@ -363,3 +363,12 @@ def test_month_partitioned_sales_prune_quarter_reads(spark, sf001):
     assert bag_of(report) == bag_of(jobs.quarter_price_report(spark, sf001))
     assert bag_of(revenue_first_quarter_rows(rev)) == bag_of(
         jobs.revenue_first_quarter_rows(spark, sf001))
+
+
+def test_star_dimensions_checked_together(spark):
+    from ledgerflow.operators.joins import fit_broadcast_all
+    small = spark.createDataFrame([(1, "a")], "k int, v string")
+    wide = spark.createDataFrame([(i, "x" * 200) for i in range(20)], "k int, v string")
+    assert fit_broadcast_all([small, wide], max_rows=10) == [True, False]
+    assert fit_broadcast_all([small, wide], max_bytes=1000) == [True, False]
+    assert fit_broadcast_all([]) == []
