@@ -18,16 +18,24 @@ from ledgerflow.sources.tables import SCHEMAS, table_path
 from ledgerflow.session import is_directory, path_exists, work_dir
 
 BATCH_COLUMN = "batch_id"
+# Session setting: landed files read per micro-batch by the streaming jobs.
+FILES_PER_TRIGGER_CONF = "ledgerflow.stream.maxFilesPerTrigger"
+DEFAULT_FILES_PER_TRIGGER = 8
 # Version of the layout of a stream's state and outputs; a new layout starts fresh state.
 STATE_VERSION = "5"
 
 
+def files_per_trigger(spark: SparkSession) -> int:
+    """Files per micro-batch: the session's setting, else a default that amortises each
+    micro-batch's table rewrite over several landed files."""
+    return int(spark.conf.get(FILES_PER_TRIGGER_CONF, str(DEFAULT_FILES_PER_TRIGGER)))
+
+
 def stream_table(spark: SparkSession, tables: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table read as a stream of its Parquet files, in landing order."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(
+        "maxFilesPerTrigger", max_files_per_trigger or files_per_trigger(spark))
     path = table_path(tables, name)
     if is_directory(spark, path):
         return reader.parquet(path)

@@ -70,7 +70,7 @@ def run_call_export_stream(landed: DataFrame, folder: str) -> None:
 def call_export_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     """Streams landed call-log exports into the call table; returns the loaded rows."""
     folder = stream_dir(spark, "call_export_stream_load", tables)
-    run_call_export_stream(stream_table(spark, tables, "call_exports", max_files_per_trigger=1),
+    run_call_export_stream(stream_table(spark, tables, "call_exports"),
                            folder)
     return read_batches(spark, f"{folder}/calls", CALL_ROWS_SCHEMA).drop("batch_id")
 
@@ -83,7 +83,7 @@ def call_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def call_export_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Streams landed call-log exports through the load; returns the quarantined files."""
     folder = stream_dir(spark, "call_export_stream_load", tables)
-    run_call_export_stream(stream_table(spark, tables, "call_exports", max_files_per_trigger=1),
+    run_call_export_stream(stream_table(spark, tables, "call_exports"),
                            folder)
     return call_stream_quarantine(spark, folder)
 
@@ -138,7 +138,7 @@ def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     """
     folder = stream_dir(spark, "partner_batch_stream_load", tables)
     run_partner_batch_stream(
-        stream_table(spark, tables, "partner_workbooks", max_files_per_trigger=1), folder)
+        stream_table(spark, tables, "partner_workbooks"), folder)
     staged = read_batches(spark, f"{folder}/staged", DECODED_SCHEMA)
     final_id = (staged.select(F.max("batch_id")).first()[0] or 0) + 1_000_000
     judge_complete_batches(spark, folder, final_id, drained=True)

@@ -71,7 +71,7 @@ def monthly_units_table(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_stream_monthly_units(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales table into running monthly totals and returns the totals."""
     folder = stream_dir(spark, "revenue_stream_monthly_units", tables)
-    run_monthly_units(stream_table(spark, tables, "revenue", max_files_per_trigger=1), folder)
+    run_monthly_units(stream_table(spark, tables, "revenue"), folder)
     return monthly_units_table(spark, folder)
 
 
@@ -95,7 +95,7 @@ def run_typed_load(sales: DataFrame, folder: str) -> None:
 def revenue_stream_typed_load(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales table into its typed copy and returns the typed rows."""
     folder = stream_dir(spark, "revenue_stream_typed_load", tables)
-    run_typed_load(stream_table(spark, tables, "revenue", max_files_per_trigger=1), folder)
+    run_typed_load(stream_table(spark, tables, "revenue"), folder)
     return read_batches(spark, f"{folder}/typed", TYPED_SCHEMA).drop("batch_id")
 
 
@@ -106,7 +106,7 @@ def typed_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales table through the typed load; returns the quarantined rows."""
     folder = stream_dir(spark, "revenue_stream_typed_load", tables)
-    run_typed_load(stream_table(spark, tables, "revenue", max_files_per_trigger=1), folder)
+    run_typed_load(stream_table(spark, tables, "revenue"), folder)
     return typed_load_quarantine(spark, folder)
 
 
@@ -155,6 +155,6 @@ def project_shares_table(spark: SparkSession, folder: str) -> DataFrame:
 def project_share_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Maintains the project share report as project values arrive; returns the current report."""
     folder = stream_dir(spark, "project_share_stream", tables)
-    run_project_shares(stream_table(spark, tables, "test_values", max_files_per_trigger=1),
+    run_project_shares(stream_table(spark, tables, "test_values"),
                        read_table(spark, tables, "partners"), folder)
     return project_shares_table(spark, folder)
