@@ -2,8 +2,8 @@
 
     python -m ledgerflow list
     python -m ledgerflow run JOB --tables DIR [--table NAME | --csv DIR --order-by a,b] [--show N]
-    python -m ledgerflow load-calls --tables DIR [--table call_data]
-    python -m ledgerflow load-partners --tables DIR [--table partners]
+    python -m ledgerflow load-calls (--tables DIR | --landing DIR) [--table call_data]
+    python -m ledgerflow load-partners (--tables DIR | --landing DIR) [--table partners]
     python -m ledgerflow rebuild-revenue-key [--revenue revenue --partners partners]
     python -m ledgerflow bucket-by-product --tables DIR --buckets N [--prefix P]
     python -m ledgerflow partition-sales-by-month --tables DIR [--name revenue]
@@ -27,6 +27,15 @@ def job_names() -> list[str]:
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith("_"))
 
 
+def _landed(spark, args, table: str):
+    """Landed files from a landing folder, or from a table of landed files."""
+    if args.landing:
+        from ledgerflow.sources.workbooks import landed_files
+        return landed_files(spark, args.landing)
+    from ledgerflow.sources.tables import read_table
+    return read_table(spark, args.tables, table)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,10 +48,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--order-by", default="", help="comma-separated sort keys for --csv")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     calls = sub.add_parser("load-calls")
-    calls.add_argument("--tables", required=True)
+    calls_from = calls.add_mutually_exclusive_group(required=True)
+    calls_from.add_argument("--tables", help="folder holding call_exports.parquet")
+    calls_from.add_argument("--landing", help="folder of landed workbooks")
     calls.add_argument("--table", default="call_data")
     partners = sub.add_parser("load-partners")
-    partners.add_argument("--tables", required=True)
+    partners_from = partners.add_mutually_exclusive_group(required=True)
+    partners_from.add_argument("--tables", help="folder holding partner_workbooks.parquet")
+    partners_from.add_argument("--landing", help="folder of batch folders of workbooks")
     partners.add_argument("--table", default="partners")
     rebuild = sub.add_parser("rebuild-revenue-key")
     rebuild.add_argument("--revenue", default="revenue")
@@ -72,15 +85,12 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
     elif args.command == "load-calls":
         from ledgerflow.plans.loads import run_call_export_load
-        from ledgerflow.sources.tables import read_table
-        rejected = run_call_export_load(spark, read_table(spark, args.tables, "call_exports"),
-                                        args.table)
+        rejected = run_call_export_load(spark, _landed(spark, args, "call_exports"), args.table)
         rejected.show(truncate=False)
     elif args.command == "load-partners":
         from ledgerflow.plans.loads import run_partner_dimension_load
-        from ledgerflow.sources.tables import read_table
-        verdicts = run_partner_dimension_load(
-            spark, read_table(spark, args.tables, "partner_workbooks"), args.table)
+        verdicts = run_partner_dimension_load(spark, _landed(spark, args, "partner_workbooks"),
+                                              args.table)
         verdicts.show(truncate=False)
     elif args.command == "rebuild-revenue-key":
         from ledgerflow.plans.maintenance import rebuild_revenue_with_partner_key

@@ -92,6 +92,23 @@ def file_discovery(files: DataFrame, suffix: str = ".xlsx") -> DataFrame:
                     "length", "modification_time"))
 
 
+def landed_files(spark, folder: str, name_glob: str = "*.xlsx",
+                 recursive: bool = True) -> DataFrame:
+    """Files under a landing folder as rows of ``path, modification_time, length, content``.
+
+    Spark's ``binaryFile`` source lists the folder (and its batch subfolders
+    when ``recursive``) on the driver and reads each file's bytes in the
+    tasks; only the names matching ``name_glob`` are read. Lock files and
+    repair outputs are filtered later by the loads.
+    """
+    return (spark.read.format("binaryFile")
+            .option("pathGlobFilter", name_glob)
+            .option("recursiveFileLookup", str(recursive).lower())
+            .load(folder)
+            .select("path", F.col("modificationTime").cast("timestamp_ntz")
+                    .alias("modification_time"), "length", "content"))
+
+
 def workbook_manifest(call_exports: DataFrame, partner_workbooks: DataFrame) -> DataFrame:
     """The landed workbooks a load would read, labelled by source; contents are not opened."""
     calls = file_discovery(call_exports).withColumn("source", F.lit("calls"))

@@ -319,3 +319,23 @@ def test_command_line_runs_jobs_to_tables_and_csv(spark, sf0001, tmp_path, capsy
     written = spark.read.option("header", True).csv(out)
     assert written.columns == ["project", "date", "partner", "values", "pct_of_values"]
     assert written.count() == jobs.project_share_report(spark, sf0001).count()
+
+
+def test_landing_folder_round_trip(spark, tmp_path):
+    from ledgerflow.__main__ import main
+    from ledgerflow.sources.workbooks import landed_files
+    # Made-up partner lists landed as files in two batch folders, with an editor lock file.
+    for batch, rows in (("2022-01", {2: {1: "Альфа", 2: "1"}}), ("2022-02", {2: {1: "Бета", 2: "2"}})):
+        folder = tmp_path / "landing" / batch
+        folder.mkdir(parents=True)
+        (folder / "list.xlsx").write_bytes(workbook({1: {1: "n", 2: "c"}, **rows}, sheet="Sheet1"))
+    (tmp_path / "landing" / "2022-01" / "~$list.xlsx").write_bytes(b"lock")
+    files = landed_files(spark, str(tmp_path / "landing"))
+    assert files.schema.simpleString() == (
+        "struct<path:string,modification_time:timestamp_ntz,length:bigint,content:binary>")
+    assert files.count() == 3
+    rows = loads.partner_dimension_load(files).collect()
+    assert sorted((r.partner, r.partner_code) for r in rows) == [("Альфа", "1"), ("Бета", "2")]
+    assert main(["load-partners", "--landing", str(tmp_path / "landing"),
+                 "--table", "landed_partners"]) == 0
+    assert spark.table("landed_partners").count() == 2
