@@ -57,6 +57,8 @@ DECODED_SCHEMA = ("path string, accepted boolean, reason string, named_columns b
                   "index bigint, cells array<string>")
 CELLS_SCHEMA = "path string, sheet string, row bigint, col bigint, value string"
 REPAIRED_SCHEMA = "path string, repaired boolean, error string, content binary"
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 # ---------------------------------------------------------------- names and manifests
@@ -109,6 +111,22 @@ def landed_files(spark, folder: str, name_glob: str = "*.xlsx",
                     .alias("modification_time"), "length", "content"))
 
 
+def landing_stream(spark, folder: str, name_glob: str = "*.xlsx", recursive: bool = True,
+                   max_files_per_trigger: int = 64) -> DataFrame:
+    """A landing folder watched as a stream of ``path, modification_time, length, content``.
+
+    The stream's checkpoint records which files were read, so each landed file
+    is taken once across restarts; the streaming loads accept this directly.
+    """
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", name_glob)
+            .option("recursiveFileLookup", str(recursive).lower())
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .load(folder)
+            .select("path", F.col("modificationTime").cast("timestamp_ntz")
+                    .alias("modification_time"), "length", "content"))
+
+
 def workbook_manifest(call_exports: DataFrame, partner_workbooks: DataFrame) -> DataFrame:
     """The landed workbooks a load would read, labelled by source; contents are not opened."""
     calls = file_discovery(call_exports).withColumn("source", F.lit("calls"))

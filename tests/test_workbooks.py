@@ -339,3 +339,22 @@ def test_landing_folder_round_trip(spark, tmp_path):
     assert main(["load-partners", "--landing", str(tmp_path / "landing"),
                  "--table", "landed_partners"]) == 0
     assert spark.table("landed_partners").count() == 2
+
+
+def test_call_exports_streamed_from_landing_folder(spark, tmp_path):
+    from ledgerflow.sources.workbooks import landing_stream
+    from ledgerflow.streaming import landing
+    work = str(tmp_path / "work")
+    month = tmp_path / "landing" / "2022-01"
+    month.mkdir(parents=True)
+    (month / "a.xlsx").write_bytes(call_export([CALL, CALL]))
+    landing.run_call_export_stream(landing_stream(spark, str(tmp_path / "landing")), work)
+    (tmp_path / "landing" / "2022-02").mkdir()
+    (tmp_path / "landing" / "2022-02" / "b.xlsx").write_bytes(call_export([CALL]))
+    (tmp_path / "landing" / "2022-02" / "broken.xlsx").write_bytes(b"not a workbook")
+    landing.run_call_export_stream(landing_stream(spark, str(tmp_path / "landing")), work)
+    rows = spark.read.parquet(f"{work}/calls")
+    assert sorted((r.source_path.rsplit("/", 2)[-2], r["index"]) for r in rows.collect()) == [
+        ("2022-01", 0), ("2022-01", 1), ("2022-02", 0)]
+    assert [r.reason for r in landing.call_stream_quarantine(spark, work).collect()] == [
+        "not_a_workbook"]
