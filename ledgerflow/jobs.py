@@ -106,6 +106,10 @@ def partner_product_breadth(spark: SparkSession, tables: str | None) -> DataFram
     return metrics.partner_product_breadth(*_t(spark, tables, "revenue", "guid"))
 
 
+def document_kind_month_totals(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.document_kind_month_totals(*_t(spark, tables, "revenue"))
+
+
 # ---------------------------------------------------------------- typed copies and row selections
 
 

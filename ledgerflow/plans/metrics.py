@@ -153,6 +153,31 @@ def partner_product_breadth(revenue: DataFrame, guid: DataFrame) -> DataFrame:
                     F.coalesce(F.col("types"), F.lit(0)).alias("types")))
 
 
+# A registering document's text: its kind, its number, then "от" and its own time stamp.
+DOCUMENT_TEXT_PATTERN = r"^(.*) (\S+) от ([0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})\z"
+
+
+def document_kind(registr: str | Column = "registr") -> Column:
+    """The kind of a registering document (the text before its number), NULL if unreadable."""
+    r = F.col(registr) if isinstance(registr, str) else registr
+    return F.when(r.rlike(DOCUMENT_TEXT_PATTERN), F.regexp_extract(r, DOCUMENT_TEXT_PATTERN, 1))
+
+
+def document_kind_month_totals(revenue: DataFrame) -> DataFrame:
+    """Documents, lines, units and exact amount per document kind and sale month.
+
+    Sales, customer returns and corrections arrive as different document
+    kinds; this splits each month's volume by kind. Rows with an unreadable
+    sale date are dropped; an unreadable document text is its own (NULL) kind.
+    """
+    return (typed_sales(revenue)
+            .where(F.col("sale_time").isNotNull())
+            .groupBy(document_kind("registr").alias("kind"), month_label("sale_time").alias("month"))
+            .agg(F.countDistinct("registr").alias("documents"),
+                 F.count(F.lit(1)).alias("lines"), _zero_sum("units").alias("units"),
+                 _amount_sum(line_amount()).alias("amount")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = whole_sql("count")
@@ -251,3 +276,15 @@ WITH c AS (
 SELECT c.partner_code, c.lines, c.products, COALESCE(t.types, 0) AS types
 FROM c LEFT JOIN t ON t.partner_code = c.partner_code
 """
+
+_KIND = ("CASE WHEN regexp_full_match(registr, '(.*) (\\S+) от ([0-9]{2}\\.[0-9]{2}\\.[0-9]{4} "
+         "[0-9]{2}:[0-9]{2}:[0-9]{2})') THEN regexp_extract(registr, '^(.*) (\\S+) от "
+         "([0-9]{2}\\.[0-9]{2}\\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})$', 1) END")
+
+DOCUMENT_KIND_MONTH_TOTALS_SQL = f"""
+SELECT {_KIND} AS kind, strftime({_T}, '%Y-%m') AS month, COUNT(DISTINCT registr) AS documents,
+       COUNT(*) AS lines, CAST(COALESCE(SUM({_W}), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(CAST({_W} AS DECIMAL(19,0)) * {_P}), 0) AS DECIMAL(38,2)) AS amount
+FROM revenue WHERE {_T} IS NOT NULL
+GROUP BY 1, 2
+"""
