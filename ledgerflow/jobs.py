@@ -274,6 +274,10 @@ def monthly_units_forecast(spark: SparkSession, tables: str | None) -> DataFrame
     return models.monthly_units_forecast(*_t(spark, tables, "revenue"))
 
 
+def monthly_units_forecast_backtest(spark: SparkSession, tables: str | None) -> DataFrame:
+    return models.monthly_units_forecast_backtest(*_t(spark, tables, "revenue"))
+
+
 def call_importance_model(spark: SparkSession, tables: str | None) -> DataFrame:
     return models.call_importance_model(call_export_load(spark, tables))
 

@@ -1,10 +1,13 @@
 """Models: a monthly units forecast and a call-importance classifier.
 
-The forecast fits a least-squares trend to every (partner code, warehouse)
-monthly series with Spark's regression aggregates (``regr_slope``,
-``regr_intercept``), so each series is one group of a distributed aggregate
-and no series is collected anywhere. Months without sales inside a series'
-span count as 0 units.
+The forecast works on every (partner code, warehouse) monthly series, from
+the series' first month to the latest month with any sales, months without
+sales counting as 0 units. Its default is a level model — the mean of the
+series' last ``window`` months — which beat a least-squares trend and the
+last month's value in hold-out backtests on the sales data; the trend
+(Spark's ``regr_slope``/``regr_intercept`` aggregates) is available as
+``method="trend"``. Each series is one group of a distributed aggregate and
+no series is collected anywhere.
 
 The importance classifier is a Spark ML pipeline (tokens of description and
 topic plus the call direction → hashed term frequencies → IDF → multinomial
@@ -17,27 +20,29 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import sale_time, whole_number
 from ledgerflow.session import fresh_work_dir
 
 FORECAST_HORIZON = 3
+LEVEL_WINDOW = 6
 
 
-def _month_number(ts) -> F.Column:
+def _month_number(ts) -> Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def _month_text(n: F.Column) -> F.Column:
+def _month_text(n: Column) -> Column:
     year = F.floor(n / 12).cast("int")
     month = (n % 12 + 1).cast("int")
     return F.format_string("%04d-%02d", year, month)
 
 
 def monthly_series(revenue: DataFrame) -> DataFrame:
-    """Units per (partner code, warehouse, month number), gaps inside each series filled with 0."""
+    """Units per (partner code, warehouse, month number), zero-filled from each series' first
+    month to the latest month with any sales."""
     sales = (revenue
              .select("partner_code", "warehouse", sale_time("date_sale").alias("ts"),
                      whole_number("count").alias("units"))
@@ -45,35 +50,80 @@ def monthly_series(revenue: DataFrame) -> DataFrame:
                     & F.col("ts").isNotNull()))
     monthly = (sales.groupBy("partner_code", "warehouse", _month_number(F.col("ts")).alias("t"))
                .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+    latest = monthly.select(F.max("t")).scalar()
     spans = (monthly.groupBy("partner_code", "warehouse")
-             .agg(F.min("t").alias("first"), F.max("t").alias("last"))
+             .agg(F.min("t").alias("first"))
              .select("partner_code", "warehouse",
-                     F.explode(F.sequence("first", "last")).alias("t")))
+                     F.explode(F.sequence(F.col("first"), latest)).alias("t")))
     return (spans.join(monthly, ["partner_code", "warehouse", "t"], "left")
             .select("partner_code", "warehouse", "t",
                     F.coalesce("units", F.lit(0)).alias("units")))
 
 
-def monthly_units_forecast(revenue: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Units forecast for the ``horizon`` months after the last month with sales.
-
-    One row per (partner code, warehouse, forecast month): the series' linear
-    trend evaluated at that month (its mean when the series has one month),
-    with the number of months fitted.
-    """
-    series = monthly_series(revenue)
-    fits = (series.groupBy("partner_code", "warehouse")
+def _fits(series: DataFrame, last, window: int) -> DataFrame:
+    """Per series: trend coefficients, full and trailing means, last value, months fitted."""
+    return (series.groupBy("partner_code", "warehouse")
             .agg(F.regr_slope("units", "t").alias("slope"),
                  F.regr_intercept("units", "t").alias("intercept"),
                  F.avg("units").alias("mean"),
+                 F.avg(F.when(F.col("t") > last - window, F.col("units"))).alias("level"),
+                 F.max_by("units", "t").alias("last_units"),
                  F.count(F.lit(1)).alias("months_fitted")))
+
+
+def _prediction(method: str) -> Column:
+    if method == "level":
+        return F.coalesce(F.col("level"), F.col("mean"))
+    if method == "trend":
+        return F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
+    raise ValueError(f"unknown method {method!r}")
+
+
+def monthly_units_forecast(revenue: DataFrame, horizon: int = FORECAST_HORIZON,
+                           method: str = "level", window: int = LEVEL_WINDOW) -> DataFrame:
+    """Units forecast for the ``horizon`` months after the latest month with sales.
+
+    One row per (partner code, warehouse, forecast month) with the number of
+    months fitted.
+    """
+    series = monthly_series(revenue)
     last = series.select(F.max("t")).scalar()
     ahead = F.explode(F.sequence(last + 1, last + horizon)).alias("t")
-    return (fits.select("*", ahead)
+    return (_fits(series, last, window).select("*", ahead)
             .select("partner_code", "warehouse", _month_text(F.col("t")).alias("month"),
-                    F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
-                    .alias("units_forecast"),
-                    "months_fitted"))
+                    _prediction(method).alias("units_forecast"), "months_fitted"))
+
+
+def monthly_units_forecast_backtest(revenue: DataFrame, holdout: int = FORECAST_HORIZON,
+                                    method: str = "level",
+                                    window: int = LEVEL_WINDOW) -> DataFrame:
+    """How the forecast would have done on the last ``holdout`` months.
+
+    Each series is fitted on its months before the hold-out window (the last
+    ``holdout`` months with sales anywhere) and scored on the window, where a
+    month without sales counts as 0 units. ``mae`` is the method's mean
+    absolute error there, ``naive_mae`` that of repeating the last fitted
+    month and ``trend_mae`` that of the least-squares trend; series with no
+    month before the window are left out.
+    """
+    series = monthly_series(revenue)
+    last = series.select(F.max("t")).scalar()
+    cutoff = last - holdout
+    fits = _fits(series.where(F.col("t") <= cutoff), cutoff, window)
+    window_months = F.explode(F.sequence(cutoff + 1, last)).alias("t")
+    actual = series.where(F.col("t") > cutoff).select("partner_code", "warehouse", "t",
+                                                      F.col("units").alias("actual"))
+    scored = (fits.select("*", window_months)
+              .join(actual, ["partner_code", "warehouse", "t"], "left")
+              .withColumn("actual", F.coalesce("actual", F.lit(0)).cast("double")))
+
+    def mae(prediction: Column) -> Column:
+        return F.avg(F.abs(prediction - F.col("actual")))
+
+    return (scored.groupBy("partner_code", "warehouse", "months_fitted")
+            .agg(mae(_prediction(method)).alias("mae"),
+                 mae(F.col("last_units")).alias("naive_mae"),
+                 mae(_prediction("trend")).alias("trend_mae")))
 
 
 def _features(calls: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ EXPECTED = {
     "approx_distinct_products_per_partner": "partner_code:string,products_estimate:double",
     "approx_deal_price_quantiles": "vid_nom:string,n:bigint,p50:double,p90:double,p99:double",
     "approx_heavy_partners": "partner_code:string,share_estimate:double",
+    "monthly_units_forecast": "partner_code:string,warehouse:string,month:string,"
+                              "units_forecast:double,months_fitted:bigint",
+    "monthly_units_forecast_backtest": "partner_code:string,warehouse:string,"
+                                       "months_fitted:bigint,mae:double,naive_mae:double,"
+                                       "trend_mae:double",
     "partner_identity_groups": "partner_code:string,group_code:string,codes:bigint,names:bigint",
     "revenue_stream_monthly_units": "partner_code:string,month:string,lines:bigint,units:bigint",
     "revenue_stream_typed_load": "index:bigint,id_guid:string,sale_time:timestamp_ntz,"

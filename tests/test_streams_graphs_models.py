@@ -111,7 +111,8 @@ def test_forecast_matches_least_squares(spark):
          for i, (m, u) in enumerate([(1, 10), (2, 12), (4, 20), (4, 1)])],
         "index bigint, id_guid string, date_sale string, warehouse string, registr string, "
         "partner_code string, count string, price_deal string")
-    got = {r.month: r.units_forecast for r in models.monthly_units_forecast(rev, 2).collect()}
+    got = {r.month: r.units_forecast
+           for r in models.monthly_units_forecast(rev, 2, method="trend").collect()}
     t = np.array([0, 1, 2, 3.0])
     u = np.array([10, 12, 0, 21.0])
     slope, intercept = np.polyfit(t, u, 1)
@@ -181,3 +182,31 @@ def test_importance_model_held_out_and_fills_gaps(spark, sf001):
         calls.select("source_path", "index", F.lower(F.trim("importance")).alias("given")),
         ["source_path", "index"])
     assert stated.where(F.col("importance") != F.col("given")).count() == 0
+
+
+def test_forecast_backtest_against_brute_force(spark):
+    rev = spark.createDataFrame(
+        [(i, "g", f"2021-{m:02d}-10 10:00:00", "W", "d", "P", str(u), "1.00")
+         for i, (m, u) in enumerate([(1, 10), (2, 12), (3, 14), (4, 16), (5, 30), (6, 1)])],
+        "index bigint, id_guid string, date_sale string, warehouse string, registr string, "
+        "partner_code string, count string, price_deal string")
+    row = models.monthly_units_forecast_backtest(rev, 2, window=3).collect()[0]
+    slope, intercept = np.polyfit(np.arange(4.0), np.array([10, 12, 14, 16.0]), 1)
+    predicted = [intercept + slope * 4, intercept + slope * 5]
+    assert row.months_fitted == 4
+    assert abs(row.trend_mae - (abs(predicted[0] - 30) + abs(predicted[1] - 1)) / 2) < 1e-9
+    assert abs(row.naive_mae - (abs(16 - 30) + abs(16 - 1)) / 2) < 1e-9
+    level = (12 + 14 + 16) / 3
+    assert abs(row.mae - (abs(level - 30) + abs(level - 1)) / 2) < 1e-9
+
+
+def test_level_forecast_is_the_trailing_mean(spark):
+    # Made-up sales of one partner and warehouse, with a month without sales (March).
+    rev = spark.createDataFrame(
+        [(i, "g", f"2021-{m:02d}-10 10:00:00", "W", "d", "P", str(u), "1.00")
+         for i, (m, u) in enumerate([(1, 9), (2, 3), (4, 6)])],
+        "index bigint, id_guid string, date_sale string, warehouse string, registr string, "
+        "partner_code string, count string, price_deal string")
+    got = {r.month: r.units_forecast for r in
+           models.monthly_units_forecast(rev, 1, window=3).collect()}
+    assert got == {"2021-05": (3 + 0 + 6) / 3}
