@@ -3,6 +3,7 @@
 import io
 import zipfile
 from datetime import datetime
+from xml.sax.saxutils import escape
 
 from ledgerflow.plans import loads
 from ledgerflow.sources import workbooks
@@ -34,7 +35,7 @@ def workbook(rows, sheet="TDSheet", shared_name="xl/sharedStrings.xml"):
                 shared.append("".join(f"<r><t>{t}</t></r>" for t in v[1]))
                 cs.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
             elif isinstance(v, str):
-                shared.append(f"<t>{v}</t>")
+                shared.append(f'<t xml:space="preserve">{escape(v)}</t>')
                 cs.append(f'<c r="{ref}" t="s"><v>{len(shared) - 1}</v></c>')
             else:
                 cs.append(f'<c r="{ref}"><v>{v}</v></c>')
@@ -358,3 +359,26 @@ def test_call_exports_streamed_from_landing_folder(spark, tmp_path):
         ("2022-01", 0), ("2022-01", 1), ("2022-02", 0)]
     assert [r.reason for r in landing.call_stream_quarantine(spark, work).collect()] == [
         "not_a_workbook"]
+
+
+def test_partner_rows_round_trip_through_workbooks(spark, sf001):
+    partners = spark.read.parquet(f"{sf001}/partners.parquet").orderBy("index", "partner_code")
+    rows = [(r.partner, r.partner_code) for r in partners.collect()]
+    files, expected = [], []
+    for start in range(0, len(rows), 100):
+        chunk = rows[start:start + 100]
+        path = f"file:/p/batch-{start // 200}/part-{start}.xlsx"
+        sheet = {1: {1: "name", 2: "code"}}
+        for i, (name, code) in enumerate(chunk):
+            sheet[i + 2] = {c: v for c, v in ((1, name), (2, code)) if v not in (None, "")}
+        files.append((path, workbook(sheet, sheet="Sheet1")))
+        kept = [(n or None, c or None) for n, c in chunk if (n or c)]
+        expected += [(path, i, n, c) for i, (n, c) in enumerate(kept)]
+    decoded = decode_partners(spark, files)
+    assert sorted(decoded) == sorted(expected)
+
+
+def decode_partners(spark, files):
+    from ledgerflow.sources.workbooks import PARTNER_COLUMNS, bind_columns, decode_partner_workbooks
+    df = bind_columns(decode_partner_workbooks(files_df(spark, files)), PARTNER_COLUMNS)
+    return [(r.source_path, r["index"], r.partner, r.partner_code) for r in df.collect()]
