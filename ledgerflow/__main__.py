@@ -7,6 +7,7 @@
     python -m ledgerflow rebuild-revenue-key [--revenue revenue --partners partners]
     python -m ledgerflow bucket-by-product --tables DIR --buckets N [--prefix P]
     python -m ledgerflow partition-sales-by-month --tables DIR [--name revenue]
+    python -m ledgerflow publish --tables DIR [--jobs a,b] [--prefix P]
 
 Results are never written over existing output: a table or CSV folder that
 exists is an error.
@@ -67,6 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     months = sub.add_parser("partition-sales-by-month")
     months.add_argument("--tables", required=True)
     months.add_argument("--name", default="revenue")
+    publish = sub.add_parser("publish")
+    publish.add_argument("--tables", required=True)
+    publish.add_argument("--jobs", default="", help="comma-separated jobs; default: typed copies, "
+                                                    "quarantine and star join")
+    publish.add_argument("--prefix", default="")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -102,6 +108,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "partition-sales-by-month":
         from ledgerflow.plans.maintenance import partition_sales_by_month
         print(partition_sales_by_month(spark, args.tables, args.name))
+    elif args.command == "publish":
+        from ledgerflow.plans.maintenance import PUBLISHED_JOBS, publish_tables
+        names = tuple(n for n in args.jobs.split(",") if n) or PUBLISHED_JOBS
+        print("\n".join(publish_tables(spark, args.tables, names, args.prefix)))
     return 0
 
 

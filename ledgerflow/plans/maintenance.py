@@ -76,3 +76,26 @@ def partition_sales_by_month(spark: SparkSession, tables: str | None, name: str)
      .repartitionByRange(SALE_MONTH, F.xxhash64(*revenue.columns))
      .write.format("parquet").partitionBy(SALE_MONTH).mode("errorifexists").saveAsTable(name))
     return name
+
+
+# Jobs whose results are kept as tables for other teams: typed copies, the
+# de-duplicated and quarantined sales rows, and the shared star join.
+PUBLISHED_JOBS = ("revenue_typed", "prices_typed", "test_values_typed", "revenue_distinct_rows",
+                  "revenue_parse_failures", "sales_star_join")
+
+
+def publish_tables(spark: SparkSession, tables: str | None,
+                   names: tuple[str, ...] = PUBLISHED_JOBS, prefix: str = "") -> list[str]:
+    """Saves each named job's result as a new catalog table ``prefix + name``.
+
+    Sources are read, never changed; an existing target table is an error.
+    Returns the table names written.
+    """
+    from ledgerflow import jobs
+    written = []
+    for name in names:
+        target = f"{prefix}{name}"
+        (getattr(jobs, name)(spark, tables).write.format("parquet")
+         .mode("errorifexists").saveAsTable(target))
+        written.append(target)
+    return written

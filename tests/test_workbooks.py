@@ -382,3 +382,12 @@ def decode_partners(spark, files):
     from ledgerflow.sources.workbooks import PARTNER_COLUMNS, bind_columns, decode_partner_workbooks
     df = bind_columns(decode_partner_workbooks(files_df(spark, files)), PARTNER_COLUMNS)
     return [(r.source_path, r["index"], r.partner, r.partner_code) for r in df.collect()]
+
+
+def test_publish_writes_job_tables(spark, sf0001):
+    from ledgerflow import jobs
+    from ledgerflow.__main__ import main
+    assert main(["publish", "--tables", sf0001, "--jobs", "prices_typed,revenue_parse_failures",
+                 "--prefix", "pub_"]) == 0
+    for name in ("prices_typed", "revenue_parse_failures"):
+        assert spark.table(f"pub_{name}").count() == getattr(jobs, name)(spark, sf0001).count()
