@@ -22,7 +22,7 @@ BATCH_COLUMN = "batch_id"
 FILES_PER_TRIGGER_CONF = "ledgerflow.stream.maxFilesPerTrigger"
 DEFAULT_FILES_PER_TRIGGER = 8
 # Version of the layout of a stream's state and outputs; a new layout starts fresh state.
-STATE_VERSION = "6"
+STATE_VERSION = "7"
 
 
 def files_per_trigger(spark: SparkSession) -> int:

@@ -90,24 +90,32 @@ def call_export_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame
 
 # ---------------------------------------------------------------- partner batches
 
+LANDED_SCHEMA = "batch string, path string"
+
+
 def judge_complete_batches(spark: SparkSession, folder: str, batch_id: int,
                            drained: bool) -> None:
     """Judges staged partner batches that are complete and not yet judged.
 
-    Results go to ``verdicts`` and ``loaded`` under the run's batch id, so a
-    replayed judgement overwrites itself.
+    A small log of (batch, file) per micro-batch says which batches are
+    pending and which micro-batches staged their files, so only those staged
+    folders are read. Results go to ``verdicts`` and ``loaded`` under the
+    run's batch id, so a replayed judgement overwrites itself.
     """
-    staged = read_batches(spark, f"{folder}/staged", DECODED_SCHEMA).drop("batch_id")
+    landed = read_batches(spark, f"{folder}/landed", LANDED_SCHEMA)
     judged = read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).select("batch")
-    staged = staged.withColumn("batch", folder_of("path"))
-    pending = staged.select("batch").distinct().join(judged, "batch", "left_anti")
+    pending = landed.select("batch").distinct().join(judged, "batch", "left_anti")
     if not drained:
-        newest = staged.select(F.max("batch")).scalar()
+        newest = landed.select(F.max("batch")).scalar()
         pending = pending.where(F.col("batch") < newest)
-    todo = staged.join(pending, "batch", "left_semi").drop("batch").persist()
-    if todo.isEmpty():
-        todo.unpersist()
+    sources = sorted(r[0] for r in landed.join(pending, "batch", "left_semi")
+                     .select("batch_id").distinct().collect())
+    if not sources:
         return
+    staged = spark.read.schema(DECODED_SCHEMA).parquet(
+        *[f"{folder}/staged/batch_id={i}" for i in sources])
+    todo = (staged.withColumn("batch", folder_of("path"))
+            .join(pending, "batch", "left_semi").drop("batch").persist())
     write_batch(batch_verdicts(todo), f"{folder}/verdicts", batch_id)
     write_batch(accepted_partner_rows(todo), f"{folder}/loaded", batch_id)
     judged_files = todo.where(F.col("index").isNull()).select(
@@ -118,7 +126,12 @@ def judge_complete_batches(spark: SparkSession, folder: str, batch_id: int,
 
 def _partner_batch(folder: str):
     def write(files: DataFrame, batch_id: int) -> None:
-        write_batch(decode_partner_workbooks(files), f"{folder}/staged", batch_id)
+        decoded = decode_partner_workbooks(files).persist()
+        write_batch(decoded, f"{folder}/staged", batch_id)
+        write_batch(decoded.where(F.col("index").isNull())
+                    .select(folder_of("path").alias("batch"), "path"),
+                    f"{folder}/landed", batch_id)
+        decoded.unpersist()
         judge_complete_batches(files.sparkSession, folder, batch_id, drained=False)
     return write
 
@@ -139,8 +152,8 @@ def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
     folder = stream_dir(spark, "partner_batch_stream_load", tables)
     run_partner_batch_stream(
         stream_table(spark, tables, "partner_workbooks"), folder)
-    staged = read_batches(spark, f"{folder}/staged", DECODED_SCHEMA)
-    final_id = (staged.select(F.max("batch_id")).first()[0] or 0) + 1_000_000
+    landed = read_batches(spark, f"{folder}/landed", LANDED_SCHEMA)
+    final_id = (landed.select(F.max("batch_id")).first()[0] or 0) + 1_000_000
     judge_complete_batches(spark, folder, final_id, drained=True)
     return read_batches(spark, f"{folder}/loaded", PARTNER_ROWS_SCHEMA).drop("batch_id")
 
