@@ -372,3 +372,12 @@ def test_star_dimensions_checked_together(spark):
     assert fit_broadcast_all([small, wide], max_rows=10) == [True, False]
     assert fit_broadcast_all([small, wide], max_bytes=1000) == [True, False]
     assert fit_broadcast_all([]) == []
+
+
+def test_pivot_present_sum_tells_absent_from_zero(spark):
+    from ledgerflow.operators.summaries import pivot_present_sum
+    df = spark.createDataFrame([("a", 2020, 5), ("a", 2021, None), ("b", 2021, 3), (None, 2020, 9)],
+                               "k string, y int, v bigint")
+    got = {r.k: (r["2020"], r["2021"]) for r in
+           pivot_present_sum(df, ["k"], "y", "v", [2020, 2021], ["2020", "2021"]).collect()}
+    assert got == {"a": (5, 0), "b": (None, 3)}
