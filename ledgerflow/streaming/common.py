@@ -39,8 +39,10 @@ def stream_table(spark: SparkSession, tables: str, name: str,
     path = table_path(tables, name)
     if is_directory(spark, path):
         return reader.parquet(path)
-    # A table stored as one file: watch its folder for files of that name.
-    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(tables)
+    # A table stored as one file: watch its folder for files of that name. Recursive lookup
+    # turns off partition inference, so other tables stored as folders beside it do not matter.
+    return (reader.option("pathGlobFilter", path.rsplit("/", 1)[1])
+            .option("recursiveFileLookup", "true").parquet(tables))
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:

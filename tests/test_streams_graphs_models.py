@@ -210,3 +210,17 @@ def test_level_forecast_is_the_trailing_mean(spark):
     got = {r.month: r.units_forecast for r in
            models.monthly_units_forecast(rev, 1, window=3).collect()}
     assert got == {"2021-05": (3 + 0 + 6) / 3}
+
+
+def test_single_file_table_streams_beside_folder_tables(spark, sf0001):
+    from ledgerflow.plans import metrics
+    tables = tempfile.mkdtemp(prefix="stream-mixed-")
+    shutil.copy(f"{sf0001}/revenue.parquet", Path(tables, "revenue.parquet"))
+    other = Path(tables, "guid.parquet")
+    other.mkdir()
+    shutil.copy(f"{sf0001}/guid.parquet", other / "part-0.parquet")
+    got = sales.revenue_stream_monthly_units(spark, tables).collect()
+    expected = metrics.partner_month_units(
+        spark.read.parquet(f"{sf0001}/revenue.parquet")).drop("amount").collect()
+    assert bag(got) == bag(expected)
+    shutil.rmtree(tables)
