@@ -34,7 +34,19 @@ def _amount_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(AMOUNT_TYPE)
 
 
+TYPED_SALES_COLUMNS = ["id_guid", "warehouse", "registr", "partner_code", "sale_time", "units",
+                       "price_deal"]
+
+
 def typed_sales(revenue: DataFrame) -> DataFrame:
+    """Sales lines with their text read, from the raw table or an already typed copy.
+
+    Given the published ``revenue_typed`` table (which carries ``sale_time``
+    and ``units``), the columns are taken as they are, so a deployment can
+    read the text once and run every metric on the typed copy.
+    """
+    if {"sale_time", "units"} <= set(revenue.columns):
+        return revenue.select(*TYPED_SALES_COLUMNS)
     return revenue.select(
         "id_guid", "warehouse", "registr", "partner_code",
         sale_time("date_sale").alias("sale_time"),

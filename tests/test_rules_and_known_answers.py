@@ -381,3 +381,15 @@ def test_pivot_present_sum_tells_absent_from_zero(spark):
     got = {r.k: (r["2020"], r["2021"]) for r in
            pivot_present_sum(df, ["k"], "y", "v", [2020, 2021], ["2020", "2021"]).collect()}
     assert got == {"a": (5, 0), "b": (None, 3)}
+
+
+def test_metrics_run_on_the_typed_sales_copy(spark, sf001):
+    from ledgerflow import jobs
+    from ledgerflow.plans import metrics
+    raw = spark.read.parquet(f"{sf001}/revenue.parquet")
+    typed = jobs.revenue_typed(spark, sf001)
+    for metric in (metrics.partner_month_units, metrics.warehouse_month_volume,
+                   metrics.document_totals, metrics.partner_return_rate,
+                   metrics.partner_yearly_change, metrics.top_partners_by_warehouse,
+                   metrics.document_kind_month_totals):
+        assert bag_of(metric(typed)) == bag_of(metric(raw)), metric.__name__
