@@ -20,7 +20,6 @@ from ledgerflow.functions import (
     day_label,
     list_price,
     month_label,
-    plain_decimal,
     sale_time,
     whole_number,
 )
@@ -38,7 +37,7 @@ from ledgerflow.operators.summaries import (
     pivot_row_subtotal,
     share_percent,
 )
-from ledgerflow.sources.tables import sql_source
+from ledgerflow.plans.metrics import typed_sales
 from ledgerflow.plans.sql_rules import (
     decimal_sql,
     list_price_sql,
@@ -47,6 +46,7 @@ from ledgerflow.plans.sql_rules import (
     time_sql,
     whole_sql,
 )
+from ledgerflow.sources.tables import sql_source
 
 DAY_LABELS = [f"{d:02d}" for d in range(1, 32)]
 REPORT_YEARS = (2020, 2021)
@@ -129,8 +129,7 @@ def _volume_groups(revenue: DataFrame, guid: DataFrame, prices: DataFrame,
     every task. Sum × multiplicities equals the sum over the multiplied rows,
     NULL sums included.
     """
-    fact = revenue.select("id_guid", "partner_code", "warehouse",
-                          whole_number("count").alias("units"))
+    fact = typed_sales(revenue).select("id_guid", "partner_code", "warehouse", "units")
     types = guid.select("id_guid", "vid_nom")
     listed = prices.select("id_guid")
     keys = ["partner_code", "vid_nom", "warehouse"]
@@ -218,14 +217,12 @@ def quarter_sales(revenue: DataFrame, guid: DataFrame, prices: DataFrame, partne
     product_price. The raw-text range reaches the Parquet scan; the exact
     half-open test on the parsed time follows.
     """
-    fact = (revenue
-            .where(month_partition_filter(revenue, years, quarter)
-                   & text_prefilter("date_sale", years, quarter) & F.col("warehouse").isNotNull())
-            .select("id_guid", "partner_code", "warehouse",
-                    sale_time("date_sale").alias("sale_time"),
-                    whole_number("count").alias("units"),
-                    plain_decimal("price_deal").alias("price_deal"))
-            .where(in_quarters(F.col("sale_time"), years, quarter)))
+    if "date_sale" in revenue.columns:
+        revenue = revenue.where(month_partition_filter(revenue, years, quarter)
+                                & text_prefilter("date_sale", years, quarter))
+    fact = (typed_sales(revenue)
+            .where(F.col("warehouse").isNotNull() & in_quarters(F.col("sale_time"), years, quarter))
+            .select("id_guid", "partner_code", "warehouse", "sale_time", "units", "price_deal"))
     products = guid.where(F.col("name_nom").isNotNull()).select("id_guid", "name_nom")
     price_rows = prices.select("id_guid", list_price().alias("product_price"))
     names = partners.where(F.col("partner").isNotNull()).select("partner_code", "partner")
@@ -441,8 +438,7 @@ FROM r
 # ---------------------------------------------------------------- cross-tabs and shares
 
 def _type_sales(revenue: DataFrame) -> DataFrame:
-    return revenue.select("id_guid", "warehouse", sale_time("date_sale").alias("sale_time"),
-                          whole_number("count").alias("units"))
+    return typed_sales(revenue).select("id_guid", "warehouse", "sale_time", "units")
 
 
 def _product_types(guid: DataFrame) -> DataFrame:
@@ -506,8 +502,8 @@ def type_share_of_warehouse(revenue: DataFrame, guid: DataFrame) -> DataFrame:
 
 def partner_share_of_warehouse(revenue: DataFrame, partners: DataFrame) -> DataFrame:
     """Units per warehouse and partner name with each partner's share of its warehouse."""
-    sales = (revenue.where(F.col("warehouse").isNotNull())
-             .select("partner_code", "warehouse", whole_number("count").alias("units")))
+    sales = (typed_sales(revenue).where(F.col("warehouse").isNotNull())
+             .select("partner_code", "warehouse", "units"))
     names = partners.where(F.col("partner").isNotNull()).select("partner_code", "partner")
     grouped = (aggregate_through(sales, names, "partner_code", ["warehouse", "partner"],
                                  ["units"])

@@ -393,3 +393,23 @@ def test_metrics_run_on_the_typed_sales_copy(spark, sf001):
                    metrics.partner_yearly_change, metrics.top_partners_by_warehouse,
                    metrics.document_kind_month_totals):
         assert bag_of(metric(typed)) == bag_of(metric(raw)), metric.__name__
+
+
+def test_reports_run_on_the_typed_sales_copy(spark, sf001):
+    from ledgerflow import jobs
+    raw = spark.read.parquet(f"{sf001}/revenue.parquet")
+    typed = jobs.revenue_typed(spark, sf001)
+    guid, prices, partners = (spark.read.parquet(f"{sf001}/{t}.parquet")
+                              for t in ("guid", "prices", "partners"))
+    cases = [
+        (reports.volume_window_report, (guid, prices)),
+        (reports.volume_grouped_report, (guid, prices)),
+        (reports.quarter_price_report, (guid, prices, partners)),
+        (reports.quarter_daily_units_matrix, (guid, prices, partners)),
+        (reports.type_year_totals, (guid,)),
+        (reports.quarterly_units_by_type, (guid,)),
+        (reports.type_share_of_warehouse, (guid,)),
+        (reports.partner_share_of_warehouse, (partners,)),
+    ]
+    for report, dims in cases:
+        assert bag_of(report(typed, *dims)) == bag_of(report(raw, *dims)), report.__name__
