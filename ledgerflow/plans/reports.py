@@ -214,8 +214,10 @@ def quarter_sales(revenue: DataFrame, guid: DataFrame, prices: DataFrame, partne
     """Joined, typed sales of the chosen quarters with every report key present.
 
     Columns: partner, warehouse, name_nom, sale_time, units, price_deal,
-    product_price. The raw-text range reaches the Parquet scan; the exact
-    half-open test on the parsed time follows.
+    product_price. From the raw sales table, the month partition filter (when
+    the table is partitioned by month) and a range on the raw date text reach
+    the scan before the exact half-open test on the parsed time; from the
+    typed copy, the time range itself is pushed down.
     """
     if "date_sale" in revenue.columns:
         revenue = revenue.where(month_partition_filter(revenue, years, quarter)
