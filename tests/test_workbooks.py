@@ -5,6 +5,8 @@ import zipfile
 from datetime import datetime
 from xml.sax.saxutils import escape
 
+import pytest
+
 from ledgerflow.plans import loads
 from ledgerflow.sources import workbooks
 from ledgerflow.sources.xlsx import repair_archive
@@ -391,3 +393,13 @@ def test_publish_writes_job_tables(spark, sf0001):
                  "--prefix", "pub_"]) == 0
     for name in ("prices_typed", "revenue_parse_failures"):
         assert spark.table(f"pub_{name}").count() == getattr(jobs, name)(spark, sf0001).count()
+
+
+def test_table_append_binds_by_name(spark):
+    from ledgerflow.sinks.tables import table_append, table_create
+    table_create(spark, "append_probe", "index BIGINT, partner STRING, partner_code STRING")
+    table_append(spark.createDataFrame([("P1", 0)], "partner_code string, index bigint"),
+                 "append_probe")
+    assert [tuple(r) for r in spark.table("append_probe").collect()] == [(0, None, "P1")]
+    with pytest.raises(ValueError):
+        table_append(spark.createDataFrame([(1,)], "unknown bigint"), "append_probe")
