@@ -236,6 +236,10 @@ def call_topic_summary(spark: SparkSession, tables: str | None) -> DataFrame:
     return loads.call_topic_summary(call_export_load(spark, tables))
 
 
+def call_export_period_summary(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_export_period_summary(*_t(spark, tables, "call_exports"))
+
+
 def partner_dimension_load(spark: SparkSession, tables: str | None) -> DataFrame:
     return loads.partner_dimension_load(*_t(spark, tables, "partner_workbooks"))
 

@@ -100,6 +100,22 @@ def call_topic_summary(calls: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(whole), F.lit(0)).alias("product_amount")))
 
 
+def call_export_period_summary(call_exports: DataFrame) -> DataFrame:
+    """Per export period (the landing folder): files, accepted and rejected files, rows, calls.
+
+    One pass over one decode: verdict rows and data rows are counted by the
+    same aggregate, so each workbook is read once.
+    """
+    decoded = decode_call_exports(call_exports).withColumn("period", folder_of("path"))
+    verdict = F.col("index").isNull()
+    return (decoded.groupBy("period")
+            .agg(F.count(F.when(verdict, 1)).alias("files"),
+                 F.count(F.when(verdict & F.col("accepted"), 1)).alias("accepted_files"),
+                 F.count(F.when(verdict & ~F.col("accepted"), 1)).alias("rejected_files"),
+                 F.count(F.when(~verdict, 1)).alias("rows"),
+                 F.countDistinct(F.when(~verdict, F.col("cells")[0])).alias("calls")))
+
+
 def run_call_export_load(spark: SparkSession, call_exports: DataFrame,
                          table: str = "call_data",
                          quarantine_table: str = "call_data_quarantine") -> DataFrame:

@@ -19,6 +19,8 @@ EXPECTED = {
                        "incoming:boolean,description:string,topic:string,comment:string,"
                        "number:string,product_amount:bigint",
     "call_repeated_calls": "link:string,rows:bigint,files:bigint,identical:boolean",
+    "call_export_period_summary": "period:string,files:bigint,accepted_files:bigint,"
+                                  "rejected_files:bigint,rows:bigint,calls:bigint",
     "call_topic_summary": "topic:string,importance:string,incoming:string,rows:bigint,"
                           "calls:bigint,product_amount:bigint",
     "partner_dimension_load": "batch:string,source_path:string,index:bigint,partner:string,"

@@ -403,3 +403,28 @@ def test_table_append_binds_by_name(spark):
     assert [tuple(r) for r in spark.table("append_probe").collect()] == [(0, None, "P1")]
     with pytest.raises(ValueError):
         table_append(spark.createDataFrame([(1,)], "unknown bigint"), "append_probe")
+
+
+def test_call_export_period_summary_against_load_and_quarantine(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerflow import jobs
+    from ledgerflow.sources.workbooks import folder_of, is_loadable
+    got = {r.period: r for r in jobs.call_export_period_summary(spark, sf001).collect()}
+    files = spark.read.parquet(f"{sf001}/call_exports.parquet").where(is_loadable("path"))
+    per_folder = {r.f: r.n for r in files.groupBy(folder_of("path").alias("f"))
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+    rejected = {}
+    for r in jobs.call_export_quarantine(spark, sf001).collect():
+        folder = r.path.rsplit("/", 1)[0]
+        rejected[folder] = rejected.get(folder, 0) + 1
+    loaded = (jobs.call_export_load(spark, sf001)
+              .groupBy(folder_of("source_path").alias("f"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("link").alias("calls")))
+    rows = {r.f: (r.rows, r.calls) for r in loaded.collect()}
+    assert set(got) == set(per_folder)
+    for period, r in got.items():
+        assert r.files == per_folder[period]
+        assert r.rejected_files == rejected.get(period, 0)
+        assert r.accepted_files == r.files - r.rejected_files
+        assert (r.rows, r.calls) == rows.get(period, (0, 0))
