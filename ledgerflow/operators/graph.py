@@ -4,11 +4,13 @@ Nodes are the values of two key columns (for partners: codes and names); each
 row holding both links them. Every right-side node (a code) starts labelled by
 itself; each round a left node (a name) takes the smallest label of its right
 neighbours and each right node the smallest label among its own and its left
-neighbours'. Labels only decrease, so the loop stops when a round changes
-nothing; the number of rounds is bounded by the graph's diameter, not its
-size. Each round is two distributed aggregates over the distinct edges, and
-the labels are checkpointed to the shared checkpoint folder every round so the
-plan and lineage stay short and a lost executor recomputes one round only.
+neighbours'. Labels are codes of the same component, so each round also
+lets a code take its label's own label (pointer jumping), which shortens long
+chains geometrically. Labels only decrease, so the loop always ends, when a
+round changes nothing. Each round is a few distributed aggregates and joins
+over the distinct edges and labels, and the labels are checkpointed to the
+shared checkpoint folder every round so the plan and lineage stay short and
+a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -18,11 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
 
-MAX_ROUNDS = 200
-
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+                         max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Component labels: ``(right, label)`` and ``(left, label)``.
 
     ``label`` is the smallest right-side value (binary string order) in the
@@ -32,21 +32,28 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     links = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
              .select(left, right).distinct().checkpoint())
     labels = links.select(right).distinct().withColumn("label", F.col(right)).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
         left_labels = (links.join(labels, right)
                        .groupBy(left).agg(F.min("label").alias("label")))
         offered = (links.join(left_labels, left)
                    .groupBy(right).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, right, "left")
-                   .select(right, F.least("label", F.coalesce("offer", "label")).alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("u").join(labels.alias("l"), right)
+        stepped = (labels.join(offered, right, "left")
+                   .select(right, F.least("label", F.coalesce("offer", "label")).alias("label")))
+        jumped = (stepped.alias("s")
+                  .join(stepped.alias("p"), F.col("s.label") == F.col(f"p.{right}"), "left")
+                  .select(F.col(f"s.{right}").alias(right),
+                          F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label")))
+                          .alias("label"))
+                  .checkpoint())
+        changed = (jumped.alias("u").join(labels.alias("l"), right)
                    .where(F.col("u.label") != F.col("l.label")).limit(1).count())
-        labels = updated
+        labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     left_labels = (links.join(labels, right).groupBy(left).agg(F.min("label").alias("label")))
     return labels, left_labels
 

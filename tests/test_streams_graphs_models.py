@@ -224,3 +224,14 @@ def test_single_file_table_streams_beside_folder_tables(spark, sf0001):
         spark.read.parquet(f"{sf0001}/revenue.parquet")).drop("amount").collect()
     assert bag(got) == bag(expected)
     shutil.rmtree(tables)
+
+
+def test_long_name_code_chain_converges(spark):
+    # Made-up partner rows forming one chain: name i links code i and code i+1.
+    n = 300
+    rows = [(2 * i, f"name{i:04d}", f"C{i:04d}") for i in range(n)]
+    rows += [(2 * i + 1, f"name{i:04d}", f"C{i + 1:04d}") for i in range(n)]
+    df = spark.createDataFrame(rows, "index bigint, partner string, partner_code string")
+    got = {r.group_code for r in partner_identity_groups(df).collect()}
+    counts = {(r.codes, r.names) for r in partner_identity_groups(df).collect()}
+    assert got == {"C0000"} and counts == {(n + 1, n)}
