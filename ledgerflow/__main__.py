@@ -8,6 +8,7 @@
     python -m ledgerflow bucket-by-product --tables DIR --buckets N [--prefix P]
     python -m ledgerflow partition-sales-by-month --tables DIR [--name revenue]
     python -m ledgerflow publish --tables DIR [--jobs a,b] [--prefix P]
+    python -m ledgerflow export REPORT --tables DIR --out DIR [--single-file]
 
 Results are never written over existing output: a table or CSV folder that
 exists is an error.
@@ -20,6 +21,7 @@ import inspect
 import sys
 
 from ledgerflow import jobs
+from ledgerflow.plans.exports import REPORT_EXPORTS
 from ledgerflow.session import build_session
 
 
@@ -73,6 +75,11 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("--jobs", default="", help="comma-separated jobs; default: typed copies, "
                                                     "quarantine and star join")
     publish.add_argument("--prefix", default="")
+    export = sub.add_parser("export")
+    export.add_argument("report", choices=sorted(REPORT_EXPORTS))
+    export.add_argument("--tables", help="folder of <table>.parquet; omit for catalog tables")
+    export.add_argument("--out", required=True, help="new folder for the CSV files")
+    export.add_argument("--single-file", action="store_true")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -112,6 +119,9 @@ def main(argv: list[str] | None = None) -> int:
         from ledgerflow.plans.maintenance import PUBLISHED_JOBS, publish_tables
         names = tuple(n for n in args.jobs.split(",") if n) or PUBLISHED_JOBS
         print("\n".join(publish_tables(spark, args.tables, names, args.prefix)))
+    elif args.command == "export":
+        from ledgerflow.plans.exports import export_report
+        print(export_report(spark, args.report, args.tables, args.out, args.single_file))
     return 0
 
 

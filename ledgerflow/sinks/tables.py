@@ -98,7 +98,7 @@ def csv_export(df: DataFrame, path: str, order_by: list[str], single_file: bool
     sorted rows go through one task; leave it off for large reports, whose
     part files are then in key order one after another.
     """
-    out = df.orderBy(*order_by)
+    out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("errorifexists")

@@ -428,3 +428,17 @@ def test_call_export_period_summary_against_load_and_quarantine(spark, sf001):
         assert r.rejected_files == rejected.get(period, 0)
         assert r.accepted_files == r.files - r.rejected_files
         assert (r.rows, r.calls) == rows.get(period, (0, 0))
+
+
+def test_export_report_writes_sorted_csv_with_display_headers(spark, sf0001, tmp_path):
+    import csv
+
+    from ledgerflow.__main__ import main
+    out = str(tmp_path / "share")
+    assert main(["export", "project_share_report", "--tables", sf0001, "--out", out,
+                 "--single-file"]) == 0
+    part = next(p for p in (tmp_path / "share").iterdir() if p.name.endswith(".csv"))
+    rows = list(csv.reader(part.open(encoding="utf-8")))
+    assert rows[0] == ["project", "date", "partner", "values", "% of values"]
+    keys = [tuple(r[:3]) for r in rows[1:]]
+    assert keys == sorted(keys, key=lambda k: tuple(s.encode("utf-8") for s in k))
