@@ -442,3 +442,16 @@ def test_export_report_writes_sorted_csv_with_display_headers(spark, sf0001, tmp
     assert rows[0] == ["project", "date", "partner", "values", "% of values"]
     keys = [tuple(r[:3]) for r in rows[1:]]
     assert keys == sorted(keys, key=lambda k: tuple(s.encode("utf-8") for s in k))
+
+
+def test_export_puts_the_matrix_total_row_last(spark, sf0001, tmp_path):
+    import csv
+
+    from ledgerflow.plans.exports import export_report
+    out = export_report(spark, "quarter_daily_units_matrix", sf0001, str(tmp_path / "m"),
+                        single_file=True)
+    part = next(p for p in (tmp_path / "m").iterdir() if p.name.endswith(".csv"))
+    rows = list(csv.reader(part.open(encoding="utf-8")))
+    assert out.endswith("/m") and rows[0][:5] == ["partner", "warehouse", "name_nom",
+                                                 "date_sale", "is_total"]
+    assert [r[4] for r in rows[1:]].count("true") == 1 and rows[-1][4] == "true"
