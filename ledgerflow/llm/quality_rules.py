@@ -13,7 +13,9 @@ Learning sees counts of rows per cell of a coarse grid over the statistics, at m
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from math import log2
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,8 +209,7 @@ def learn_rules(statistics: DataFrame, accepted: str = "accepted", id_column: st
     if not all(steps):
         return DecisionList()
     # cut just beside the rejected documents' own values, so that a rule can enclose them
-    grid = [F.aggregate(F.array(*(F.lit(v * 0.98) for v in at)), F.lit(0),
-                        lambda a, v, n=n: a + (F.col(n) > v).cast("int"))
+    grid = [reduce(add, ((F.col(n) > v * 0.98).cast("int") for v in at))
             for n, at in zip(names, steps)]
     counted = (rows.groupBy("held", F.array(*grid).alias("cell"))
                .agg(F.sum("accepted").alias("good"), F.sum(1 - F.col("accepted")).alias("bad"))

@@ -7,7 +7,7 @@ from landmark words (Nyström), which makes the decision a sum over subsequences
 one table entry per text position and pattern.
 
 Labels belong to whole documents. Training starts from the words that set toxic documents apart
-and alternates: fit the machine, then pick the most toxic word of every toxic document again.
+and alternates: fit the machine, then pick the most toxic words of every toxic document again.
 A document scores as its most toxic word does. Null, empty and wordless texts get the score of
 a document without any suspicious word. Ids may repeat and other columns are ignored.
 """
@@ -35,6 +35,8 @@ FIT_DOCUMENTS = 2_000
 LANDMARKS = 256
 HARD_NEGATIVES = 6_000
 ROUNDS = 3
+#: A toxic document's words from this share of its highest score on are examples of insults.
+NEAR_BEST = 0.6
 #: Weight of a subsequence that skips a letter.
 GAP = 0.5
 
@@ -208,7 +210,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
         scores, _ = word_scores(words.texts, table)
         found = scores[words.seen]
         best = most_per_text(found, words.first, -np.inf)
-        picked = np.flatnonzero(toxic & (found >= best[text]))
+        picked = np.flatnonzero(toxic & (found >= np.where(best > 0, NEAR_BEST, 1)[text]
+                                         * best[text]))
         positive, times = np.unique(words.seen[picked], return_counts=True)
         innocent = ~np.isin(positive, clean)
         if innocent.any():
