@@ -94,7 +94,11 @@ def _outlines(span: int):
 
 
 def _stretch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of the chosen stretches, one row each."""
+    """Words of the chosen stretches, one row each.
+
+    They travel as 32-bit hashes: all 50 words of two windows must agree, so the one risk is
+    a single exchanged word with the same hash, a chance of 2**-32 per edit.
+    """
     for batch in batches:
         for part in slices(batch, "text"):
             words, first = Texts.of(part.column("text")).words()
@@ -110,7 +114,7 @@ def _stretch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  items.field("start"), items.field("shard"), items.field("parts"),
                  pa.ListArray.from_arrays(
                      pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                     pa.array(signed(words[at])))],
+                     pa.array((words[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 ["id", "start", "shard", "parts", "words"])
 
 
@@ -122,7 +126,7 @@ def _search_shard(span: int):
         table = table.sort_by([("id", "ascending"), ("start", "ascending")])
         lists = table.column("words").combine_chunks()
         first = lists.offsets.to_numpy().astype(np.int64)
-        words = lists.values.to_numpy()[first[0]:first[-1]].view(np.uint64)
+        words = lists.values.to_numpy()[first[0]:first[-1]].view(np.uint32).astype(np.uint64)
         first = first - first[0]
         owners, begin = table.column("id").to_numpy(), table.column("start").to_numpy()
         divided = table.column("parts").to_numpy() > 1
@@ -209,7 +213,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id",
     searched = staged(
         texts.join(dimension(chosen), "id")
         .mapInArrow(_stretch_words, "id BIGINT, start INT, shard BIGINT, parts INT,"
-                                    " words ARRAY<BIGINT>")
+                                    " words ARRAY<INT>")
         .groupBy("shard")
         .applyInArrow(_search_shard(span), "id BIGINT, start INT, words INT, window BIGINT"),
         "passage-matches")
