@@ -29,7 +29,7 @@ from ledgerflow.llm.text import BYTE_VALUES, SPACE, Texts, mix, slices, span_has
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Labelled documents per class that a model is fitted on, at most about.
-FIT_DOCUMENTS = 1_500
+FIT_DOCUMENTS = 1_000
 STEPS = 150
 LEARNING_RATE = 0.05
 RIDGE = 1e-3
@@ -88,6 +88,16 @@ class Lines:
         levels[np.unique(same, return_index=True)[1], -1] = 0
         return cls(levels + LEVELS * np.arange(FEATURES), sizes, first)
 
+    @classmethod
+    def of_many(cls, texts: list[str], at_once: int = 100) -> Lines:
+        """Lines of very many texts, a few texts at a time to save memory."""
+        parts = [cls.of(pa.array(texts[i:i + at_once], pa.string()))
+                 for i in range(0, len(texts), at_once)]
+        counts = np.concatenate([np.diff(p.first) for p in parts])
+        return cls(np.concatenate([p.levels for p in parts]),
+                   np.concatenate([p.sizes for p in parts]),
+                   np.concatenate([[0], np.cumsum(counts)]))
+
     def entries(self) -> np.ndarray:
         """For every line, the numbers of the weights that apply to it."""
         size = FEATURES * LEVELS
@@ -164,7 +174,7 @@ def fit_line_quality(texts: list[str], labels: np.ndarray) -> LineQualityModel:
     """Learns from whole texts labelled 1 (good) or 0; both must occur."""
     if len(set(labels.tolist())) < 2:
         raise ValueError("good and bad documents are needed")
-    lines = Lines.of(pa.array(texts, pa.string()))
+    lines = Lines.of_many(texts)
     entries, counts = lines.entries(), np.diff(lines.first)
     target = np.repeat(labels, counts)
     # each class weighs the same, and so does each document's text within its class

@@ -31,7 +31,7 @@ from ledgerflow.llm.text import SPACE, Texts, slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Labelled documents per class that a model is fitted on, at most about.
-FIT_DOCUMENTS = 2_000
+FIT_DOCUMENTS = 600
 LANDMARKS = 256
 HARD_NEGATIVES = 6_000
 ROUNDS = 3
@@ -129,8 +129,8 @@ class _Words:
         starts, ends, first = texts.runs(np.arange(256) == 0)
         raw = texts.data.tobytes()
         numbers: dict[bytes, int] = {}
-        self.seen = np.array([numbers.setdefault(raw[a:b], len(numbers))
-                              for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
+        self.seen = np.fromiter((numbers.setdefault(raw[a:b], len(numbers))
+                                 for a, b in zip(starts, ends)), np.int64, len(starts))
         self.first = first
         spelt = np.frombuffer(b"\0" + b"\0".join(numbers) + b"\0", np.uint8)
         self.texts = Texts(spelt, np.array([0, len(spelt)]))
@@ -140,10 +140,11 @@ class _Words:
         parts = []
         for sequence, weight in subsequences(spelt):
             at = np.flatnonzero(sequence)
-            parts.append((word[at], sequence[at], np.full(len(at), weight)))
+            parts.append((word[at].astype(np.int32), sequence[at],
+                          np.full(len(at), weight, np.float32)))
         owner, sequence, weight = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(owner, kind="stable")
-        self.sequence, self.weight = sequence[order].astype(np.int64), weight[order]
+        self.sequence, self.weight = sequence[order], weight[order]
         self.begin = np.searchsorted(owner[order], np.arange(len(numbers) + 1))
 
     def __len__(self) -> int:
