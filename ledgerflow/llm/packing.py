@@ -14,9 +14,10 @@ repeat; columns other than the two named ones are ignored.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 import sys
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,18 +50,27 @@ class TokenIds:
     """
 
     LONGER_SPACE = re.compile(r"^ | $| \s|\s ")
+    #: How byte-level BPE cuts a text before merging.
+    PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+               r"|\s+(?!\S)|\s+")
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        import tiktoken
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        # the file spells printable bytes as themselves and the others from U+0100 on
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in plain}
+        byte |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - {*plain}))}
+        # ids grow in the order of merging, so they serve as ranks
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()
+                 if all(c in byte for c in token) and not token.startswith("<|")}
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN,
+                                          mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        from array import array
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        return [array("I", self.encoding.encode_ordinary(t)).tobytes() for t in texts]
 
     def of(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
