@@ -102,8 +102,8 @@ def main(argv: list[str] | None = None) -> int:
         rejected.show(truncate=False)
     elif args.command == "load-partners":
         from ledgerflow.plans.loads import run_partner_dimension_load
-        verdicts = run_partner_dimension_load(spark, _landed(spark, args, "partner_workbooks"),
-                                              args.table)
+        verdicts, _ = run_partner_dimension_load(
+            spark, _landed(spark, args, "partner_workbooks"), args.table)
         verdicts.show(truncate=False)
     elif args.command == "rebuild-revenue-key":
         from ledgerflow.plans.maintenance import rebuild_revenue_with_partner_key

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import graph
 from ledgerflow.plans import approx, audits, loads, metrics, models, reports, typed
+from ledgerflow.session import fresh_work_dir
 from ledgerflow.sources import workbooks
 from ledgerflow.streaming import landing
 from ledgerflow.streaming import sales as stream_sales
@@ -323,3 +324,23 @@ def partner_batch_stream_verdicts(spark: SparkSession, tables: str) -> DataFrame
 
 def partner_batch_late_files(spark: SparkSession, tables: str) -> DataFrame:
     return landing.partner_batch_late_files(spark, tables)
+
+
+def product_abc_classes(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.product_abc_classes(*_t(spark, tables, "revenue", "guid"))
+
+
+def partner_cohort_retention(spark: SparkSession, tables: str | None) -> DataFrame:
+    return metrics.partner_cohort_retention(*_t(spark, tables, "revenue"))
+
+
+def partner_load_sales_check(spark: SparkSession, tables: str | None) -> DataFrame:
+    # several branches read the decoded rows, so the workbooks are opened once
+    folder = fresh_work_dir(spark, "partner_load_sales_check")
+    workbooks.decode_partner_workbooks(*_t(spark, tables, "partner_workbooks")).write.parquet(folder)
+    return loads.partner_load_sales_check(spark.read.parquet(folder), *_t(spark, tables, "partners", "revenue"))
+
+
+def current_calls(spark: SparkSession, tables: str | None) -> DataFrame:
+    exports, = _t(spark, tables, "call_exports")
+    return loads.current_calls(loads.call_export_load(exports), exports)

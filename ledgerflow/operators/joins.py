@@ -4,10 +4,9 @@ Dimensions are joined with inner equi-joins on exact text: unmatched fact rows
 drop and repeated dimension keys multiply fact rows, exactly as SQL does. No
 dimension is de-duplicated silently.
 
-A dimension is broadcast only after its size has been checked: one bounded
-pass over at most ``max_rows + 1`` rows of the projected, filtered dimension
-counts its rows and the bytes of its values, so the check stops early on a
-large dimension. Above either bound the join is left to the planner
+A dimension is broadcast only after its size has been checked: one aggregate
+over the projected, filtered dimension counts its rows and the bytes of its
+values. Above either bound the join is left to the planner
 (sort-merge, or a broadcast that adaptive execution chooses from measured
 shuffle sizes, with skewed partitions split).
 """
@@ -33,6 +32,8 @@ def _value_bytes(dim: DataFrame) -> Column:
         name = field.dataType.typeName()
         if name in ("string", "binary"):
             sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        elif name == "array":
+            sizes.append(4 * FIXED_VALUE_BYTES * F.greatest(F.size(F.col(field.name)), F.lit(1)))
         else:
             sizes.append(F.lit(FIXED_VALUE_BYTES))
     return reduce(lambda a, b: a + b, sizes, F.lit(ROW_OVERHEAD_BYTES))
@@ -42,11 +43,9 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                    max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when the dimension has at most ``max_rows`` rows and ``max_bytes`` of values.
 
-    Measured, not estimated, over at most ``max_rows + 1`` rows.
+    Measured by a plain aggregate: every task sends one row, however large the dimension is.
     """
-    rows, size = (dim.limit(max_rows + 1)
-                  .agg(F.count(F.lit(1)), F.sum(_value_bytes(dim)))
-                  .first())
+    rows, size = dim.agg(F.count(F.lit(1)), F.sum(_value_bytes(dim))).first()
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
@@ -55,8 +54,7 @@ def fit_broadcast_all(dims: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
     """``fits_broadcast`` for several dimensions, measured together in one job."""
     if not dims:
         return []
-    parts = [d.limit(max_rows + 1)
-             .agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("rows"),
+    parts = [d.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("rows"),
                   F.sum(_value_bytes(d)).alias("size"))
              for i, d in enumerate(dims)]
     measured = {r["i"]: (r["rows"], r["size"] or 0)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import work_dir
 from ledgerflow.functions import plain_decimal
 from ledgerflow.operators.joins import join_inner
 
@@ -58,9 +59,10 @@ def approx_heavy_partners(revenue: DataFrame, share: float = HEAVY_SHARE) -> Dat
 
     One aggregate pass counts lines per code (map-side combined, so a hot code
     is pre-counted in every task); the total is the sum of those counts,
-    NULL-code lines included, taken as a scalar from the same aggregate.
+    NULL-code lines included. The counts are checkpointed, so sales are read once.
     """
-    per_code = revenue.groupBy("partner_code").agg(F.count(F.lit(1)).alias("lines"))
+    work_dir(revenue.sparkSession)
+    per_code = revenue.groupBy("partner_code").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
     total = per_code.select(F.sum("lines")).scalar()
     return (per_code.where(F.col("partner_code").isNotNull())
             .withColumn("share_estimate", F.col("lines").cast("double") / total.cast("double"))

@@ -152,12 +152,22 @@ def revenue_column_profile(revenue: DataFrame) -> DataFrame:
         entries.append(F.struct(F.lit(c).alias("column_name"), text.alias("value"),
                                 empty.alias("empty"), bad.alias("bad")))
     cells = revenue.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return (cells.groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
-                 F.count(F.when(F.col("empty"), 1)).alias("empties"),
-                 F.sum(F.col("bad").cast("bigint")).alias("unreadable"),
-                 F.countDistinct("value").alias("distinct")))
+    found = (cells.groupBy("column_name")
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
+                  F.count(F.when(F.col("empty"), 1)).alias("empties"),
+                  F.sum(F.col("bad").cast("bigint")).alias("unreadable"),
+                  F.countDistinct("value").alias("distinct")))
+    # every column has its row, also when the table is empty
+    names = revenue.sparkSession.createDataFrame(
+        [(c, 0 if c in checks else None) for c in REVENUE_COLUMNS],
+        "column_name string, none_unreadable bigint")
+    zero = F.lit(0).cast("bigint")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("rows", zero).alias("rows"),
+        F.coalesce("nulls", zero).alias("nulls"), F.coalesce("empties", zero).alias("empties"),
+        F.coalesce("unreadable", "none_unreadable").alias("unreadable"),
+        F.coalesce("distinct", zero).alias("distinct"))
 
 
 # ---------------------------------------------------------------- reference SQL

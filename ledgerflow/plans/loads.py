@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import whole_number
+from ledgerflow.operators.quality import foreign_key_check
 from ledgerflow.session import fresh_work_dir
 from ledgerflow.sinks.tables import table_append, table_create
 from ledgerflow.sources.workbooks import (
@@ -149,14 +151,13 @@ def batch_verdicts(decoded: DataFrame) -> DataFrame:
     """Per batch: files read, data rows, whether the gate accepts it and the refusing names.
 
     A name refuses its batch when it occurs in more than one row with a
-    non-NULL code (exact text). A file of the batch that cannot be read also
-    refuses it, so a batch is never loaded in part.
+    non-NULL code (exact text). Whether the batch's files can be read is not part
+    of this verdict; the load asks for that too (``loadable_batches``).
     """
     rows = partner_batch_rows(decoded)
     files = (file_verdicts(decoded).withColumn("batch", folder_of("path"))
              .groupBy("batch")
-             .agg(F.count(F.when(F.col("accepted"), 1)).alias("files"),
-                  F.count(F.when(~F.col("accepted"), 1)).alias("_unreadable")))
+             .agg(F.count(F.when(F.col("accepted"), 1)).alias("files")))
     counts = rows.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
     dups = (rows.where(F.col("partner").isNotNull() & F.col("partner_code").isNotNull())
             .groupBy("batch", "partner").agg(F.count(F.lit(1)).alias("n"))
@@ -165,7 +166,7 @@ def batch_verdicts(decoded: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     return (files.join(counts, "batch", "left").join(dups, "batch", "left")
             .select("batch", "files", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                    (F.col("names").isNull() & (F.col("_unreadable") == 0)).alias("accepted"),
+                    F.col("names").isNull().alias("accepted"),
                     F.coalesce("names", empty).alias("duplicate_names")))
 
 
@@ -174,9 +175,54 @@ def partner_batch_verdicts(partner_workbooks: DataFrame) -> DataFrame:
     return batch_verdicts(decode_partner_workbooks(partner_workbooks))
 
 
+def loadable_batches(decoded: DataFrame) -> DataFrame:
+    """Batches that the gate accepts and whose files can all be read, so none loads in part."""
+    unreadable = file_verdicts(decoded).where(~F.col("accepted")).select(
+        folder_of("path").alias("batch")).distinct()
+    return (batch_verdicts(decoded).where(F.col("accepted")).select("batch")
+            .join(unreadable, "batch", "left_anti"))
+
+
 def accepted_partner_rows(decoded: DataFrame) -> DataFrame:
-    accepted = batch_verdicts(decoded).where(F.col("accepted")).select("batch")
-    return partner_batch_rows(decoded).join(accepted, "batch", "left_semi")
+    return partner_batch_rows(decoded).join(loadable_batches(decoded), "batch", "left_semi")
+
+
+def partner_load_sales_check(decoded: DataFrame, partners: DataFrame, revenue: DataFrame
+                             ) -> DataFrame:
+    """Per partner code used in sales: known, refused or unknown once the batches are loaded.
+
+    ``refused`` codes stand only in a batch that did not load, so mending it would help. Sales
+    are summed per code first, so a hot code is one row in the joins.
+    """
+    rows = partner_batch_rows(decoded).where(F.col("partner_code").isNotNull())
+    known = (partners.select("partner_code").where(F.col("partner_code").isNotNull())
+             .union(accepted_partner_rows(decoded).select("partner_code")).distinct()
+             .withColumn("known", F.lit(True)))
+    landed = rows.select("partner_code").distinct().withColumn("landed", F.lit(True))
+    sales = (revenue.where(F.col("partner_code").isNotNull()).groupBy("partner_code")
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.coalesce(F.sum(whole_number("count")), F.lit(0)).alias("units")))
+    return (sales.join(known, "partner_code", "left").join(landed, "partner_code", "left")
+            .select("partner_code",
+                    F.when(F.col("known"), "known").when(F.col("landed"), "refused")
+                    .otherwise("unknown").alias("status"), "lines", "units"))
+
+
+def current_calls(calls: DataFrame, call_exports: DataFrame) -> DataFrame:
+    """Every call once, from its newest export, with how many versions were loaded.
+
+    Newest is the file's time, then the path, then the row; calls without a link all stay.
+    """
+    times = call_exports.select(F.col("path").alias("source_path"),
+                                F.col("modification_time").alias("_time"))
+    rows = calls.join(times, "source_path")
+    columns = calls.columns
+    newest = F.max_by(F.struct(*columns), F.struct("_time", "source_path", "index"))
+    linked = (rows.where(F.col("link").isNotNull()).groupBy("link")
+              .agg(newest.alias("row"), F.count(F.lit(1)).alias("versions"))
+              .select("row.*", "versions"))
+    return linked.union(calls.where(F.col("link").isNull())
+                        .withColumn("versions", F.lit(1).cast("bigint")))
 
 
 def partner_dimension_load(partner_workbooks: DataFrame) -> DataFrame:
@@ -185,14 +231,21 @@ def partner_dimension_load(partner_workbooks: DataFrame) -> DataFrame:
 
 
 def run_partner_dimension_load(spark: SparkSession, partner_workbooks: DataFrame,
-                               table: str = "partners") -> DataFrame:
-    """Appends accepted batches to the partner table; returns every batch's verdict."""
+                               table: str = "partners", revenue: DataFrame | None = None
+                               ) -> tuple[DataFrame, DataFrame | None]:
+    """Appends accepted batches to the partner table, then checks sales against it.
+
+    Returns every batch's verdict and, if sales are given, the sales whose partner code
+    the loaded table does not know.
+    """
     staged = fresh_work_dir(spark, "partner_dimension_load")
     decode_partner_workbooks(partner_workbooks).write.parquet(staged)
     decoded = spark.read.parquet(staged)
     table_create(spark, table, "index BIGINT, partner STRING, partner_code STRING")
     table_append(accepted_partner_rows(decoded).select("index", "partner", "partner_code"), table)
-    return batch_verdicts(decoded)
+    orphans = None if revenue is None else foreign_key_check(
+        revenue, spark.table(table), "partner_code")
+    return batch_verdicts(decoded), orphans
 
 
 __all__ = ["CALL_TABLE_SCHEMA", "call_rows", "call_quarantine", "call_export_load",

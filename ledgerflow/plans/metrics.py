@@ -190,6 +190,63 @@ def document_kind_month_totals(revenue: DataFrame) -> DataFrame:
                  _amount_sum(line_amount()).alias("amount")))
 
 
+def product_abc_classes(revenue: DataFrame, guid: DataFrame) -> DataFrame:
+    """Products by what they bring: class A up to 80 percent of sales amount, B up to 95, else C.
+
+    A product's class follows from the share of products with a greater amount. The running
+    sum is taken in bands of similar amounts and then moved up by the bands above, so no task
+    orders all products.
+    """
+    sales = typed_sales(revenue).where(F.col("id_guid").isNotNull())
+    amounts = sales.groupBy("id_guid").agg(_amount_sum(line_amount()).alias("amount"))
+    levels = (amounts.where("amount > 0").groupBy("amount")
+              .agg(F.sum("amount").alias("sold"))
+              .withColumn("band", F.floor(8 * F.log2(F.col("amount").cast("double")))))
+    above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = (levels.groupBy("band").agg(F.sum("sold").alias("of_band"))
+             .select("band", F.coalesce(F.sum("of_band").over(above), F.lit(0))
+                     .alias("bands_above")))
+    within = Window.partitionBy("band").orderBy(F.desc("amount")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    greater = (levels.withColumn("in_band", F.coalesce(F.sum("sold").over(within), F.lit(0)))
+               .join(bands, "band")
+               .select("amount", (F.col("bands_above") + F.col("in_band")).cast("double")
+                       .alias("greater")))
+    total = levels.select(F.sum("sold").cast("double")).scalar()
+    share = F.coalesce(F.col("greater"), total) / total * 100
+    names = guid.groupBy("id_guid").agg(F.max("name_nom").alias("name_nom"))
+    return (amounts.join(greater, "amount", "left").join(names, "id_guid", "left")
+            .withColumn("share_before", share)
+            .select("id_guid", "name_nom", "amount", "share_before",
+                    F.when((F.col("amount") > 0) & (F.col("share_before") < 80), "A")
+                    .when((F.col("amount") > 0) & (F.col("share_before") < 95), "B")
+                    .otherwise("C").alias("abc_class")))
+
+
+def partner_cohort_retention(revenue: DataFrame) -> DataFrame:
+    """Of the partners that first bought in a month, how many buy again in each later month.
+
+    Lines are reduced to one row per partner and month before anything else.
+    """
+    month = F.year("sale_time") * 12 + F.month("sale_time") - 1
+    active = (typed_sales(revenue)
+              .where(F.col("partner_code").isNotNull() & F.col("sale_time").isNotNull()
+                     & (F.col("units") > 0))
+              .select("partner_code", month.alias("month")).distinct())
+    first = active.groupBy("partner_code").agg(F.min("month").alias("first"))
+    counts = (active.join(first, "partner_code").groupBy("first", "month")
+              .agg(F.count(F.lit(1)).alias("partners")))
+    size = F.max(F.when(F.col("month") == F.col("first"), F.col("partners"))).over(
+        Window.partitionBy("first"))
+    return (counts.withColumn("cohort_size", size)
+            .select(F.format_string("%04d-%02d", F.floor(F.col("first") / 12),
+                                    F.col("first") % 12 + 1).alias("cohort"),
+                    (F.col("month") - F.col("first")).cast("int").alias("months_later"),
+                    "partners", "cohort_size",
+                    (F.col("partners").cast("double") / F.col("cohort_size") * 100)
+                    .alias("retention_pct")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = whole_sql("count")
@@ -300,3 +357,41 @@ SELECT {_KIND} AS kind, strftime({_T}, '%Y-%m') AS month, COUNT(DISTINCT registr
 FROM revenue WHERE {_T} IS NOT NULL
 GROUP BY 1, 2
 """
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH amounts AS (
+  SELECT id_guid, CAST(COALESCE(SUM({whole_sql("count")} * {decimal_sql("price_deal")}), 0)
+                       AS DECIMAL(38,2)) AS amount
+  FROM revenue WHERE id_guid IS NOT NULL GROUP BY id_guid),
+levels AS (SELECT amount, SUM(amount) AS sold FROM amounts WHERE amount > 0 GROUP BY amount),
+running AS (
+  SELECT amount, COALESCE(SUM(sold) OVER (ORDER BY amount DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above
+  FROM levels),
+shares AS (
+  SELECT a.id_guid, a.amount,
+         CAST(COALESCE(r.above, t.total) AS DOUBLE) / CAST(t.total AS DOUBLE) * 100 AS share_before
+  FROM amounts a LEFT JOIN running r ON a.amount = r.amount
+  CROSS JOIN (SELECT SUM(sold) AS total FROM levels) t),
+names AS (SELECT id_guid, MAX(name_nom) AS name_nom FROM guid GROUP BY id_guid)
+SELECT s.id_guid, n.name_nom, s.amount, s.share_before,
+       CASE WHEN s.amount > 0 AND s.share_before < 80 THEN 'A'
+            WHEN s.amount > 0 AND s.share_before < 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM shares s LEFT JOIN names n ON s.id_guid = n.id_guid
+"""
+
+PARTNER_COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT partner_code, year({time_sql("date_sale")}) * 12
+                                + month({time_sql("date_sale")}) - 1 AS m
+  FROM revenue
+  WHERE partner_code IS NOT NULL AND {time_sql("date_sale")} IS NOT NULL
+    AND {whole_sql("count")} > 0),
+firsts AS (SELECT partner_code, MIN(m) AS f FROM active GROUP BY partner_code),
+sizes AS (SELECT f, COUNT(*) AS n FROM firsts GROUP BY f)
+SELECT printf('%04d-%02d', f.f // 12, f.f % 12 + 1) AS cohort,
+       CAST(a.m - f.f AS INTEGER) AS months_later, COUNT(*) AS partners, s.n AS cohort_size,
+       CAST(COUNT(*) AS DOUBLE) / s.n * 100 AS retention_pct
+FROM active a JOIN firsts f ON a.partner_code = f.partner_code JOIN sizes s ON s.f = f.f
+GROUP BY f.f, a.m, s.n
+"""

@@ -12,11 +12,10 @@ tables, used by the tests to check the Spark plan against another engine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
-    WHOLE_NUMBER_PATTERN,
     day_label,
     list_price,
     month_label,
@@ -46,7 +45,6 @@ from ledgerflow.plans.sql_rules import (
     time_sql,
     whole_sql,
 )
-from ledgerflow.sources.tables import sql_source
 
 DAY_LABELS = [f"{d:02d}" for d in range(1, 32)]
 REPORT_YEARS = (2020, 2021)
@@ -188,25 +186,6 @@ SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
 """
 
 
-# The volume query in its hand-written SQL shape: comma-listed tables joined through WHERE
-# equalities, DISTINCT over a window sum. Catalyst turns the comma joins into
-# equi-joins; the result equals ``volume_window_report``.
-VOLUME_WINDOW_COMMA_JOIN_STATEMENT = """
-SELECT DISTINCT r.partner_code, g.vid_nom, r.warehouse,
-       SUM(CASE WHEN trim(r.count) RLIKE :whole
-                THEN try_cast(regexp_extract(trim(r.count), '^[+-]?[0-9]+', 0) AS BIGINT) END)
-         OVER (PARTITION BY r.partner_code, g.vid_nom) AS count_sum
-FROM guid g, prices p, revenue r
-WHERE g.id_guid = p.id_guid AND p.id_guid = r.id_guid
-"""
-
-
-def volume_window_report_sql(spark: SparkSession, tables: str | None) -> DataFrame:
-    """``volume_window_report`` written as comma-join SQL with DISTINCT over a window."""
-    return sql_source(spark, tables, VOLUME_WINDOW_COMMA_JOIN_STATEMENT, ["guid", "prices", "revenue"],
-                      args={"whole": WHOLE_NUMBER_PATTERN})
-
-
 # ---------------------------------------------------------------- quarter reports
 
 def quarter_sales(revenue: DataFrame, guid: DataFrame, prices: DataFrame, partners: DataFrame,
@@ -308,8 +287,7 @@ def quarter_daily_units_matrix(revenue: DataFrame, guid: DataFrame, prices: Data
     """Units per day of month for each product line and month, with margins.
 
     Day cells and ``All`` are 0 where nothing sold. One more row, flagged
-    ``is_total`` with NULL keys, holds the column sums; it comes from the same
-    aggregate through grouping sets, so a partner named ``All`` stays ordinary.
+    ``is_total`` with NULL keys, holds the column sums of all others.
     """
     return daily_units_cells(quarter_sales(revenue, guid, prices, partners, years, quarter))
 

@@ -13,6 +13,7 @@ invents a machine-local one on a cluster.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,7 +45,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.match(r"local(\[|$)", spark.sparkContext.master) is not None
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -74,11 +75,6 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name, uuid.uuid4().hex)
 
 
-def local_path(uri: str) -> str:
-    """Filesystem path of a ``file:`` URI or a plain path (for local checks)."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, asked through Hadoop so any cluster filesystem works."""
     jvm = spark.sparkContext._jvm
@@ -87,6 +83,15 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename_path(spark: SparkSession, old: str, new: str) -> None:
+    """Renames a file or folder through Hadoop; the new name must be free."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(old)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"{old} could not be renamed to {new}")
+
+
 def is_directory(spark: SparkSession, uri: str) -> bool:
     """Whether a path is a directory, asked through Hadoop."""
     jvm = spark.sparkContext._jvm
@@ -95,6 +100,6 @@ def is_directory(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["build_session", "work_dir", "fresh_work_dir", "local_path", "path_exists",
+__all__ = ["build_session", "work_dir", "fresh_work_dir", "path_exists", "rename_path",
            "is_directory",
            "CHECKPOINT_DIR_CONF"]

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.session import path_exists, rename_path
+
 # Table property recording a column's reference to a parent table's key.
 REFERENCE_PROPERTY = "ledgerflow.references"
 
@@ -91,8 +93,9 @@ def table_rebuild(spark: SparkSession, name: str, select_sql: str | None = None,
 def csv_export(df: DataFrame, path: str, order_by: list[str], single_file: bool = False) -> None:
     """Writes a report as CSV with a header, rows sorted by the keys.
 
-    The target folder must not exist yet: earlier output is never deleted
-    here, so a new run writes to a new folder. Sorting uses the binary
+    Earlier output at ``path`` is replaced once the new report is complete, so a failed
+    export leaves it in place. The replaced folder is kept under ``<path>__replaced_<id>``
+    for the caller to delete. Sorting uses the binary
     (code-point) order of strings. Quotes escape as doubled quotes and
     surrounding blanks are kept. With ``single_file`` the
     sorted rows go through one task; leave it off for large reports, whose
@@ -101,10 +104,15 @@ def csv_export(df: DataFrame, path: str, order_by: list[str], single_file: bool
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
+    run = uuid.uuid4().hex[:12]
+    target, fresh = path.rstrip("/"), f"{path.rstrip('/')}__new_{run}"
     (out.write.mode("errorifexists")
         .option("header", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+        .csv(fresh))
+    if path_exists(df.sparkSession, target):
+        rename_path(df.sparkSession, target, f"{target}__replaced_{run}")
+    rename_path(df.sparkSession, fresh, target)
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:

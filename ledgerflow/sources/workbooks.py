@@ -41,6 +41,8 @@ REPAIR_OUTPUT_SUFFIX = "_temp.xlsx"
 # Output rows per Arrow batch. Input files per batch follow
 # spark.sql.execution.arrow.maxRecordsPerBatch; lower it when landed files are large.
 BATCH_ROWS = 4096
+# Bytes of text and file contents from which a batch is sent on.
+BATCH_BYTES = 64 << 20
 
 # Call-log export layout: sheet, 1-based header row, and the columns bound by position.
 CALL_SHEET = "TDSheet"
@@ -122,6 +124,7 @@ def landing_stream(spark, folder: str, name_glob: str = "*.xlsx", recursive: boo
             .option("pathGlobFilter", name_glob)
             .option("recursiveFileLookup", str(recursive).lower())
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", "36500d")  # files that land with an old date count too
             .load(folder)
             .select("path", F.col("modificationTime").cast("timestamp_ntz")
                     .alias("modification_time"), "length", "content"))
@@ -149,11 +152,16 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- executor-side decoding
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple], schema: pa.Schema, max_bytes: int = BATCH_BYTES
+             ) -> Iterator[pa.RecordBatch]:
+    """Record batches of at most ``BATCH_ROWS`` rows that end once they hold ``max_bytes``."""
     buf: list[tuple] = []
+    held = 0
     for row in rows:
         buf.append(row)
-        if len(buf) >= BATCH_ROWS:
+        held += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+        if len(buf) >= BATCH_ROWS or held >= max_bytes:
+            held = 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=f.type) for c, f in zip(zip(*buf), schema)], schema=schema)
             buf = []
@@ -247,11 +255,15 @@ def _cells_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for path, data in _files(batches):
             try:
                 book = Workbook(data)
-                for sheet in book.sheets:
-                    for row, col, text in book.cells(sheet):
-                        yield path, sheet, row, col, text
+                sheets = book.sheets
             except (WorkbookError, TypeError):
                 continue  # a file that does not open gives no cells
+            for sheet in sheets:
+                try:
+                    for row, col, text in book.cells(sheet):
+                        yield path, sheet, row, col, text
+                except WorkbookError:
+                    continue  # a damaged sheet ends there; the other sheets still count
     yield from _batches(rows(), _CELLS_ARROW)
 
 

@@ -22,7 +22,9 @@ BATCH_COLUMN = "batch_id"
 FILES_PER_TRIGGER_CONF = "ledgerflow.stream.maxFilesPerTrigger"
 DEFAULT_FILES_PER_TRIGGER = 8
 # Version of the layout of a stream's state and outputs; a new layout starts fresh state.
-STATE_VERSION = "7"
+STATE_VERSION = "8"
+# Spark skips files older than this against the newest one seen; landed files never expire.
+MAX_FILE_AGE = "36500d"
 
 
 def files_per_trigger(spark: SparkSession) -> int:
@@ -35,7 +37,8 @@ def stream_table(spark: SparkSession, tables: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table read as a stream of its Parquet files, in landing order."""
     reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "maxFilesPerTrigger", max_files_per_trigger or files_per_trigger(spark))
+        "maxFilesPerTrigger", max_files_per_trigger or files_per_trigger(spark)).option(
+        "maxFileAge", MAX_FILE_AGE)
     path = table_path(tables, name)
     if is_directory(spark, path):
         return reader.parquet(path)
@@ -95,27 +98,33 @@ def snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(versions)
 
 
-def read_snapshot(spark: SparkSession, folder: str, schema: str,
-                  before: int | None = None) -> DataFrame:
-    """The latest committed snapshot (older than ``before`` when given), or no rows."""
-    versions = [v for v in snapshot_versions(spark, folder) if before is None or v < before]
+def read_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The latest committed snapshot, or no rows."""
+    versions = snapshot_versions(spark, folder)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{folder}/{VERSION_PREFIX}{versions[-1]}")
 
 
-def merge_snapshot(updates: DataFrame, folder: str, schema: str, keys: list[str],
-                   batch_id: int, replace_by: list[str] | None = None) -> None:
-    """Writes snapshot ``batch_id``: the previous snapshot with the updated rows replaced.
+def merge_changes(spark: SparkSession, changes: str, folder: str, schema: str,
+                  keys: list[str]) -> None:
+    """Folds the changes written since the latest snapshot into one new snapshot.
 
-    Rows of the previous snapshot whose ``replace_by`` columns (the keys by
-    default) match an update are dropped and the updates added. The new
-    version is a new folder, so the previous one is read while it is written,
-    and a replayed batch rewrites its own version from the same previous one.
+    ``changes`` holds what each micro-batch wrote with ``write_batch``: the new value of every
+    key it touched. A key's newest change counts. The new version is named by the last
+    micro-batch in it, so a run stopped before this step is made up for by the next one.
     """
-    spark = updates.sparkSession
-    previous = read_snapshot(spark, folder, schema, before=batch_id)
-    match = replace_by or keys
-    kept = previous.join(updates.select(*match).distinct(), match, "left_anti")
-    merged = kept.unionByName(updates.select(*previous.columns))
-    merged.write.mode("overwrite").parquet(f"{folder}/{VERSION_PREFIX}{batch_id}")
+    versions = snapshot_versions(spark, folder)
+    done = versions[-1] if versions else -1
+    fresh = read_batches(spark, changes, schema).where(F.col(BATCH_COLUMN) > done)
+    last = fresh.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return
+    previous = read_snapshot(spark, folder, schema)
+    values = [c for c in previous.columns if c not in keys]
+    updates = (fresh.groupBy(*keys)
+               .agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("newest"))
+               .select(*keys, "newest.*"))
+    merged = (previous.join(updates.select(*keys), keys, "left_anti")
+              .unionByName(updates.select(*previous.columns)))
+    merged.write.mode("overwrite").parquet(f"{folder}/{VERSION_PREFIX}{last}")

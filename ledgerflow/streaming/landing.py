@@ -6,10 +6,11 @@ de-duplication on the path (its state is one key per file, checkpointed),
 so it is never loaded twice across restarts.
 
 Call-log exports are judged and loaded per file, as they land. Partner
-batches must be judged whole: decoded rows are staged per micro-batch, and a
-batch folder is judged once it is complete — when a file of a later batch
-folder has landed, or when the caller declares the landing drained. Each
-judged batch is recorded, so it is judged exactly once.
+batches must be judged whole, so micro-batches only stage decoded rows. Once
+the landing is drained, every batch folder with new files is judged with all
+files it has by then; a later judgement of the same folder replaces the
+earlier one. A judgement's rows are written before its verdict, and only rows
+under a batch's newest verdict count, so a stop in between loses nothing.
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ PARTNER_ROWS_SCHEMA = ("batch string, source_path string, index bigint, partner
                        "partner_code string")
 VERDICT_SCHEMA = ("batch string, files bigint, rows bigint, accepted boolean, "
                   "duplicate_names array<string>")
-JUDGED_FILES_SCHEMA = "batch string, path string"
 
 
 def new_files(landed: DataFrame, keep: Column) -> DataFrame:
@@ -93,34 +93,25 @@ def call_export_stream_quarantine(spark: SparkSession, tables: str) -> DataFrame
 LANDED_SCHEMA = "batch string, path string"
 
 
-def judge_complete_batches(spark: SparkSession, folder: str, batch_id: int,
-                           drained: bool) -> None:
-    """Judges staged partner batches that are complete and not yet judged.
+def judge_landed_batches(spark: SparkSession, folder: str) -> None:
+    """Judges the batches with files staged since the last judgement.
 
-    A small log of (batch, file) per micro-batch says which batches are
-    pending and which micro-batches staged their files, so only those staged
-    folders are read. Results go to ``verdicts`` and ``loaded`` under the
-    run's batch id, so a replayed judgement overwrites itself.
+    A small log of (batch, file) per micro-batch says which batches those are and which
+    micro-batches staged their files. A judgement is named by the last micro-batch it knows.
     """
     landed = read_batches(spark, f"{folder}/landed", LANDED_SCHEMA)
-    judged = read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).select("batch")
-    pending = landed.select("batch").distinct().join(judged, "batch", "left_anti")
-    if not drained:
-        newest = landed.select(F.max("batch")).scalar()
-        pending = pending.where(F.col("batch") < newest)
-    sources = sorted(r[0] for r in landed.join(pending, "batch", "left_semi")
-                     .select("batch_id").distinct().collect())
-    if not sources:
+    verdicts = read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA)
+    done = verdicts.agg(F.max("batch_id")).first()[0]
+    fresh = landed if done is None else landed.where(F.col("batch_id") > done)
+    last = fresh.agg(F.max("batch_id")).first()[0]
+    if last is None:
         return
-    staged = spark.read.schema(DECODED_SCHEMA).parquet(
-        *[f"{folder}/staged/batch_id={i}" for i in sources])
-    todo = (staged.withColumn("batch", folder_of("path"))
-            .join(pending, "batch", "left_semi").drop("batch").persist())
-    write_batch(batch_verdicts(todo), f"{folder}/verdicts", batch_id)
-    write_batch(accepted_partner_rows(todo), f"{folder}/loaded", batch_id)
-    judged_files = todo.where(F.col("index").isNull()).select(
-        folder_of("path").alias("batch"), "path")
-    write_batch(judged_files, f"{folder}/judged_files", batch_id)
+    parts = landed.join(fresh.select("batch").distinct(), "batch", "left_semi").select(
+        "batch_id", "path").distinct()
+    todo = (read_batches(spark, f"{folder}/staged", DECODED_SCHEMA)
+            .join(parts, ["batch_id", "path"], "left_semi").drop("batch_id").persist())
+    write_batch(accepted_partner_rows(todo), f"{folder}/loaded", last)
+    write_batch(batch_verdicts(todo), f"{folder}/verdicts", last)
     todo.unpersist()
 
 
@@ -132,60 +123,51 @@ def _partner_batch(folder: str):
                     .select(folder_of("path").alias("batch"), "path"),
                     f"{folder}/landed", batch_id)
         decoded.unpersist()
-        judge_complete_batches(files.sparkSession, folder, batch_id, drained=False)
     return write
 
 
 def run_partner_batch_stream(landed: DataFrame, folder: str) -> None:
-    """Stages landed partner workbooks and judges batches as they complete (resumable)."""
+    """Stages landed partner workbooks, then judges their batches (resumable)."""
     writer = (new_files(landed, ~is_lock_file("path"))
               .writeStream.foreachBatch(_partner_batch(folder)))
     run_available(writer, f"{folder}/checkpoint")
+    judge_landed_batches(landed.sparkSession, folder)
 
 
-def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Streams landed partner batches through the gate; returns the loaded rows.
-
-    After the landing is drained, batches still waiting for a later batch are
-    judged too, under a batch id past every micro-batch of the stream.
-    """
-    folder = stream_dir(spark, "partner_batch_stream_load", tables)
-    run_partner_batch_stream(
-        stream_table(spark, tables, "partner_workbooks"), folder)
-    landed = read_batches(spark, f"{folder}/landed", LANDED_SCHEMA)
-    final_id = (landed.select(F.max("batch_id")).first()[0] or 0) + 1_000_000
-    judge_complete_batches(spark, folder, final_id, drained=True)
-    return read_batches(spark, f"{folder}/loaded", PARTNER_ROWS_SCHEMA).drop("batch_id")
+def partner_stream_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every batch's newest verdict with the judgement it belongs to."""
+    verdicts = read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA)
+    newest = verdicts.groupBy("batch").agg(F.max("batch_id").alias("batch_id"))
+    return verdicts.join(newest, ["batch", "batch_id"], "left_semi")
 
 
-def partner_stream_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).drop("batch_id")
+def partner_batch_stream_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams landed partner batches through the gate; returns the loaded rows."""
+    folder = stream_dir(spark, "partner_batch_stream_load", tables)
+    run_partner_batch_stream(stream_table(spark, tables, "partner_workbooks"), folder)
+    current = partner_stream_verdicts(spark, folder).select("batch", "batch_id")
+    return (read_batches(spark, f"{folder}/loaded", PARTNER_ROWS_SCHEMA)
+            .join(current, ["batch", "batch_id"], "left_semi").drop("batch_id"))
 
 
 def partner_batch_stream_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Streams landed partner batches through the gate; returns every batch's verdict."""
     partner_batch_stream_load(spark, tables)
     folder = stream_dir(spark, "partner_batch_stream_load", tables)
-    return partner_stream_verdicts(spark, folder)
+    return partner_stream_verdicts(spark, folder).drop("batch_id")
 
 
 def late_partner_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged files of already judged batches that were not part of the judgement."""
-    staged = (read_batches(spark, f"{folder}/staged", DECODED_SCHEMA)
-              .where(F.col("index").isNull())
-              .select(folder_of("path").alias("batch"), "path", "accepted", "reason"))
-    judged = read_batches(spark, f"{folder}/judged_files", JUDGED_FILES_SCHEMA)
-    verdicts = read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA).select("batch")
-    return (staged.join(verdicts, "batch", "left_semi")
-            .join(judged.select("path"), "path", "left_anti")
+    """Files that landed after their batch was first judged, so it was judged again."""
+    first = (read_batches(spark, f"{folder}/verdicts", VERDICT_SCHEMA)
+             .groupBy("batch").agg(F.min("batch_id").alias("first_judged")))
+    return (read_batches(spark, f"{folder}/staged", DECODED_SCHEMA)
+            .where(F.col("index").isNull()).withColumn("batch", folder_of("path"))
+            .join(first, "batch").where(F.col("batch_id") > F.col("first_judged"))
             .select("batch", "path", F.col("accepted").alias("readable"), "reason"))
 
 
 def partner_batch_late_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Streams landed partner batches; returns files that landed after their batch was judged.
-
-    Such files are staged but never loaded: the batch's verdict stands, and the
-    files are listed here for review.
-    """
+    """Streams landed partner batches; returns files that made a judged batch be judged again."""
     partner_batch_stream_load(spark, tables)
     return late_partner_files(spark, stream_dir(spark, "partner_batch_stream_load", tables))

@@ -2,9 +2,9 @@
 
 Running totals keep their state in the stream's state store (updated in
 place per key, checkpointed) and emit only changed keys each micro-batch
-(``update`` mode). Each micro-batch then writes a new version of the totals
-table — the previous version with the changed keys replaced — so readers
-see whole, current totals and reading never replays history. No watermark is
+(``update`` mode). Micro-batches write only those. Once the input is drained,
+one new version of the totals table takes in all changes of the run, so
+readers see whole, current totals and reading never replays history. No watermark is
 set: a row for a month long past still updates that month, as late
 documents must.
 """
@@ -22,7 +22,7 @@ from ledgerflow.plans.audits import REVENUE_CHECKS
 from ledgerflow.plans.typed import REVENUE_COLUMNS, revenue_typed
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import (
-    merge_snapshot,
+    merge_changes,
     read_batches,
     read_snapshot,
     run_available,
@@ -57,10 +57,12 @@ MONTHLY_KEYS = ["partner_code", "month"]
 def run_monthly_units(sales: DataFrame, folder: str) -> None:
     """Runs the running-totals stream until its input is drained (resumable)."""
     def write(changed: DataFrame, batch_id: int) -> None:
-        merge_snapshot(changed, f"{folder}/totals", MONTHLY_SCHEMA, MONTHLY_KEYS, batch_id)
+        write_batch(changed, f"{folder}/changes", batch_id)
     writer = (monthly_units_updates(sales).writeStream.outputMode("update")
               .foreachBatch(write))
     run_available(writer, f"{folder}/checkpoint")
+    merge_changes(sales.sparkSession, f"{folder}/changes", f"{folder}/totals", MONTHLY_SCHEMA,
+                  MONTHLY_KEYS)
 
 
 def monthly_units_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,34 +124,24 @@ def share_sums_updates(values: DataFrame, partners: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("values"), F.lit(0)).alias("values")))
 
 
-SHARES_SCHEMA = f"{SHARE_SUMS_SCHEMA}, pct_of_values double"
 SHARE_KEYS = ["project", "date", "partner"]
 
 
-def _share_batch(folder: str):
-    def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        merge_snapshot(changed, f"{folder}/sums", SHARE_SUMS_SCHEMA, SHARE_KEYS, batch_id)
-        touched = changed.select("project").distinct()
-        sums = read_snapshot(spark, f"{folder}/sums", SHARE_SUMS_SCHEMA, before=batch_id + 1)
-        shares = percent_of_group(sums.join(touched, "project", "left_semi"), ["project"],
-                                  "values", "pct_of_values")
-        merge_snapshot(shares, f"{folder}/shares", SHARES_SCHEMA, SHARE_KEYS, batch_id,
-                       replace_by=["project"])
-    return write
-
-
 def run_project_shares(values: DataFrame, partners: DataFrame, folder: str) -> None:
-    """Keeps sums per project, month and partner, and rewrites the shares of every project
-    whose total a micro-batch changed."""
+    """Keeps sums per project, month and partner until the input is drained (resumable)."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, f"{folder}/changes", batch_id)
     writer = (share_sums_updates(values, partners).writeStream.outputMode("update")
-              .foreachBatch(_share_batch(folder)))
+              .foreachBatch(write))
     run_available(writer, f"{folder}/checkpoint")
+    merge_changes(values.sparkSession, f"{folder}/changes", f"{folder}/sums", SHARE_SUMS_SCHEMA,
+                  SHARE_KEYS)
 
 
 def project_shares_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current project shares: the latest version of the shares table."""
-    return read_snapshot(spark, f"{folder}/shares", SHARES_SCHEMA)
+    """Current project shares, from the latest version of the sums."""
+    return percent_of_group(read_snapshot(spark, f"{folder}/sums", SHARE_SUMS_SCHEMA),
+                            ["project"], "values", "pct_of_values")
 
 
 def project_share_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ NOT_TABLE_JOBS = {
     "workbook_repair", "workbook_sheet_cells", "call_export_load", "call_export_quarantine",
     "call_data_typed", "call_repeated_calls", "call_topic_summary", "call_export_period_summary",
     "partner_dimension_load", "partner_batch_verdicts", "call_importance_model",
+    "partner_load_sales_check", "current_calls",
     "revenue_stream_monthly_units",
     "revenue_stream_typed_load", "revenue_stream_quarantine", "project_share_stream",
     "call_export_stream_load", "call_export_stream_quarantine", "partner_batch_stream_load",

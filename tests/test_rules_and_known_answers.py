@@ -1,6 +1,7 @@
 """Reading rules, known answers and edge cases on small rows built here."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.functions import list_price, plain_decimal, sale_time, whole_number
 from ledgerflow.operators.summaries import (
@@ -232,13 +233,13 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert not fits_broadcast(dim, max_bytes=50 * 100)
 
 
-def test_comma_join_sql_equals_volume_window_report(spark, sf001):
-    from ledgerflow import jobs
-    as_sql = reports.volume_window_report_sql(spark, sf001)
-    plan = as_sql._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    assert sorted(as_sql.collect(), key=repr) == sorted(
-        jobs.volume_window_report(spark, sf001).collect(), key=repr)
+def test_sql_source_binds_parameters(spark, sf0001):
+    from ledgerflow.sources.tables import read_table, sql_source
+    code = read_table(spark, sf0001, "revenue").where("partner_code is not null").first()
+    found = sql_source(spark, sf0001, "select count(*) n from revenue where partner_code = :code",
+                       ["revenue"], args={"code": code["partner_code"]}).first()
+    assert found["n"] == read_table(spark, sf0001, "revenue").where(
+        F.col("partner_code") == code["partner_code"]).count()
 
 
 def test_aggregate_through_equal_on_both_paths(spark, sf001):

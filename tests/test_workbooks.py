@@ -206,7 +206,7 @@ def test_call_export_stream_loads_each_file_once(spark, tmp_path):
         ("file:/c/m1/a.xlsx", 0), ("file:/c/m1/a.xlsx", 1), ("file:/c/m2/b.xlsx", 0)]
 
 
-def test_partner_stream_judges_each_batch_once(spark, tmp_path):
+def test_partner_stream_judges_whole_batches_again(spark, tmp_path):
     from ledgerflow.streaming import landing
     tables = str(tmp_path / "tables")
     ok = workbook({1: {1: "n", 2: "c"}, 2: {1: "Альфа", 2: "1"}}, sheet="Sheet1")
@@ -222,16 +222,82 @@ def test_partner_stream_judges_each_batch_once(spark, tmp_path):
     again = landing.partner_batch_stream_load(spark, tables).collect()
     assert sorted(again) == sorted(rows)
     assert landing.partner_batch_late_files(spark, tables).collect() == []
-    # A file landing in the judged first batch is staged and reported, not loaded.
+    # A file landing in the judged first batch has the batch judged again, with all its files.
     late = workbook({1: {1: "n", 2: "c"}, 2: {1: "Дзета", 2: "9"}}, sheet="Sheet1")
     _land(tables, "partner_workbooks", 2, [("file:/p/2022-01/c.xlsx", late)])
     after = landing.partner_batch_stream_load(spark, tables).collect()
-    assert sorted(after) == sorted(rows)
+    assert sorted((r.source_path, r["index"]) for r in after) == [
+        ("file:/p/2022-01/a.xlsx", 0), ("file:/p/2022-01/b.xlsx", 0),
+        ("file:/p/2022-01/c.xlsx", 0)]
     assert [(r.batch, r.path, r.readable) for r in
             landing.partner_batch_late_files(spark, tables).collect()] == [
         ("file:/p/2022-01", "file:/p/2022-01/c.xlsx", True)]
 
 
+def test_partner_stream_survives_small_triggers_old_dates_and_a_stop(spark, tmp_path):
+    import os
+    from ledgerflow.streaming import landing
+    from ledgerflow.streaming.common import FILES_PER_TRIGGER_CONF, stream_dir
+    tables = str(tmp_path / "tables")
+    # Made-up partner lists, one name and code each.
+    books = [workbook({1: {1: "n", 2: "c"}, 2: {1: f"name {i}", 2: str(i)}}, sheet="Sheet1")
+             for i in range(4)]
+    for i in range(3):
+        _land(tables, "partner_workbooks", i, [(f"file:/p/one/{i}.xlsx", books[i])])
+    spark.conf.set(FILES_PER_TRIGGER_CONF, "1")
+    try:
+        assert landing.partner_batch_stream_load(spark, tables).count() == 3
+        # A file dated far back still counts.
+        _land(tables, "partner_workbooks", 3, [("file:/p/two/3.xlsx", books[3])])
+        old = tmp_path / "tables" / "partner_workbooks.parquet" / "part-3.parquet"
+        os.utime(old, (1_000_000_000, 1_000_000_000))
+        # Stop after a judgement's rows are written and before its verdict is.
+        folder, write = stream_dir(spark, "partner_batch_stream_load", tables), landing.write_batch
+
+        def stopping(df, to, batch_id):
+            if to.endswith("/verdicts"):
+                raise KeyboardInterrupt
+            write(df, to, batch_id)
+        landing.write_batch = stopping
+        try:
+            with pytest.raises(KeyboardInterrupt):
+                landing.partner_batch_stream_load(spark, tables)
+        finally:
+            landing.write_batch = write
+        assert landing.partner_stream_verdicts(spark, folder).count() == 1
+        rows = landing.partner_batch_stream_load(spark, tables).collect()
+        assert sorted(r.partner_code for r in rows) == ["0", "1", "2", "3"]
+    finally:
+        spark.conf.unset(FILES_PER_TRIGGER_CONF)
+
+
+def test_export_replaces_earlier_output_only_when_complete(spark, tmp_path):
+    from ledgerflow.sinks.tables import csv_export
+    out = str(tmp_path / "report")
+    csv_export(spark.range(3), out, ["id"])
+    csv_export(spark.range(5), out, ["id"])
+    assert spark.read.option("header", True).csv(out).count() == 5
+    with pytest.raises(Exception):
+        csv_export(spark.range(2).selectExpr("raise_error('no') as id"), out, [])
+    assert spark.read.option("header", True).csv(out).count() == 5
+
+
+def test_current_calls_keep_the_newest_version(spark):
+    from ledgerflow.plans.loads import current_calls
+    names = ["source_path", "index", "link", "importance", "incoming", "description", "topic",
+             "comment", "number", "product_amount"]
+    # Made-up calls: one exported twice, one without a link.
+    rows = [("a", 0, "L1", "old", *[None] * 6), ("b", 4, "L1", None, *[None] * 6),
+            ("a", 1, None, "x", *[None] * 6)]
+    calls = spark.createDataFrame(rows, ", ".join(
+        f"{n} {'bigint' if n == 'index' else 'string'}" for n in names))
+    files = spark.createDataFrame([("a", datetime(2022, 1, 1)), ("b", datetime(2022, 1, 2))],
+                                  "path string, modification_time timestamp_ntz")
+    found = sorted((r.source_path, r["index"], r.importance, r.versions)
+                   for r in current_calls(calls, files).collect())
+    assert found == [("a", 1, "x", 1), ("b", 4, None, 2)]
+
+
 def test_gate_loads_repeated_codes_and_names_without_code(spark):
     # Made-up partner list: one code under two names, and a name once with and once without a code.
     book = workbook({1: {1: "name", 2: "code"}, 2: {1: "Альфа", 2: "ЦБ-1"}, 3: {1: "Бета", 2: "ЦБ-1"},
@@ -258,8 +324,10 @@ def test_loads_write_tables_and_rebuild_checks_keys(spark):
     assert spark.table("calls_probe").count() == 4
 
     book = workbook({1: {1: "name", 2: "code"}, 2: {1: "Альфа", 2: "P1"}}, sheet="Sheet1")
-    verdicts = run_partner_dimension_load(spark, files_df(spark, [("file:/p/b/x.xlsx", book)]),
-                                          "partners_probe")
+    sold = spark.createDataFrame([("P1", 1), ("P7", 2), (None, 3)], "partner_code string, n int")
+    verdicts, orphans = run_partner_dimension_load(
+        spark, files_df(spark, [("file:/p/b/x.xlsx", book)]), "partners_probe", sold)
+    assert [r.partner_code for r in orphans.collect()] == ["P7"]
     assert [v.accepted for v in verdicts.collect()] == [True]
     assert [(r["index"], r.partner, r.partner_code) for r in
             spark.table("partners_probe").collect()] == [(0, "Альфа", "P1")]
