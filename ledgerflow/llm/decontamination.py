@@ -32,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEED_WORDS = 3
 #: Seeds that chance makes more often than this per word of text are left out.
 CHANCE = 1e-8
+#: In a small corpus, a seed may also be one that chance makes less than so many times in all.
+FEW = 0.01
 #: Sequences that each item keeps as seeds, however likely they are.
 LEAST_SEEDS = 4
 #: Text of the items that one pass over the corpus takes.
@@ -68,7 +70,7 @@ class Items:
         order = np.lexsort((chance, self.seed_item))
         counts = np.bincount(self.seed_item, minlength=len(self.ids))
         rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        chosen = order[(rank < LEAST_SEEDS) | (chance[order] <= CHANCE)]
+        chosen = order[(rank < LEAST_SEEDS) | (chance[order] <= max(CHANCE, FEW / (total + 1)))]
         chosen = chosen[np.argsort(self.seeds[chosen], kind="stable")]
         self.seeds, self.seed_item, self.seed_at = (
             self.seeds[chosen], self.seed_item[chosen], self.seed_at[chosen])

@@ -4,11 +4,14 @@ import re
 
 import numpy as np
 import pytest
+from invented import documents, no_documents, texts
 
 from ledgerflow.llm.jaccard_join import similar_groups
 from ledgerflow.llm.prefix_tree import PrefixTree, in_common_order
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
 
+__all__ = ["documents", "no_documents", "texts"]
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 

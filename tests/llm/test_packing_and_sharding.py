@@ -5,10 +5,14 @@ from array import array
 from collections import defaultdict
 
 from tokenizers import Tokenizer
+from invented import documents, no_documents, texts
 
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.sharding import assign_shards, even_topology, numbered
 
+__all__ = ["documents", "no_documents", "texts"]
+
+
 
 def test_packing_round_trip(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

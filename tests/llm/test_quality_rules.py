@@ -3,9 +3,12 @@
 import re
 
 from pyspark.sql import functions as F
+from invented import documents, texts
 
 from ledgerflow.llm.quality_rules import learn_rules, text_statistics
 
+__all__ = ["documents", "texts"]
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
