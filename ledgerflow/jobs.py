@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import graph
-from ledgerflow.plans import approx, audits, loads, metrics, models, reports, typed
-from ledgerflow.session import fresh_work_dir
+from ledgerflow.plans import approx, audits, clean_sales, loads, metrics, models, reports, typed
+from ledgerflow.session import fresh_work_dir, work_dir
 from ledgerflow.sources import workbooks
 from ledgerflow.streaming import landing
 from ledgerflow.streaming import sales as stream_sales
@@ -287,6 +287,12 @@ def call_importance_model(spark: SparkSession, tables: str | None) -> DataFrame:
     return models.call_importance_model(call_export_load(spark, tables))
 
 
+def call_importance_model_evaluation(spark: SparkSession, tables: str | None) -> DataFrame:
+    history, = _t(spark, tables, "call_history")
+    return models.call_importance_model_evaluation(
+        {"call_history": history, "call_exports": call_export_load(spark, tables)})
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -344,3 +350,10 @@ def partner_load_sales_check(spark: SparkSession, tables: str | None) -> DataFra
 def current_calls(spark: SparkSession, tables: str | None) -> DataFrame:
     exports, = _t(spark, tables, "call_exports")
     return loads.current_calls(loads.call_export_load(exports), exports)
+
+
+def clean_sales_load(spark: SparkSession, tables: str | None) -> DataFrame:
+    """Loads into ``clean-sales`` in the shared work folder, which later runs add to."""
+    return clean_sales.clean_sales_load(
+        *_t(spark, tables, "revenue", "partners"),
+        work_dir(spark, "clean-sales", "sales"), work_dir(spark, "clean-sales", "quarantine"))

@@ -237,6 +237,7 @@ _FAIL_COUNT = (f"(NOT {blank_sql('count')} AND NOT regexp_full_match(trim(count)
                f"'[+-]?[0-9]+(\\.0+)?'))")
 _FAIL_PRICE = (f"(NOT {blank_sql('price_deal')} AND NOT regexp_full_match(trim(price_deal), "
                f"'[+-]?[0-9]+(\\.[0-9]+)?'))")
+ANY_FIELD_UNREADABLE = f"({_FAIL_DATE} OR {_FAIL_COUNT} OR {_FAIL_PRICE})"
 
 REVENUE_PARSE_FAILURES_SQL = f"""
 SELECT * FROM (

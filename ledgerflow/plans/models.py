@@ -1,7 +1,7 @@
 """Models: a monthly units forecast and a call-importance classifier.
 
 The forecast works on every (partner code, warehouse) monthly series, from
-the series' first month to the latest month with any sales, months without
+the series' first month to the latest month of regular sales, months without
 sales counting as 0 units. Its default is a level model — the mean of the
 series' last ``window`` months — which beat a least-squares trend and the
 last month's value in hold-out backtests on the sales data; the trend
@@ -17,10 +17,12 @@ applied to those where it was left empty.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import sale_time, whole_number
@@ -28,6 +30,8 @@ from ledgerflow.session import fresh_work_dir
 
 FORECAST_HORIZON = 3
 LEVEL_WINDOW = 6
+#: Months without any sale after which later dates count as mistyped.
+LONGEST_GAP = 12
 
 
 def _month_number(ts) -> Column:
@@ -40,24 +44,52 @@ def _month_text(n: Column) -> Column:
     return F.format_string("%04d-%02d", year, month)
 
 
-def monthly_series(revenue: DataFrame) -> DataFrame:
-    """Units per (partner code, warehouse, month number), zero-filled from each series' first
-    month to the latest month with any sales."""
+def _sales_period(monthly: DataFrame) -> tuple[int, int]:
+    """First and last month of the stretch that holds most sales lines.
+
+    A stretch ends where more than ``LONGEST_GAP`` months pass without any sale, so a mistyped
+    year is a stretch of its own and moves nothing. The window runs over one row per month.
+    """
+    months = monthly.groupBy("t").agg(F.sum("lines").alias("lines"))
+    in_time = Window.orderBy("t")
+    begins = F.coalesce(F.col("t") - F.lag("t").over(in_time) > LONGEST_GAP, F.lit(False))
+    found = (months.withColumn("begins", begins.cast("int"))
+             .withColumn("stretch", F.sum("begins").over(in_time))
+             .groupBy("stretch").agg(F.min("t").alias("first"), F.max("t").alias("last"),
+                                     F.sum("lines").alias("lines"))
+             .orderBy(F.desc("lines"), F.desc("last")).first())
+    return (found["first"], found["last"]) if found else (0, 0)
+
+
+def monthly_series(revenue: DataFrame, as_of: str | None = None) -> tuple[DataFrame, int]:
+    """Units per (partner code, warehouse, month number), and the last month's number.
+
+    Series are zero-filled from their first month to the last one: ``as_of`` (``yyyy-MM``), or
+    else the end of the period that holds the sales. Sales outside that period are left out.
+    """
     sales = (revenue
              .select("partner_code", "warehouse", sale_time("date_sale").alias("ts"),
                      whole_number("count").alias("units"))
              .where(F.col("partner_code").isNotNull() & F.col("warehouse").isNotNull()
                     & F.col("ts").isNotNull()))
-    monthly = (sales.groupBy("partner_code", "warehouse", _month_number(F.col("ts")).alias("t"))
-               .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
-    latest = monthly.select(F.max("t")).scalar()
+    # the sums are far smaller than the sales and needed several times
+    folder = fresh_work_dir(revenue.sparkSession, "monthly_series")
+    (sales.groupBy("partner_code", "warehouse", _month_number(F.col("ts")).alias("t"))
+     .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.count(F.lit(1)).alias("lines"))
+     .write.parquet(folder))
+    monthly = revenue.sparkSession.read.parquet(folder)
+    first, last = _sales_period(monthly)
+    if as_of is not None:
+        year, month = as_of.split("-")
+        last = int(year) * 12 + int(month) - 1
+    monthly = monthly.where(F.col("t").between(first, last)).drop("lines")
     spans = (monthly.groupBy("partner_code", "warehouse")
              .agg(F.min("t").alias("first"))
              .select("partner_code", "warehouse",
-                     F.explode(F.sequence(F.col("first"), latest)).alias("t")))
+                     F.explode(F.sequence(F.col("first"), F.lit(last))).alias("t")))
     return (spans.join(monthly, ["partner_code", "warehouse", "t"], "left")
             .select("partner_code", "warehouse", "t",
-                    F.coalesce("units", F.lit(0)).alias("units")))
+                    F.coalesce("units", F.lit(0)).alias("units"))), last
 
 
 def _fits(series: DataFrame, last, window: int) -> DataFrame:
@@ -80,15 +112,15 @@ def _prediction(method: str) -> Column:
 
 
 def monthly_units_forecast(revenue: DataFrame, horizon: int = FORECAST_HORIZON,
-                           method: str = "level", window: int = LEVEL_WINDOW) -> DataFrame:
-    """Units forecast for the ``horizon`` months after the latest month with sales.
+                           method: str = "level", window: int = LEVEL_WINDOW,
+                           as_of: str | None = None) -> DataFrame:
+    """Units forecast for the ``horizon`` months after ``as_of``, else after the latest sales.
 
     One row per (partner code, warehouse, forecast month) with the number of
     months fitted.
     """
-    series = monthly_series(revenue)
-    last = series.select(F.max("t")).scalar()
-    ahead = F.explode(F.sequence(last + 1, last + horizon)).alias("t")
+    series, last = monthly_series(revenue, as_of)
+    ahead = F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("t")
     return (_fits(series, last, window).select("*", ahead)
             .select("partner_code", "warehouse", _month_text(F.col("t")).alias("month"),
                     _prediction(method).alias("units_forecast"), "months_fitted"))
@@ -106,11 +138,10 @@ def monthly_units_forecast_backtest(revenue: DataFrame, holdout: int = FORECAST_
     month and ``trend_mae`` that of the least-squares trend; series with no
     month before the window are left out.
     """
-    series = monthly_series(revenue)
-    last = series.select(F.max("t")).scalar()
+    series, last = monthly_series(revenue)
     cutoff = last - holdout
     fits = _fits(series.where(F.col("t") <= cutoff), cutoff, window)
-    window_months = F.explode(F.sequence(cutoff + 1, last)).alias("t")
+    window_months = F.explode(F.sequence(F.lit(cutoff + 1), F.lit(last))).alias("t")
     actual = series.where(F.col("t") > cutoff).select("partner_code", "warehouse", "t",
                                                       F.col("units").alias("actual"))
     scored = (fits.select("*", window_months)
@@ -175,3 +206,40 @@ def call_importance_model(calls: DataFrame) -> DataFrame:
         F.when(has_stated, stated).otherwise(F.col("_predicted")).alias("importance"),
         (~has_stated).alias("predicted"),
         "incoming", "topic", "description")
+
+
+def call_importance_model_evaluation(sources: dict[str, DataFrame], folds: int = 4) -> DataFrame:
+    """Held-out accuracy and recall of the importance classifier, per source and class.
+
+    Every call with a stated importance is judged once, by a model that learned from the other
+    folds. Rows of one link share a fold, so no copy of a call is learned from. ``trusted``
+    says whether the model beats always naming the largest class.
+    """
+    judged = []
+    for source, calls in sources.items():
+        call = F.when(F.col("link").isNotNull(), F.xxhash64("link")).otherwise(
+            F.xxhash64(*calls.columns))
+        folder = fresh_work_dir(calls.sparkSession, "importance_evaluation")
+        (_features(calls).where(F.col("_label_text").isNotNull())
+         .select(F.pmod(call, F.lit(folds)).alias("fold"), "_text", "_label_text")
+         .write.parquet(folder))
+        stated = calls.sparkSession.read.parquet(folder)
+        for fold in range(folds):
+            learned, asked = stated.where(F.col("fold") != fold), stated.where(F.col("fold") == fold)
+            named = F.lit(None).cast("string")
+            if not learned.isEmpty():
+                model = importance_pipeline().fit(learned)
+                asked = model.transform(asked)
+                names = F.array(*(F.lit(name) for name in model.stages[3].labels))
+                named = F.get(names, F.col("prediction").cast("int"))
+            judged.append(asked.select(
+                F.lit(source).alias("source"), F.col("_label_text").alias("importance"),
+                F.coalesce(named == F.col("_label_text"), F.lit(False)).alias("right")))
+    of_source = Window.partitionBy("source")
+    total = F.sum("rows").over(of_source)
+    return (reduce(DataFrame.union, judged).groupBy("source", "importance")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("right"), 1)).alias("correct"))
+            .withColumn("recall", F.col("correct") / F.col("rows"))
+            .withColumn("accuracy", F.sum("correct").over(of_source) / total)
+            .withColumn("baseline_accuracy", F.max("rows").over(of_source) / total)
+            .withColumn("trusted", F.col("accuracy") > F.col("baseline_accuracy")))
