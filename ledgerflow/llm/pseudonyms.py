@@ -184,22 +184,22 @@ KINDS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
-    count = 0
+    taken = bytearray(len(text))
     done: list[tuple[int, int, str]] = []
     for _, pattern, replace in KINDS:
         for found in pattern.finditer(text):
             start, end = found.span()
-            if any(start < b and a < end for a, b, _ in done):
+            if taken.find(1, start, end) >= 0:
                 continue
             new = replace(found, key)
             if new is not None:
                 done.append((start, end, new))
-                count += 1
+                taken[start:end] = b"\1" * (end - start)
     out, at = [], 0
     for start, end, new in sorted(done):
         out += [text[at:start], new]
         at = end
-    return "".join([*out, text[at:]]), count
+    return "".join([*out, text[at:]]), len(done)
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
