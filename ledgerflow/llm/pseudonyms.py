@@ -6,6 +6,9 @@ among all values of its format, so equal values stay equal across documents, dif
 stay different, and no table of seen values is kept. Check digits are made right again, and a
 date stays a date. Numbers that fail validation stay as they are.
 
+Other numbers may stand right beside a card or phone number. So a match is also read without its
+last groups, and from its later groups on, until a reading is valid.
+
 Null texts stay null. Other columns stay, whatever their names.
 """
 
@@ -85,12 +88,12 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def _card(found: re.Match, key: bytes) -> str | None:
-    digits = re.sub(r"\D", "", found[0])
+def _card(text: str, key: bytes) -> str | None:
+    digits = re.sub(r"\D", "", text)
     if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
         return None
     body = _permuted_text(digits[:-1], DIGITS, key, "card")
-    return _refilled(found[0], body + luhn_digit(body))
+    return _refilled(text, body + luhn_digit(body))
 
 
 def _account_checks(country: str, rest: str) -> str:
@@ -98,8 +101,8 @@ def _account_checks(country: str, rest: str) -> str:
     return f"{98 - number % 97:02d}"
 
 
-def _account(found: re.Match, key: bytes) -> str | None:
-    country, checks, rest = found[0][:2], found[0][2:4], found[0][4:]
+def _account(text: str, key: bytes) -> str | None:
+    country, checks, rest = text[:2], text[2:4], text[4:]
     if _account_checks(country, rest) != checks:
         return None
     digits = re.sub(r"\D", "", rest)
@@ -107,16 +110,15 @@ def _account(found: re.Match, key: bytes) -> str | None:
     return country + _account_checks(country, rest) + rest
 
 
-def _network(found: re.Match, key: bytes) -> str | None:
-    parts = [int(p) for p in found[0].split(".")]
+def _network(text: str, key: bytes) -> str | None:
+    parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
         return None
     value = permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, key, "network")
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
-def _date(found: re.Match, key: bytes) -> str | None:
-    text = found[0]
+def _date(text: str, key: bytes) -> str | None:
     year_first = text[4] in "-/."
     numbers = [int(x) for x in re.split(r"\D", text)]
     try:
@@ -131,9 +133,8 @@ def _date(found: re.Match, key: bytes) -> str | None:
     return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
 
 
-def _phone(found: re.Match, key: bytes) -> str | None:
+def _phone(text: str, key: bytes) -> str | None:
     """The country code stays. Without a plus sign it takes nine digits and a separator."""
-    text = found[0]
     country = re.match(r"\+\d{1,3}(?=\D)", text)
     start = country.end() if country else 0
     digits = re.sub(r"\D", "", text[start:])
@@ -142,9 +143,9 @@ def _phone(found: re.Match, key: bytes) -> str | None:
     return text[:start] + _refilled(text[start:], _permuted_text(digits, DIGITS, key, "phone"))
 
 
-def _address(found: re.Match, key: bytes) -> str | None:
+def _address(text: str, key: bytes) -> str | None:
     """Letters of the mailbox name stay letters and digits stay digits; the host stays."""
-    name, host = found[0].rsplit("@", 1)
+    name, host = text.rsplit("@", 1)
     letters = re.sub(r"[^a-z]", "", name.lower())
     digits = re.sub(r"\D", "", name)
     # letters and digits are one value, so mailboxes that differ in either stay different
@@ -160,15 +161,44 @@ def _address(found: re.Match, key: bytes) -> str | None:
                    if c.lower() in SMALL else c for c in name) + "@" + host
 
 
-def _secret(found: re.Match, key: bytes) -> str | None:
-    text = found[0]
+def _secret(text: str, key: bytes) -> str | None:
     if text.isdigit() or text.isalpha():
         return None
     return _permuted_text(text, HEX, key, "secret")
 
 
+def _kept(text: str, key: bytes) -> str | None:
+    return text
+
+
+def _card_rank(text: str) -> tuple[int, int]:
+    """The usual length of the card's issuer comes first, then longer before shorter."""
+    usual = 15 if text[:2] in ("34", "37") else 16 if text[0] in "245" else 0
+    return int(len(re.sub(r"\D", "", text)) != usual), -len(text)
+
+
+def _phone_rank(text: str) -> tuple[int, int]:
+    """Nine digits that end in a group of four or more are a whole number; else longer first."""
+    digits = re.sub(r"\D", "", re.sub(r"^\+\d{1,3}(?=\D)", "", text))
+    whole = len(digits) >= 9 and re.search(r"\d{4}$", text)
+    return (0, len(text)) if whole else (1, -len(text))
+
+
+#: Kinds of several groups: what separates the groups, and which reading to try first.
+GROUPED: dict[str, tuple[str, Callable[[str], tuple[int, int]]]] = {
+    "card": (" -", _card_rank), "phone": (" .", _phone_rank)}
+
+
+def _readings(kind: str, text: str) -> list[str]:
+    """The text, and for kinds of several groups also its beginnings, likeliest first."""
+    if kind not in GROUPED:
+        return [text]
+    separators, rank = GROUPED[kind]
+    return sorted([text, *(text[:i] for i, c in enumerate(text) if c in separators)], key=rank)
+
+
 #: Kind, what it looks like, and what validates and replaces it; tried in this order.
-KINDS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
+KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
     ("address", re.compile(r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@"
                            r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", re.A), _address),
     ("secret", re.compile(r"(?<!\w)[0-9a-f]{32,128}(?!\w)", re.A), _secret),
@@ -176,7 +206,16 @@ KINDS: list[tuple[str, re.Pattern, Callable[[re.Match, bytes], str | None]]] = [
     ("network", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", re.A), _network),
     ("date", re.compile(r"(?<![\w.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w-])",
                         re.A), _date),
-    ("card", re.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)", re.A), _card),
+    ("card", re.compile(r"(?<![\w+])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?"
+                        r"|\d{6}\1\d{4,5}))(?!\w)", re.A), _card),
+    # four groups of four with a wrong check digit are no phone number either
+    ("mistyped card", re.compile(r"(?<![\w+])\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\w)", re.A),
+     _kept),
+    # ten digits in the usual groups are a number of their own, whatever stands before them
+    ("phone", re.compile(r"(?<![\w.+-])(?<!\+\d[ .-])(?<!\+\d\d[ .-])(?<!\+\d\d\d[ .-])"
+                         r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ ./-])\d{3}[ .-]\d{4}"
+                         r"(?!\w|[-/]\d)", re.A), _phone),
+    ("card in odd groups", re.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)", re.A), _card),
     ("phone", re.compile(r"(?<![\w.+-])(?:\+|\()?\d[\d()/-]*(?:[ .][\d()/-]+){0,5}(?!\w)", re.A),
      _phone),
 ]
@@ -186,15 +225,21 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
     taken = bytearray(len(text))
     done: list[tuple[int, int, str]] = []
-    for _, pattern, replace in KINDS:
-        for found in pattern.finditer(text):
-            start, end = found.span()
-            if taken.find(1, start, end) >= 0:
-                continue
-            new = replace(found, key)
-            if new is not None:
-                done.append((start, end, new))
-                taken[start:end] = b"\1" * (end - start)
+    for kind, pattern, replace in KINDS:
+        found = pattern.search(text)
+        while found:
+            start = found.start()
+            at = start + 1 if kind in GROUPED else found.end()
+            for told in _readings(kind, found[0]):
+                end = start + len(told)
+                new = None if taken.find(1, start, end) >= 0 else replace(told, key)
+                if new is not None:
+                    if replace is not _kept:
+                        done.append((start, end, new))
+                    taken[start:end] = b"\1" * (end - start)
+                    at = end
+                    break
+            found = pattern.search(text, at)
     out, at = [], 0
     for start, end, new in sorted(done):
         out += [text[at:start], new]

@@ -92,6 +92,26 @@ def test_permutation_is_one_to_one():
     assert sorted(permuted(i, 1000, KEY, "x") for i in range(1000)) == list(range(1000))
 
 
+def test_numbers_beside_each_other_are_replaced_alone():
+    # All values are made up.
+    def alone(value: str) -> str:
+        new, count = pseudonymised(value, KEY)
+        assert count == 1 and new != value
+        return new
+
+    phone, other, abroad = "555-123-4567", "+1 (826) 555-4081", "+49 30 1234567"
+    card, network = "4111 1111 1111 1111", "190.137.223.204"
+    for values in ([other, network], [phone, "555-987-6543"], [network, phone], [phone, phone],
+                   [card, phone], [phone, card], [card, card], [abroad, other], [abroad, network]):
+        assert pseudonymised(" ".join(values), KEY) == (" ".join(map(alone, values)), len(values))
+    for value in (phone, other, abroad, card):
+        assert pseudonymised(f"{value} 12", KEY) == (f"{alone(value)} 12", 1)
+    for text in ("{} 12/27", "{} 123", "{} 12/27 123", "123 {}", "2024 {}"):
+        assert pseudonymised(text.format(card), KEY) == (text.format(alone(card)), 1)
+    assert pseudonymised(f"suite 94105 {phone}", KEY) == (f"suite 94105 {alone(phone)}", 1)
+    assert pseudonymised("4111 1111 1111 1112", KEY) == ("4111 1111 1111 1112", 0)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All values are made up.
     card = "411111111111111" + luhn_digit("411111111111111")
