@@ -102,12 +102,12 @@ def _account_checks(country: str, rest: str) -> str:
 
 
 def _account(text: str, key: bytes) -> str | None:
-    country, checks, rest = text[:2], text[2:4], text[4:]
-    if _account_checks(country, rest) != checks:
+    compact = text.replace(" ", "")
+    country, checks, rest = compact[:2], compact[2:4], compact[4:]
+    if len(rest) < 11 or _account_checks(country, rest) != checks:
         return None
-    digits = re.sub(r"\D", "", rest)
-    rest = _refilled(rest, _permuted_text(digits, DIGITS, key, "account" + country))
-    return country + _account_checks(country, rest) + rest
+    digits = _permuted_text(re.sub(r"\D", "", rest), DIGITS, key, "account" + country)
+    return _refilled(text, _account_checks(country, _refilled(rest, digits)) + digits)
 
 
 def _network(text: str, key: bytes) -> str | None:
@@ -119,18 +119,25 @@ def _network(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    year_first = text[4] in "-/."
-    numbers = [int(x) for x in re.split(r"\D", text)]
-    try:
-        day = date(*numbers) if year_first else date(*reversed(numbers))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
-        return None
-    new = date.fromordinal(FIRST_DAY + permuted(
-        day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    mark = text[4] if year_first else text[2]
-    return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+    """Day before month, unless only month before day is a date; that stays so."""
+    numbers = re.split(r"\D", text)
+    for order in ["Ymd"] if len(numbers[0]) == 4 else ["dmY", "mdY"]:
+        told = dict(zip(order, map(int, numbers)))
+        try:
+            day = date(told["Y"], told["m"], told["d"])
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+            return None
+        while True:
+            day = date.fromordinal(FIRST_DAY + permuted(
+                day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+            if order != "mdY" or day.day > 12:
+                break
+        width = min(map(len, numbers))
+        new = {"Y": str(day.year), "m": f"{day.month:0{width}}", "d": f"{day.day:0{width}}"}
+        return text[len(numbers[0])].join(new[part] for part in order)
+    return None
 
 
 def _phone(text: str, key: bytes) -> str | None:
@@ -177,6 +184,10 @@ def _card_rank(text: str) -> tuple[int, int]:
     return int(len(re.sub(r"\D", "", text)) != usual), -len(text)
 
 
+def _account_rank(text: str) -> tuple[int, int]:
+    return 0, -len(text)
+
+
 def _phone_rank(text: str) -> tuple[int, int]:
     """Nine digits that end in a group of four or more are a whole number; else longer first."""
     digits = re.sub(r"\D", "", re.sub(r"^\+\d{1,3}(?=\D)", "", text))
@@ -186,7 +197,7 @@ def _phone_rank(text: str) -> tuple[int, int]:
 
 #: Kinds of several groups: what separates the groups, and which reading to try first.
 GROUPED: dict[str, tuple[str, Callable[[str], tuple[int, int]]]] = {
-    "card": (" -", _card_rank), "phone": (" .", _phone_rank)}
+    "account": (" ", _account_rank), "card": (" -", _card_rank), "phone": (" .", _phone_rank)}
 
 
 def _readings(kind: str, text: str) -> list[str]:
@@ -202,10 +213,11 @@ KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
     ("address", re.compile(r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@"
                            r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", re.A), _address),
     ("secret", re.compile(r"(?<!\w)[0-9a-f]{32,128}(?!\w)", re.A), _secret),
-    ("account", re.compile(r"(?<!\w)[A-Z]{2}\d\d[A-Z0-9]{11,30}(?!\w)", re.A), _account),
+    ("account", re.compile(r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}"
+                           r"(?: [A-Z0-9]{1,4})?)(?!\w)", re.A), _account),
     ("network", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", re.A), _network),
-    ("date", re.compile(r"(?<![\w.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w-])",
-                        re.A), _date),
+    ("date", re.compile(r"(?<![\w.-])(?:\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4})"
+                        r"(?:(?=T\d\d)|(?![\w-]|\.\d))", re.A), _date),
     ("card", re.compile(r"(?<![\w+])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?"
                         r"|\d{6}\1\d{4,5}))(?!\w)", re.A), _card),
     # four groups of four with a wrong check digit are no phone number either

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,27 @@ def test_numbers_beside_each_other_are_replaced_alone():
     assert pseudonymised("4111 1111 1111 1112", KEY) == ("4111 1111 1111 1112", 0)
 
 
+def test_common_spellings_of_accounts_and_dates_are_replaced():
+    # All values are made up.
+    def alone(value: str) -> str:
+        new, count = pseudonymised(value, KEY)
+        shape = [re.sub("[0-9]+", "0", v) for v in (value, new)]
+        assert count == 1 and new != value and shape[0] == shape[1]
+        return new
+
+    account = "DE89 3704 0044 0532 0130 00"
+    assert alone(account).replace(" ", "") == alone(account.replace(" ", ""))
+    for text in ("{} BIC MADEUPXX", "{} 12", "{}, paid"):
+        assert pseudonymised(text.format(account), KEY) == (text.format(alone(account)), 1)
+    month, day, _ = map(int, alone("12/31/1985").split("/"))
+    assert month <= 12 < day
+    for value in ("5/7/1985", "1985-7-5", "7.12.1985", "31.12.1985"):
+        alone(value)
+    assert pseudonymised("1985-12-31T10:00", KEY) == (alone("1985-12-31") + "T10:00", 1)
+    for text in ("31/31/1985", "1985-13-31", "1985-12-31x"):
+        assert pseudonymised(text, KEY) == (text, 0)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All values are made up.
     card = "411111111111111" + luhn_digit("411111111111111")
