@@ -9,7 +9,8 @@ more must meet within the first ``n - ceil(p * n) + 1`` n-grams of both, so:
 3. The rest are ordered by document frequency, and meeting prefixes put them into blocks.
 4. Within a block the sets form a prefix tree (``prefix_tree``), which finds all links.
    Blocks too large for one task are cut into parts; members of other groups then visit
-   every part, a few per group first, until all groups have been compared.
+   the parts that their prefixes meet, a few per group first, until all groups have been
+   compared. A part with many visitors receives them in several tasks.
 
 No link is lost at any step, and no step lists the pairs of a group. Null and wordless texts
 are linked with nothing. A text with fewer words than an n-gram has its whole word sequence
@@ -135,12 +136,17 @@ def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("leader", F.coalesce("merged", "leader")).drop("merged"))
 
 
-def _join_parts(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Merges the groups of blocks that were cut into parts; ``members``: id, block, part, leader.
+def _join_parts(sets: DataFrame, prefix: DataFrame, members: DataFrame, percent: int,
+                part_elements: int) -> DataFrame:
+    """Merges the groups of blocks cut into parts; ``members``: id, n, block, part, leader.
 
-    The largest group of a block stays at home. All others visit every part, so each two
-    groups meet; sizes only decide how many members travel before the first merge.
+    The largest group of a block stays at home. All others visit every part with a set that
+    shares an n-gram of their ``prefix``, so all similar sets meet; sizes only decide how many
+    members travel before the first merge.
     """
+    holders = staged(prefix.join(members.select("id", "part"), "id").groupBy("gram")
+                     .agg(F.sort_array(F.collect_set("part")).alias("parts"))
+                     .where(F.size("parts") > 1), "similar-holders")
     reach = FIRST_VISITORS
     while True:
         members = staged(members, "similar-parts")
@@ -154,12 +160,21 @@ def _join_parts(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         if away.isEmpty():
             return members
         complete = away.where(F.col("size") > reach).isEmpty()
-        parts = members.select("block", F.col("part").alias("to")).distinct()
-        guests = (away.join(parts, "block").where(F.col("to") != F.col("part"))
-                  .select("id", "leader", "block", F.col("to").alias("part"),
-                          F.lit(True).alias("visits")))
-        home = members.select("id", "leader", "block", "part", F.lit(False).alias("visits"))
-        links = (home.union(guests).join(sets, "id").groupBy("block", "part")
+        # n-grams of one passage have the same holders, which count once
+        guests = (away.join(prefix, "id").join(holders, "gram")
+                  .select("id", "n", "leader", "block", "part", "parts").distinct()
+                  .withColumn("to", F.explode("parts")).where(F.col("to") != F.col("part"))
+                  .select("id", "n", "leader", "block", F.col("to").alias("part")).distinct())
+        guests = staged(guests, "similar-guests")
+        tasks = guests.groupBy("block", "part").agg(
+            F.expr(f"1 + sum(n) div {part_elements}").alias("tasks"))
+        guests = guests.join(tasks, ["block", "part"]).select(
+            "id", "leader", "block", "part", F.expr("pmod(xxhash64(id), tasks)").alias("task"),
+            F.lit(True).alias("visits"))
+        home = members.join(tasks, ["block", "part"]).select(
+            "id", "leader", "block", "part", F.explode(F.expr("sequence(0L, tasks - 1)")).alias(
+                "task"), F.lit(False).alias("visits"))
+        links = (home.union(guests).join(sets, "id").groupBy("block", "part", "task")
                  .applyInArrow(_visit_parts(percent), "a BIGINT, b BIGINT").distinct())
         members = _relabelled(members, staged(links, "similar-links"))
         if complete:
@@ -225,9 +240,10 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
                                         f"pmod(xxhash64(block), {bins}))"))
               .groupBy("bin").applyInArrow(_link_parts(percent), "id BIGINT, leader BIGINT"))
     linked = staged(linked, "similar-linked")
-    cut = members.where(F.col("elements") > part_elements).select("id", "block", "part")
+    cut = members.where(F.col("elements") > part_elements).select("id", "n", "block", "part")
     if not cut.isEmpty():
-        merged = _join_parts(sets, cut.join(linked, "id"), percent).select("id", "leader")
+        merged = _join_parts(sets, prefix, cut.join(linked, "id"), percent,
+                             part_elements).select("id", "leader")
         linked = linked.join(merged.withColumnRenamed("leader", "merged"), "id", "left").select(
             "id", F.coalesce("merged", "leader").alias("leader"))
 

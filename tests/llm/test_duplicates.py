@@ -1,11 +1,14 @@
 """The similarity join and passage removal against brute force."""
 
 import re
+from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 import pytest
-from invented import documents, no_documents, texts
+from invented import documents, invented_words, no_documents, texts
 
+from ledgerflow.llm import jaccard_join
 from ledgerflow.llm.jaccard_join import similar_groups
 from ledgerflow.llm.prefix_tree import PrefixTree, in_common_order
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
@@ -44,6 +47,31 @@ def test_similar_groups_match_all_pairs(documents, texts, words, percent, part_e
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == groups_by_pairs(texts, words, percent)
 
 
+@pytest.mark.parametrize("pairs", [[(i, (i + 1) % 200) for i in range(200)],
+                                   list(combinations(range(20), 2))])
+def test_no_task_receives_a_whole_block(spark, tmp_path, monkeypatch, pairs):
+    """Documents chained by shared paragraphs, in one block but hardly any of them similar."""
+    texts = {i: " ".join(invented_words(a, 40) + invented_words(b, 40))
+             for i, (a, b) in enumerate(pairs)}
+    texts[len(pairs)] = texts[0] + " more"
+    visit = jaccard_join._visit_parts
+
+    def watched(percent):
+        run = visit(percent)
+
+        def noting(table):
+            (tmp_path / uuid4().hex).write_text(str(table.num_rows))
+            return run(table)
+        return noting
+
+    monkeypatch.setattr(jaccard_join, "_visit_parts", watched)
+    found = similar_groups(spark.createDataFrame(list(texts.items()), "doc_id INT, text STRING"),
+                           part_elements=1_000)
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == groups_by_pairs(texts, 5, 80)
+    received = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert received and max(received) < len(texts) / 2
+
+
 def test_similar_groups_of_nothing(no_documents):
     assert similar_groups(no_documents).count() == 0
 
