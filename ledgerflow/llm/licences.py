@@ -1,7 +1,8 @@
 """Licence notices in documents, found by a trained classifier over paragraphs.
 
-A paragraph is a line with a word. Logistic regression over hashed words and word pairs names
-the licence family; it learns from pieces of known notices and from ordinary paragraphs of the
+A paragraph is a line with a word, or up to four such lines in a row that only together hold a
+notice; it has the number of its first line. Logistic regression over hashed words and word
+pairs names the licence family; it learns from pieces of known notices and from ordinary paragraphs of the
 corpus. A family only counts above a probability that ordinary paragraphs hardly ever reach,
 and only if the paragraph also contains most of one of the family's notices. Everything runs
 as DataFrame operations.
@@ -12,6 +13,9 @@ time. Columns other than the two named ones are ignored.
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -49,6 +53,8 @@ HASHED_FEATURES = 1 << 12
 LEAST_PIECE = 3
 #: Share of a notice's words that a paragraph must contain.
 CONFIRMED = 0.8
+#: Lines over which a notice may be wrapped.
+WRAPPED_LINES = 4
 #: Share of ordinary paragraphs that may reach the probability from which a family counts.
 FALSE_ALARMS = 0.001
 LEAST_PROBABILITY = 0.5
@@ -66,6 +72,50 @@ def paragraphs(documents: DataFrame, id_column: str = "doc_id", text_column: str
             .withColumn("words", _words(F.col("text"))).where(F.size("words") > 0))
 
 
+def _needed_words() -> list[str]:
+    """Words of which every paragraph that contains enough of a notice has at least one."""
+    needed = set()
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        words = sorted(set(re.findall("[a-z0-9]+", notice.lower())), key=lambda w: (-len(w), w))
+        needed.update(words[:len(words) - math.ceil(CONFIRMED * len(words)) + 1])
+    return sorted(needed)
+
+
+def wrapped_paragraphs(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+                       ) -> DataFrame:
+    """Like ``paragraphs``, for lines in a row that may hold a notice.
+
+    ``shorter``: the words without the last line, and those without the first.
+    """
+    needed = "|".join(_needed_words())
+    lines = F.split(F.col(text_column), "\n")
+    following = [F.slice(lines, k + 1, F.size(lines)).alias(f"l{k}") for k in range(WRAPPED_LINES)]
+    names = [f"l{k}" for k in range(WRAPPED_LINES)]
+    near = (documents.where(F.lower(text_column).rlike(needed))
+            .select(F.col(id_column).alias("id"), *following)
+            .select("id", F.posexplode(F.arrays_zip(*names)).alias("paragraph", "near"))
+            .where(F.lower(F.concat_ws("\n", *(f"near.{n}" for n in names))).rlike(needed)))
+    rows = near.select("id", "paragraph", F.explode(F.array(*(
+        F.array(*(f"near.{n}" for n in names[:k])) for k in range(2, WRAPPED_LINES + 1)))
+    ).alias("lines")).where(F.forall("lines", lambda line: F.coalesce(
+        line.rlike("[\\p{L}\\p{N}]"), F.lit(False))))
+    count = F.size("lines") - 1
+    return rows.select("id", "paragraph", F.array_join("lines", "\n").alias("text"), F.array(
+        *(_words(F.array_join(F.slice("lines", start, count), "\n")) for start in (1, 2))
+    ).alias("shorter")).withColumn("words", _words(F.col("text")))
+
+
+def _similarity(words: Column) -> Column:
+    """The largest share of a notice of the row's family that the words contain."""
+    similarity = F.lit(0.0)
+    for family, notices in NOTICES.items():
+        shares = [F.size(F.array_intersect(words, told)) / F.size(F.array_distinct(told))
+                  for told in (_words(F.lit(n)) for n in notices)]
+        best = F.greatest(*shares) if len(shares) > 1 else shares[0]
+        similarity = F.when(F.col("family") == family, best).otherwise(similarity)
+    return similarity
+
+
 def _examples(spark: SparkSession) -> DataFrame:
     """Every piece of every notice of at least ``LEAST_PIECE`` words."""
     rows = [(float(FAMILIES.index(family)), notice)
@@ -129,14 +179,16 @@ def licence_model(documents: DataFrame, id_column: str = "doc_id", text_column:
 def find_licences(documents: DataFrame, model: LicenceModel, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """``id_column, paragraph, family, probability, similarity, notice`` per licence notice."""
-    found = (model.predictions(paragraphs(documents, id_column, text_column))
-             .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold)))
-    similarity = F.lit(0.0)
-    for family, notices in NOTICES.items():
-        shares = [F.size(F.array_intersect("words", words)) / F.size(F.array_distinct(words))
-                  for words in (_words(F.lit(n)) for n in notices)]
-        best = F.greatest(*shares) if len(shares) > 1 else shares[0]
-        similarity = F.when(F.col("family") == family, best).otherwise(similarity)
-    return (found.withColumn("similarity", similarity).where(F.col("similarity") >= CONFIRMED)
+    def confirmed(rows: DataFrame) -> DataFrame:
+        return (model.predictions(rows)
+                .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold))
+                .withColumn("similarity", _similarity(F.col("words")))
+                .where(F.col("similarity") >= CONFIRMED))
+
+    # of overlapping lines in a row, those count that can't do without their first or last
+    wrapped = confirmed(wrapped_paragraphs(documents, id_column, text_column)).where(
+        F.greatest(*(_similarity(F.col("shorter")[k]) for k in (0, 1))) < CONFIRMED)
+    return (confirmed(paragraphs(documents, id_column, text_column))
+            .unionByName(wrapped.drop("shorter"))
             .select(F.col("id").alias(id_column), "paragraph", "family", "probability",
                     "similarity", F.col("text").alias("notice")))

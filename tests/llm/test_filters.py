@@ -84,9 +84,20 @@ def test_licence_notices_are_named(spark):
     model = licence_model(base)
     docs = spark.createDataFrame(
         [(1, "a line\nReleased under the MIT License."), (2, None), (3, "the rights of others"),
-         (4, "Licensed under the Apache License, Version 2.0.\nmore")], "doc_id int, text string")
-    found = {(r.doc_id, r.paragraph, r.family) for r in find_licences(docs, model).collect()}
-    assert found == {(1, 1, "mit"), (4, 0, "apache")}
+         (4, "Licensed under the Apache License, Version 2.0.\nmore"),
+         (5, "first\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+             "of this software and associated documentation files (the \"Software\"), to deal\n"
+             "in the Software without restriction, including without limitation the rights"),
+         (6, "# Redistribution and use in source and binary forms, with or without\n"
+             "# modification, are permitted provided that the following conditions are met:\n#\n"),
+         (7, " * This program is free software: you can redistribute it and/or modify\n"
+             " * it under the terms of the GNU General Public License as published by\n"
+             " * the Free Software Foundation, either version 3 of the License, or")],
+        "doc_id int, text string")
+    rows = find_licences(docs, model).collect()
+    found = {(r.doc_id, r.paragraph, r.family) for r in rows}
+    assert len(rows) == len(found)
+    assert found == {(1, 1, "mit"), (4, 0, "apache"), (5, 2, "mit"), (6, 0, "bsd"), (7, 0, "gpl")}
 
 
 def test_permutation_is_one_to_one():
