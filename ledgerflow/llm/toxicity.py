@@ -8,7 +8,8 @@ one table entry per text position and pattern.
 
 Labels belong to whole documents. Training starts from the words that set toxic documents apart
 and alternates: fit the machine, then pick the most toxic words of every toxic document again.
-A document scores as its most toxic word does. Null, empty and wordless texts get the score of
+A document scores as its most toxic word does; letters with blanks between them also count as
+one word. Null, empty and wordless texts get the score of
 a document without any suspicious word. Ids may repeat and other columns are ignored.
 """
 
@@ -40,6 +41,9 @@ NEAR_BEST = 0.6
 #: Weight of a subsequence that skips a letter.
 GAP = 0.5
 
+#: Letters with blanks between them that count as a word.
+LEAST_SPELT = 3
+
 SKIPPED = 255
 #: Byte -> letter number: 0 white space, 1-26 a-z, 27 other digits, 28-31 letters beyond ASCII.
 LETTERS = np.full(256, SKIPPED, np.uint8)
@@ -99,6 +103,21 @@ def word_scores(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (total[ends] - total[starts - 1]) / _lengths(starts, ends), first
 
 
+def spelt_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """Every run of one-letter words joined into one word, and the text that it stands in."""
+    starts, ends, first = texts.runs(np.arange(256) == 0)
+    single = np.flatnonzero(ends - starts == 1)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[single]
+    begins = np.ones(len(single), bool)
+    begins[1:] = (np.diff(single) > 1) | (np.diff(text) > 0)
+    run = np.cumsum(begins) - 1
+    long = np.bincount(run, minlength=1)[run] >= LEAST_SPELT
+    begins &= long
+    codes = np.insert(texts.data[starts[single[long]]], np.flatnonzero(begins[long]), 0)
+    codes = np.append(codes, np.uint8(0))
+    return Texts(codes, np.array([0, len(codes)])), text[begins]
+
+
 @dataclass
 class ToxicityModel:
     """Weights per subsequence, and the calibration of a document's highest word score."""
@@ -109,8 +128,11 @@ class ToxicityModel:
     lowest: float
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        words, first = word_scores(letters(column), self.table)
+        texts = letters(column)
+        words, first = word_scores(texts, self.table)
         margins = most_per_text(words, first, self.lowest)
+        spelt, text = spelt_words(texts)
+        np.maximum.at(margins, text, word_scores(spelt, self.table)[0])
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
 
 

@@ -39,6 +39,11 @@ def test_toxicity_learns_words_and_their_variants(documents, texts):
     assert (scores[:3] > 0.5).all() and (scores[4:] < 0.5).all()
     # a letter put into the middle costs certainty, but stands out from clean words
     assert scores[3] > 10 * scores[4:].max()
+    # single letters are joined, but only within a text
+    spaced = model.scores(pa.array(["a tale", "so g r u b w o r t, sir", "D U M F K O P", "g r u b",
+                                    "w o r t", "a e i o u", "a b"]))
+    assert (spaced[1:3] > 0.5).all() and (spaced[[0, 5, 6]] < 0.5).all()
+    assert model.scores(pa.array(["g r u b"]))[0] == spaced[3]
     rows = score_toxicity(documents, model).collect()
     assert {r.doc_id for r in rows} == set(texts) and all(0 <= r.score <= 1 for r in rows)
 
