@@ -4,7 +4,8 @@ Three-word sequences of the items that chance hardly produces serve as seeds. Ho
 is follows from how often the words occur in the whole corpus, not from how often the sequence
 does, so an item that leaked into very many documents keeps its seeds. Each item keeps its
 least likely sequences in any case. Where a document has a seed, the item is aligned with the
-text around it (Smith-Waterman over words), and the share of the best possible score decides.
+text around it (Smith-Waterman over words). The share of the best possible score decides, or a
+score that a long verbatim passage has, whatever the item's length.
 
 Items travel to the documents in blocks of bounded size; each block reads the corpus once.
 Case and punctuation don't count. Null texts match nothing, and neither do items with fewer
@@ -41,6 +42,8 @@ BLOCK_BYTES = 16 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of an item's best possible alignment score from which a document counts.
 LEAST_SCORE = 0.5
+#: Words of a verbatim passage whose score counts in an item of any length.
+LONG_PASSAGE = 30
 
 PLAIN = LOWER.copy()
 PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
@@ -130,7 +133,7 @@ def _seed_hits(items: Items, texts: Texts) -> tuple[np.ndarray, ...]:
 
 
 def leaks(items: Items, texts: Texts, least: float) -> list[tuple[int, int, float, int, int]]:
-    """Text, item, score and word range of the best alignment, for scores from ``least`` on."""
+    """Text, item, score and word range of the best alignment that counts."""
     if not len(items.seeds):
         return []
     words, first, text, item, begin = _seed_hits(items, texts)
@@ -149,7 +152,8 @@ def leaks(items: Items, texts: Texts, least: float) -> list[tuple[int, int, floa
         end = int(begin[hi - 1]) + int(size[lo]) + slack
         score, a, b = alignment(items.words[items.first[i]:items.first[i + 1]],
                                 words[first[t] + start:min(first[t] + end, first[t + 1])])
-        if score >= least and score > found.get((t, i), (0.0,))[0]:
+        long = round(score * MATCH * int(size[lo])) >= MATCH * LONG_PASSAGE
+        if (score >= least or long) and score > found.get((t, i), (0.0,))[0]:
             found[t, i] = (score, start + a, start + b)
     return [(t, i, *rest) for (t, i), rest in found.items()]
 

@@ -84,6 +84,18 @@ def test_leaks_are_found_whole_and_edited(spark, documents):
     assert find_leaks(documents, items.limit(0)).count() == 0
 
 
+def test_long_passages_of_longer_items_are_leaks(spark):
+    item = " ".join(sentences(10, 5)).split()
+    docs = spark.createDataFrame(
+        [(1, " ".join([sentences(11, 1)[0], *item[70:110], sentences(12, 1)[0]])),
+         (2, " ".join([sentences(13, 1)[0], *item[70:80], sentences(14, 1)[0]]))],
+        "doc_id int, text string")
+    items = spark.createDataFrame([(10, " ".join(item))], "item_id int, text string")
+    rows = find_leaks(docs, items).collect()
+    assert [(r.doc_id, r.item_id) for r in rows] == [(1, 10)] and 0.2 <= rows[0].score < 0.5
+    assert " ".join(item[70:110]) in rows[0].passage
+
+
 def test_licence_notices_are_named(spark):
     base = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "documents").select("doc_id", "text")
     model = licence_model(base)
