@@ -7,17 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.archives import read_records, write_archives
 from ledgerflow.llm.decontamination import find_leaks
 from ledgerflow.llm.jaccard_join import similar_groups
 from ledgerflow.llm.licences import find_licences, licence_model
 from ledgerflow.llm.line_quality import line_quality_model, score_quality
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.periodic_runs import collapse_runs
 from ledgerflow.llm.pseudonyms import pseudonym_key, pseudonymise
 from ledgerflow.llm.quality_rules import learn_rules, text_statistics
 from ledgerflow.llm.sharding import assign_shards, even_topology, numbered
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
 from ledgerflow.llm.text import staged
 from ledgerflow.llm.toxicity import score_toxicity, toxicity_model
+from ledgerflow.llm.whitening import whiten
 from ledgerflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -108,3 +111,47 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & rules.keeps()).alias("kept"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document its longest run of a repeated sequence, and checksums of all runs and of the
+    text that is left once each run keeps one period."""
+    found = collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]),
+        F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / (-F.col("longest.period")))
+        .alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to archives and read back: their payload's size and digest, and for
+    repeated contents the page that holds them."""
+    records = read_records(write_archives(read_table(spark, tables_dir, "pages")))
+    stored = F.col("payload").isNotNull()
+    return records.select(
+        "page_id",
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes"))
+        .cast("bigint").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest"))
+        .alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All complete embeddings, in steps of 1/64, on their 16 leading components."""
+    # a null or non-finite entry, or a null vector, doesn't pass
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c)
+                      & (F.abs(c) < float("inf")))
+    x = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select(
+        "vec_id", x.alias("x"))
+    return whiten(vectors)
