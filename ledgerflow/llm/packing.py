@@ -15,9 +15,7 @@ repeat; columns other than the two named ones are ignored.
 from __future__ import annotations
 
 import json
-import re
 import sys
-from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,20 +34,17 @@ OPEN_WINDOWS = 64
 SMALL_GAP = 8
 #: Left-over windows that one task of the second pass takes, at most about.
 MERGED_WINDOWS = 20_000
-CACHED_WORDS = 400_000
 PIECES = ("id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT,"
           " sequence_id BIGINT, offset BIGINT, open BOOLEAN")
 COLUMNS = [x.split()[0] for x in PIECES.split(", ")]
 
 
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit numbers, with frequent words remembered.
+    """Token ids of texts as little-endian 32-bit numbers.
 
-    Byte-level BPE never joins over a blank between two words, so such texts are encoded by
-    word. Texts with longer runs of white space are encoded whole.
+    Special tokens that a text spells out, such as crawled end-of-text marks, get their own ids.
     """
 
-    LONGER_SPACE = re.compile(r"^ | $| \s|\s ")
     #: How byte-level BPE cuts a text before merging.
     PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                r"|\s+(?!\S)|\s+")
@@ -57,34 +52,23 @@ class TokenIds:
     def __init__(self, path: str) -> None:
         import tiktoken
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         # the file spells printable bytes as themselves and the others from U+0100 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain}
         byte |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - {*plain}))}
         # ids grow in the order of merging, so they serve as ranks
-        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()
-                 if all(c in byte for c in token) and not token.startswith("<|")}
+        ranks = {bytes(byte[c] for c in token): i
+                 for token, i in tokenizer["model"]["vocab"].items()
+                 if token not in special and all(c in byte for c in token)}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN,
-                                          mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self.encoding.encode_ordinary(t)).tobytes() for t in texts]
+                                          mergeable_ranks=ranks, special_tokens=special)
 
     def of(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        whole = [i for i, t in enumerate(texts) if self.LONGER_SPACE.search(t)]
-        split = [t.split(" ") for t in texts]
-        for i in whole:
-            split[i] = [texts[i]]
-        later = {w for words in split for w in words[1:]}
-        missing = [w for w in later if w not in self.known]
-        self.known.update(zip(missing, self._encode([" " + w for w in missing])))
-        firsts = self._encode([words[0] for words in split])
-        return [first + b"".join(map(self.known.__getitem__, words[1:]))
-                for first, words in zip(firsts, split)]
+        encode = self.encoding.encode_to_numpy
+        return [encode(t, allowed_special="all").astype("<u4", copy=False).tobytes()
+                for t in texts]
 
 
 class Packer:

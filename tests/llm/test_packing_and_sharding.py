@@ -13,10 +13,14 @@ from ledgerflow.llm.sharding import assign_shards, even_topology, numbered
 __all__ = ["documents", "no_documents", "texts"]
 
 
-
-def test_packing_round_trip(documents, texts):
+def test_packing_round_trip(spark, documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    # made-up texts that spell out a special token
+    marked = {900: "one <|endoftext|>two", 901: "<|endoftext|><|endoftext|>  \n", 902: "<|endof text|>"}
+    texts = texts | marked
+    documents = documents.select("doc_id", "text").union(
+        spark.createDataFrame(list(marked.items()), "doc_id BIGINT, text STRING"))
     rows = pack_documents(documents, path, length=256, windows=3).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
