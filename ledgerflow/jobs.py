@@ -10,9 +10,22 @@ before its result exists.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import graph
-from ledgerflow.plans import approx, audits, clean_sales, loads, metrics, models, reports, typed
+from ledgerflow.plans import (
+    approx,
+    audits,
+    baskets,
+    clean_sales,
+    loads,
+    metrics,
+    models,
+    names,
+    price_tiers,
+    reports,
+    typed,
+)
 from ledgerflow.session import fresh_work_dir, work_dir
 from ledgerflow.sources import workbooks
 from ledgerflow.streaming import landing
@@ -357,3 +370,25 @@ def clean_sales_load(spark: SparkSession, tables: str | None) -> DataFrame:
     return clean_sales.clean_sales_load(
         *_t(spark, tables, "revenue", "partners"),
         work_dir(spark, "clean-sales", "sales"), work_dir(spark, "clean-sales", "quarantine"))
+
+
+# ---------------------------------------------------------------- products, names and prices
+
+
+def products_bought_together(spark: SparkSession, tables: str | None) -> DataFrame:
+    return baskets.products_bought_together(*_t(spark, tables, "revenue"))
+
+
+def sales_by_name_at_sale(spark: SparkSession, tables: str | None) -> DataFrame:
+    return names.sales_by_name_at_sale(*_t(spark, tables, "revenue", "partner_names"))
+
+
+def similar_names(spark: SparkSession, tables: str | None) -> DataFrame:
+    partners, guid = _t(spark, tables, "partners", "guid")
+    return names.similar_names(
+        partners.select(F.lit("partner").alias("kind"), F.col("partner").alias("name")).union(
+            guid.select(F.lit("product"), F.col("name_nom"))))
+
+
+def type_price_tiers(spark: SparkSession, tables: str | None) -> DataFrame:
+    return price_tiers.type_price_tiers(*_t(spark, tables, "revenue", "guid"))

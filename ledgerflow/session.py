@@ -17,7 +17,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -75,6 +75,13 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name, uuid.uuid4().hex)
 
 
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written once to a new folder of the shared work folder, and read from there."""
+    path = fresh_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, asked through Hadoop so any cluster filesystem works."""
     jvm = spark.sparkContext._jvm
@@ -100,6 +107,6 @@ def is_directory(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["build_session", "work_dir", "fresh_work_dir", "path_exists", "rename_path",
+__all__ = ["build_session", "work_dir", "fresh_work_dir", "staged", "path_exists", "rename_path",
            "is_directory",
            "CHECKPOINT_DIR_CONF"]

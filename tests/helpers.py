@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["revenue", "guid", "prices", "partners", "test_values", "partner_workbooks",
-          "call_exports"]
+          "call_exports", "partner_names", "call_history", "call_times"]
 
 
 def normalise(value):

@@ -3,14 +3,23 @@
 import pytest
 
 from ledgerflow import jobs
-from ledgerflow.plans import audits, clean_sales, metrics, reports, typed
+from ledgerflow.plans import (
+    audits,
+    baskets,
+    clean_sales,
+    metrics,
+    names,
+    price_tiers,
+    reports,
+    typed,
+)
 
 from conftest import data_root
 from helpers import bag, duckdb_rows
 
 CASES = sorted(
     (name[: -len("_SQL")].lower(), getattr(module, name))
-    for module in (reports, metrics, typed, audits, clean_sales)
+    for module in (reports, metrics, typed, audits, clean_sales, baskets, names, price_tiers)
     for name in dir(module) if name.endswith("_SQL") and not name.startswith("_"))
 
 
