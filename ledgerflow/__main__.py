@@ -2,6 +2,7 @@
 
     python -m ledgerflow list
     python -m ledgerflow run JOB --tables DIR [--table NAME | --csv DIR --order-by a,b] [--show N]
+    python -m ledgerflow sql "SELECT ..." --tables DIR [--table NAME | --csv DIR] [--show N]
     python -m ledgerflow load-calls (--tables DIR | --landing DIR) [--table call_data]
     python -m ledgerflow load-partners (--tables DIR | --landing DIR) [--table partners]
     python -m ledgerflow rebuild-revenue-key [--revenue revenue --partners partners]
@@ -50,11 +51,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--csv", help="write the result as CSV into this new folder")
     run.add_argument("--order-by", default="", help="comma-separated sort keys for --csv")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    sql = sub.add_parser("sql")
+    sql.add_argument("text", help="a query over the tables by their names")
+    sql.add_argument("--tables", help="folder of <table>.parquet; omit to read catalog tables")
+    sql.add_argument("--table", help="write the result as this new catalog table")
+    sql.add_argument("--csv", help="write the result as CSV into this new folder")
+    sql.add_argument("--order-by", default="", help="comma-separated sort keys for --csv")
+    sql.add_argument("--show", type=int, default=0, help="print this many rows")
     calls = sub.add_parser("load-calls")
     calls_from = calls.add_mutually_exclusive_group(required=True)
     calls_from.add_argument("--tables", help="folder holding call_exports.parquet")
     calls_from.add_argument("--landing", help="folder of landed workbooks")
-    calls.add_argument("--table", default="call_data")
+    calls.add_argument("--table", default="call_data",
+                       help="call table; an existing one says which columns to expect")
     partners = sub.add_parser("load-partners")
     partners_from = partners.add_mutually_exclusive_group(required=True)
     partners_from.add_argument("--tables", help="folder holding partner_workbooks.parquet")
@@ -86,9 +95,10 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = build_session()
-    if args.command == "run":
+    if args.command in ("run", "sql"):
         from ledgerflow.sinks.tables import csv_export
-        result = getattr(jobs, args.job)(spark, args.tables)
+        result = (getattr(jobs, args.job)(spark, args.tables) if args.command == "run"
+                  else jobs.sql_over_tables(spark, args.tables, args.text))
         if args.table:
             result.write.format("parquet").saveAsTable(args.table)
         if args.csv:

@@ -18,19 +18,23 @@ from ledgerflow.plans import (
     audits,
     baskets,
     clean_sales,
+    level_shifts,
     loads,
     metrics,
     models,
+    month_summaries,
     names,
     price_tiers,
+    refresh,
     reports,
+    strict_load,
     typed,
 )
 from ledgerflow.session import fresh_work_dir, work_dir
 from ledgerflow.sources import workbooks
 from ledgerflow.streaming import landing
 from ledgerflow.streaming import sales as stream_sales
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, sql_source
 
 
 def _t(spark: SparkSession, tables: str | None, *names: str) -> list[DataFrame]:
@@ -392,3 +396,67 @@ def similar_names(spark: SparkSession, tables: str | None) -> DataFrame:
 
 def type_price_tiers(spark: SparkSession, tables: str | None) -> DataFrame:
     return price_tiers.type_price_tiers(*_t(spark, tables, "revenue", "guid"))
+
+
+def monthly_units_change_points(spark: SparkSession, tables: str | None) -> DataFrame:
+    return level_shifts.monthly_units_change_points(*_t(spark, tables, "revenue"))
+
+
+def period_range_figures(spark: SparkSession, tables: str | None) -> DataFrame:
+    """Summarises all sales into a new table and answers from there; see ``add_sales``."""
+    path = fresh_work_dir(spark, "month_summaries")
+    month_summaries.add_sales(path, *_t(spark, tables, "revenue"))
+    return month_summaries.range_figures(month_summaries.read_summaries(spark, path))
+
+
+def strict_document_load(spark: SparkSession, tables: str | None) -> DataFrame:
+    """Loads into a new folder of the shared work folder; returns every document's verdict."""
+    folder = fresh_work_dir(spark, "strict_document_load")
+    return strict_load.strict_document_load(
+        *_t(spark, tables, "revenue"), f"{folder}/sales", f"{folder}/quarantine")
+
+
+def call_table_upload(spark: SparkSession, tables: str | None) -> DataFrame:
+    return loads.call_table_upload(*_t(spark, tables, "call_exports", "call_history"))
+
+
+#: The tables that SQL texts may name.
+SQL_TABLES = ["revenue", "guid", "prices", "partners", "test_values"]
+#: A product's sales beside its list price, as analysts ask for it.
+PRODUCT_SALES_SQL = """
+SELECT g.vid_nom, g.name_nom, COUNT(*) AS lines,
+       SUM(TRY_CAST(r.count AS INT)) AS units,
+       AVG(TRY_CAST(r.price_deal AS DOUBLE)) AS mean_deal_price,
+       AVG(TRY_CAST(NULLIF(p.price_start, 'nan') AS DOUBLE)) AS mean_list_price
+FROM revenue r JOIN guid g USING (id_guid) JOIN prices p USING (id_guid)
+GROUP BY g.vid_nom, g.name_nom
+HAVING COUNT(DISTINCT r.partner_code) > 1
+"""
+
+
+def sql_over_tables(spark: SparkSession, tables: str | None, sql: str = PRODUCT_SALES_SQL,
+                    args: dict | None = None) -> DataFrame:
+    """The answer to any SQL text over the sales tables by their names."""
+    return sql_source(spark, tables, sql, SQL_TABLES, args)
+
+
+# ---------------------------------------------------------------- reports kept up to date
+
+
+def _refreshed(spark: SparkSession, tables: str | None, name: str, shown: dict[str, str]
+               ) -> DataFrame:
+    """Stores a report of the uncorrected tables, applies all changes and returns what differs."""
+    store = fresh_work_dir(spark, f"stored_{name}")
+    refresh.refresh(name, store, refresh.Sources(*_t(
+        spark, tables, "revenue", "guid", "prices", "partners", "sales_changes",
+        "product_changes")))
+    return refresh.changed_rows(spark, name, store, shown)
+
+
+def volume_report_refresh(spark: SparkSession, tables: str | None) -> DataFrame:
+    return _refreshed(spark, tables, "volumes", {"count_sum": "count_sum", "total": "total"})
+
+
+def quarter_price_report_refresh(spark: SparkSession, tables: str | None) -> DataFrame:
+    return _refreshed(spark, tables, "quarter_prices", {
+        "price_deal": "price_deal", "product_price": "product_price", "All": "units"})

@@ -33,11 +33,15 @@ def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def conform_to_table(spark: SparkSession, df: DataFrame, target: str, skip: int = 1) -> DataFrame:
-    """Names and types of a catalog table, less its first ``skip`` columns, bound by position."""
+def conform_to_table(spark: SparkSession, df: DataFrame, target: str, skip: int = 1,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Names and types of a catalog table, less its first ``skip`` columns, bound by position.
+
+    Columns named in ``keep`` come last in ``df`` and stay as they are.
+    """
     fields = spark.table(target).schema.fields[skip:]
-    named = rename_positional(df, [f.name for f in fields])
-    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    named = rename_positional(df, [*(f.name for f in fields), *keep])
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields], *keep)
 
 
 def drop_columns_matching(df: DataFrame, pattern: str = UNNAMED_PATTERN) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import whole_number
+from ledgerflow.operators.cleaning import conform_to_table
 from ledgerflow.operators.quality import foreign_key_check
-from ledgerflow.session import fresh_work_dir
+from ledgerflow.session import staged
 from ledgerflow.sinks.tables import table_append, table_create
 from ledgerflow.sources.workbooks import (
     CALL_COLUMNS,
@@ -127,9 +128,7 @@ def run_call_export_load(spark: SparkSession, call_exports: DataFrame,
     to ``table`` (created if missing) and rejected files to
     ``quarantine_table``. Nothing from a rejected file is written.
     """
-    staged = fresh_work_dir(spark, "call_export_load")
-    decode_call_exports(call_exports).write.parquet(staged)
-    decoded = spark.read.parquet(staged)
+    decoded = staged(decode_call_exports(call_exports), "call_export_load")
     table_create(spark, table, CALL_TABLE_SCHEMA)
     table_create(spark, quarantine_table, QUARANTINE_SCHEMA)
     rejected = call_quarantine(decoded)
@@ -138,6 +137,42 @@ def run_call_export_load(spark: SparkSession, call_exports: DataFrame,
     return rejected
 
 
+def bound_call_rows(decoded: DataFrame, target: DataFrame) -> DataFrame:
+    """Decoded rows with the target table's column names, less its first, bound by position."""
+    return bind_columns(decoded, target.columns[1:]).select(
+        "source_path", F.col("index").alias(target.columns[0]), *target.columns[1:])
+
+
+def call_table_upload(call_exports: DataFrame, target: DataFrame) -> DataFrame:
+    """The call table after all landed exports are added to it.
+
+    The target says what to expect: its columns after the first, a row number. A file must have as
+    many columns with a header; they are bound in order, whatever the headers say.
+    """
+    decoded = decode_call_exports(call_exports, width=len(target.columns) - 1)
+    held = target.select(F.lit(None).cast("string").alias("source_path"), *target.columns)
+    return held.union(bound_call_rows(decoded, target))
+
+
+def run_call_table_upload(spark: SparkSession, call_exports: DataFrame, table: str,
+                          quarantine_table: str = "call_data_quarantine") -> DataFrame:
+    """Appends landed exports to an existing call table; returns the rejected files.
+
+    Rows take the table's own column names and types. Rejected files go to ``quarantine_table``.
+    """
+    target = spark.table(table)
+    width = len(target.columns) - 1
+    decoded = staged(decode_call_exports(call_exports, width=width), "call_table_upload")
+    table_create(spark, quarantine_table, QUARANTINE_SCHEMA)
+    rejected = call_quarantine(decoded)
+    table_append(rejected, quarantine_table)
+    cells = decoded.where(F.col("index").isNotNull())
+    values = conform_to_table(spark, cells.select(*[F.col("cells")[i] for i in range(width)],
+                                                  "index"), table, skip=1, keep=("index",))
+    table_append(values.withColumnRenamed("index", target.columns[0]), table)
+    return rejected
+
+
 # ---------------------------------------------------------------- partner-list batches
 
 def partner_batch_rows(decoded: DataFrame) -> DataFrame:
@@ -226,8 +261,12 @@ def current_calls(calls: DataFrame, call_exports: DataFrame) -> DataFrame:
 
 
 def partner_dimension_load(partner_workbooks: DataFrame) -> DataFrame:
-    """Rows of every accepted partner batch: batch, source path, row index, name and code."""
-    return accepted_partner_rows(decode_partner_workbooks(partner_workbooks))
+    """Rows of every accepted partner batch: batch, source path, row index, name and code.
+
+    The workbooks are decoded once; the gate and the rows read what that gave.
+    """
+    return accepted_partner_rows(
+        staged(decode_partner_workbooks(partner_workbooks), "partner_dimension_load"))
 
 
 def run_partner_dimension_load(spark: SparkSession, partner_workbooks: DataFrame,
@@ -238,9 +277,7 @@ def run_partner_dimension_load(spark: SparkSession, partner_workbooks: DataFrame
     Returns every batch's verdict and, if sales are given, the sales whose partner code
     the loaded table does not know.
     """
-    staged = fresh_work_dir(spark, "partner_dimension_load")
-    decode_partner_workbooks(partner_workbooks).write.parquet(staged)
-    decoded = spark.read.parquet(staged)
+    decoded = staged(decode_partner_workbooks(partner_workbooks), "partner_dimension_load")
     table_create(spark, table, "index BIGINT, partner STRING, partner_code STRING")
     table_append(accepted_partner_rows(decoded).select("index", "partner", "partner_code"), table)
     orphans = None if revenue is None else foreign_key_check(
@@ -250,6 +287,7 @@ def run_partner_dimension_load(spark: SparkSession, partner_workbooks: DataFrame
 
 __all__ = ["CALL_TABLE_SCHEMA", "call_rows", "call_quarantine", "call_export_load",
            "call_export_quarantine", "call_data_typed", "call_repeated_calls",
-           "call_topic_summary", "run_call_export_load", "partner_batch_rows", "batch_verdicts",
+           "call_topic_summary", "run_call_export_load", "call_table_upload",
+           "run_call_table_upload", "partner_batch_rows", "batch_verdicts",
            "partner_batch_verdicts", "accepted_partner_rows", "partner_dimension_load",
            "run_partner_dimension_load"]

@@ -323,10 +323,10 @@ def file_verdicts(decoded: DataFrame) -> DataFrame:
             .select("path", "accepted", "reason", "named_columns"))
 
 
-def decode_call_exports(call_exports: DataFrame) -> DataFrame:
-    """Decode of every loadable call-log export with the export's layout."""
+def decode_call_exports(call_exports: DataFrame, width: int = len(CALL_COLUMNS)) -> DataFrame:
+    """Decode of every loadable call-log export with ``width`` columns that have a header."""
     return decode_sheet(call_exports.where(is_loadable("path")), CALL_SHEET, CALL_HEADER_ROW,
-                        len(CALL_COLUMNS), by_header=True)
+                        width, by_header=True)
 
 
 def decode_partner_workbooks(partner_workbooks: DataFrame) -> DataFrame:
