@@ -32,7 +32,7 @@ from ledgerflow.plans import (
 )
 from ledgerflow.session import fresh_work_dir, work_dir
 from ledgerflow.sources import workbooks
-from ledgerflow.streaming import landing
+from ledgerflow.streaming import landing, silence
 from ledgerflow.streaming import sales as stream_sales
 from ledgerflow.sources.tables import read_table, sql_source
 
@@ -349,6 +349,10 @@ def partner_batch_late_files(spark: SparkSession, tables: str) -> DataFrame:
     return landing.partner_batch_late_files(spark, tables)
 
 
+def partner_batch_silence_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    return silence.partner_batch_silence_verdicts(spark, tables)
+
+
 def product_abc_classes(spark: SparkSession, tables: str | None) -> DataFrame:
     return metrics.product_abc_classes(*_t(spark, tables, "revenue", "guid"))
 

@@ -32,6 +32,8 @@ FORECAST_HORIZON = 3
 LEVEL_WINDOW = 6
 #: Months without any sale after which later dates count as mistyped.
 LONGEST_GAP = 12
+#: So few lines, or less than a hundredth of the longest stretch's, are mistyped ones.
+STRAY_LINES = 3
 
 
 def _month_number(ts) -> Column:
@@ -45,20 +47,25 @@ def _month_text(n: Column) -> Column:
 
 
 def _sales_period(monthly: DataFrame) -> tuple[int, int]:
-    """First and last month of the stretch that holds most sales lines.
+    """First and last month of the sales, without stray ones.
 
-    A stretch ends where more than ``LONGEST_GAP`` months pass without any sale, so a mistyped
-    year is a stretch of its own and moves nothing. The window runs over one row per month.
+    A stretch ends where more than ``LONGEST_GAP`` months pass without any sale. One with hardly
+    any lines holds mistyped years and moves nothing; all others count, so sales after a long
+    pause do too. The window runs over one row per month.
     """
     months = monthly.groupBy("t").agg(F.sum("lines").alias("lines"))
     in_time = Window.orderBy("t")
     begins = F.coalesce(F.col("t") - F.lag("t").over(in_time) > LONGEST_GAP, F.lit(False))
-    found = (months.withColumn("begins", begins.cast("int"))
-             .withColumn("stretch", F.sum("begins").over(in_time))
-             .groupBy("stretch").agg(F.min("t").alias("first"), F.max("t").alias("last"),
-                                     F.sum("lines").alias("lines"))
-             .orderBy(F.desc("lines"), F.desc("last")).first())
-    return (found["first"], found["last"]) if found else (0, 0)
+    stretches = (months.withColumn("begins", begins.cast("int"))
+                 .withColumn("stretch", F.sum("begins").over(in_time))
+                 .groupBy("stretch").agg(F.min("t").alias("first"), F.max("t").alias("last"),
+                                         F.sum("lines").alias("lines"))
+                 .withColumn("most", F.max("lines").over(Window.partitionBy())))
+    real = (F.col("lines") == F.col("most")) | (
+        (F.col("lines") > STRAY_LINES) & (F.col("lines") * 100 >= F.col("most")))
+    found = stretches.where(real).agg(F.min("first").alias("first"), F.max("last").alias("last")
+                                      ).first()
+    return (found["first"], found["last"]) if found["first"] is not None else (0, 0)
 
 
 def monthly_series(revenue: DataFrame, as_of: str | None = None) -> tuple[DataFrame, int]:
