@@ -5,7 +5,9 @@ is follows from how often the words occur in the whole corpus, not from how ofte
 does, so an item that leaked into very many documents keeps its seeds. Each item keeps its
 least likely sequences in any case. Where a document has a seed, the item is aligned with the
 text around it (Smith-Waterman over words). The share of the best possible score decides, or a
-score that a long verbatim passage has, whatever the item's length.
+score that a long verbatim passage has, whatever the item's length. In both cases the words that
+agree must be so rare together that chance would hardly write them once in the whole corpus; so
+everyday phrases that a short item shares with ordinary sentences are no leak.
 
 Items travel to the documents in blocks of bounded size; each block reads the corpus once.
 Case and punctuation don't count. Null texts match nothing, and neither do items with fewer
@@ -33,7 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEED_WORDS = 3
 #: Seeds that chance makes more often than this per word of text are left out.
 CHANCE = 1e-8
-#: In a small corpus, a seed may also be one that chance makes less than so many times in all.
+#: Chance writes a leak's words less than so many times in the whole corpus. In a small corpus,
+#: that also makes a seed.
 FEW = 0.01
 #: Sequences that each item keeps as seeds, however likely they are.
 LEAST_SEEDS = 4
@@ -64,10 +67,14 @@ class Items:
     seeds: np.ndarray
     seed_item: np.ndarray
     seed_at: np.ndarray
+    #: How unlikely each word is, and how unlikely a leak's words must be together.
+    rarity: np.ndarray | None = None
+    least_rarity: float = 0.0
 
     def choose_seeds(self, known: np.ndarray, counts: np.ndarray, total: int) -> None:
         """``known``: sorted word hashes of the items with their counts in the corpus."""
         share = (counts[np.searchsorted(known, self.words)] + 1) / (total + 1)
+        self.rarity, self.least_rarity = -np.log(share), float(np.log((total + 1) / FEW))
         starts = self.first[self.seed_item] + self.seed_at
         chance = np.prod([share[starts + k] for k in range(SEED_WORDS)], axis=0)
         order = np.lexsort((chance, self.seed_item))
@@ -88,6 +95,13 @@ def read_items(table: pa.Table) -> Items:
                  np.arange(len(seeds)) - offsets[item])
 
 
+def by_chance(items: Items, item: int, passage: np.ndarray) -> bool:
+    """Whether ordinary text could well have the words that the passage shares with the item."""
+    own = slice(items.first[item], items.first[item + 1])
+    words, at = np.unique(items.words[own], return_index=True)
+    return items.rarity[own][at[np.isin(words, passage)]].sum() < items.least_rarity
+
+
 def alignment(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     """The best local alignment: share of the item's own score, and its words in the text.
 
@@ -150,10 +164,11 @@ def leaks(items: Items, texts: Texts, least: float) -> list[tuple[int, int, floa
         t, i, slack = int(text[lo]), int(item[lo]), int(size[lo]) // 2
         start = max(0, int(begin[lo]) - slack)
         end = int(begin[hi - 1]) + int(size[lo]) + slack
-        score, a, b = alignment(items.words[items.first[i]:items.first[i + 1]],
-                                words[first[t] + start:min(first[t] + end, first[t + 1])])
+        near = words[first[t] + start:min(first[t] + end, first[t + 1])]
+        score, a, b = alignment(items.words[items.first[i]:items.first[i + 1]], near)
         long = round(score * MATCH * int(size[lo])) >= MATCH * LONG_PASSAGE
-        if (score >= least or long) and score > found.get((t, i), (0.0,))[0]:
+        if ((score >= least or long) and score > found.get((t, i), (0.0,))[0]
+                and not by_chance(items, i, near[a:b])):
             found[t, i] = (score, start + a, start + b)
     return [(t, i, *rest) for (t, i), rest in found.items()]
 

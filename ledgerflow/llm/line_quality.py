@@ -171,9 +171,14 @@ class LineQualityModel:
 
 
 def fit_line_quality(texts: list[str], labels: np.ndarray) -> LineQualityModel:
-    """Learns from whole texts labelled 1 (good) or 0; both must occur."""
+    """Learns from whole texts labelled 1 (good) or 0.
+
+    Without examples of both, every document gets the share of good ones, or 0.5 without any.
+    """
     if len(set(labels.tolist())) < 2:
-        raise ValueError("good and bad documents are needed")
+        odds = ((labels == 1).sum() + 1) / ((labels == 0).sum() + 1)
+        return LineQualityModel(np.zeros(PLACES * FEATURES * LEVELS + 1), np.zeros((2, 2)), 0.0,
+                                float(np.log(odds)))
     lines = Lines.of_many(texts)
     entries, counts = lines.entries(), np.diff(lines.first)
     target = np.repeat(labels, counts)

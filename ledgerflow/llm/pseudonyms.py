@@ -1,7 +1,9 @@
 """Replaces personal numbers, addresses and dates by pseudonyms of the same format.
 
-A value is first validated: check digits of card numbers and bank accounts, ranges of network
-addresses, existing days, lengths of phone numbers. Then a keyed Feistel network permutes it
+A value is first validated: issuers and check digits of card numbers, check digits of bank
+accounts, ranges of network addresses and personal numbers, existing days. A phone number needs a
+plus sign, an area code in brackets, customary groups or a word like "phone" before it, so rows of
+years, prices and book numbers stay. Then a keyed Feistel network permutes it
 among all values of its format, so equal values stay equal across documents, different ones
 stay different, and no table of seen values is kept. Check digits are made right again, and a
 date stays a date. Numbers that fail validation stay as they are.
@@ -88,14 +90,43 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+#: First digits of card issuers.
+ISSUERS = re.compile(r"3[0-9]|4|5[0-9]|6[0-9]|22[2-9]|2[3-6]|27[01]|2720")
+
+
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
+    if (not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]
+            or not ISSUERS.match(digits)):
         return None
+    # walk on to a number that an issuer could have given, so it is known as a card again
     body = _permuted_text(digits[:-1], DIGITS, key, "card")
+    while not ISSUERS.match(body):
+        body = _permuted_text(body, DIGITS, key, "card")
     return _refilled(text, body + luhn_digit(body))
 
 
+def _book(text: str, key: bytes) -> str | None:
+    """Book numbers stay."""
+    digits = [int(c) for c in text if c.isdigit()]
+    return text if sum(d * (1 + 2 * (i % 2)) for i, d in enumerate(digits)) % 10 == 0 else None
+
+
+def _person(text: str, key: bytes) -> str | None:
+    """Nine digits in three groups; some groups are never given out."""
+    def given(digits: str) -> bool:
+        return (digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00"
+                and digits[5:] != "0000")
+
+    digits = text.replace("-", "")
+    if not given(digits):
+        return None
+    digits = _permuted_text(digits, DIGITS, key, "person")
+    while not given(digits):
+        digits = _permuted_text(digits, DIGITS, key, "person")
+    return _refilled(text, digits)
+
+
 def _account_checks(country: str, rest: str) -> str:
     number = int("".join(str(int(c, 36)) for c in rest + country + "00"))
     return f"{98 - number % 97:02d}"
@@ -119,7 +150,11 @@ def _network(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Day before month, unless only month before day is a date; that stays so."""
+    """Day before month, unless only month before day is a date; that stays so.
+
+    Days up to 12 and later ones are permuted apart. So a date that can only be read in one order
+    gets one that can only be read so too, and equal dates stay equal in every spelling.
+    """
     numbers = re.split(r"\D", text)
     for order in ["Ymd"] if len(numbers[0]) == 4 else ["dmY", "mdY"]:
         told = dict(zip(order, map(int, numbers)))
@@ -129,10 +164,11 @@ def _date(text: str, key: bytes) -> str | None:
             continue
         if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
             return None
+        late = day.day > 12
         while True:
             day = date.fromordinal(FIRST_DAY + permuted(
                 day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-            if order != "mdY" or day.day > 12:
+            if (day.day > 12) == late:
                 break
         width = min(map(len, numbers))
         new = {"Y": str(day.year), "m": f"{day.month:0{width}}", "d": f"{day.day:0{width}}"}
@@ -141,11 +177,11 @@ def _date(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """The country code stays. Without a plus sign it takes nine digits and a separator."""
+    """The country code stays. Without a plus sign it takes nine digits."""
     country = re.match(r"\+\d{1,3}(?=\D)", text)
     start = country.end() if country else 0
     digits = re.sub(r"\D", "", text[start:])
-    if not (7 if text[0] == "+" else 9) <= len(digits) <= 15 or text.isdigit():
+    if not (7 if text[0] == "+" else 9) <= len(digits) <= 15:
         return None
     return text[:start] + _refilled(text[start:], _permuted_text(digits, DIGITS, key, "phone"))
 
@@ -178,6 +214,10 @@ def _kept(text: str, key: bytes) -> str | None:
     return text
 
 
+#: Numbers that only look like personal ones.
+KEEPING = (_kept, _book)
+
+
 def _card_rank(text: str) -> tuple[int, int]:
     """The usual length of the card's issuer comes first, then longer before shorter."""
     usual = 15 if text[:2] in ("34", "37") else 16 if text[0] in "245" else 0
@@ -208,7 +248,10 @@ def _readings(kind: str, text: str) -> list[str]:
     return sorted([text, *(text[:i] for i, c in enumerate(text) if c in separators)], key=rank)
 
 
-#: Kind, what it looks like, and what validates and replaces it; tried in this order.
+#: Words before a phone number.
+PHONE_WORDS = ("phone|telephone|tel|mobile|cell|fax|call|whatsapp|telefon|handy|téléphone|tél|"
+               "teléfono|móvil|телефон|тел")
+#: Kind, what it looks like (the part named ``value``, if there is one), and what validates and replaces it; tried in this order.
 KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
     ("address", re.compile(r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@"
                            r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", re.A), _address),
@@ -218,6 +261,7 @@ KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
     ("network", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", re.A), _network),
     ("date", re.compile(r"(?<![\w.-])(?:\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4})"
                         r"(?:(?=T\d\d)|(?![\w-]|\.\d))", re.A), _date),
+    ("book", re.compile(r"(?<![\w+-])97[89](?:[ -]?\d){10}(?![\w-])", re.A), _book),
     ("card", re.compile(r"(?<![\w+])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?"
                         r"|\d{6}\1\d{4,5}))(?!\w)", re.A), _card),
     # four groups of four with a wrong check digit are no phone number either
@@ -228,8 +272,15 @@ KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
                          r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ ./-])\d{3}[ .-]\d{4}"
                          r"(?!\w|[-/]\d)", re.A), _phone),
     ("card in odd groups", re.compile(r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)", re.A), _card),
-    ("phone", re.compile(r"(?<![\w.+-])(?:\+|\()?\d[\d()/-]*(?:[ .][\d()/-]+){0,5}(?!\w)", re.A),
-     _phone),
+    ("person", re.compile(r"(?<![\w.+-])\d{3}-\d\d-\d{4}(?![\w-])", re.A), _person),
+    ("phone", re.compile(r"(?<![\w.+-])\+\d[\d()/-]*(?:[ .][\d()/-]+){0,5}(?!\w)", re.A), _phone),
+    # an area code in brackets, or one that starts with 0 before one or two longer groups
+    ("phone", re.compile(r"(?<![\w.+-])(?:\d[ -]?)?\(\d{2,5}\)[ -]?\d[\d-]*(?:[ ][\d-]+){0,3}"
+                         r"(?!\w)", re.A), _phone),
+    ("phone", re.compile(r"(?<![\w.+-])0\d{1,4}[ /-](?:\d{3,4}[ -]\d{3,4}|\d{6,8})(?![\w-]|[ .]\d)",
+                         re.A), _phone),
+    ("phone", re.compile(rf"(?<!\w)(?:{PHONE_WORDS})\.?(?: (?:no\.?|number|is))?:? ?"
+                         r"(?P<value>\(?\d[\d()/-]*(?:[ .][\d()/-]+){0,5})(?!\w)", re.I), _phone),
 ]
 
 
@@ -239,14 +290,15 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     done: list[tuple[int, int, str]] = []
     for kind, pattern, replace in KINDS:
         found = pattern.search(text)
+        value = "value" if "value" in pattern.groupindex else 0
         while found:
-            start = found.start()
+            start = found.start(value)
             at = start + 1 if kind in GROUPED else found.end()
-            for told in _readings(kind, found[0]):
+            for told in _readings(kind, found[value]):
                 end = start + len(told)
                 new = None if taken.find(1, start, end) >= 0 else replace(told, key)
                 if new is not None:
-                    if replace is not _kept:
+                    if replace not in KEEPING:
                         done.append((start, end, new))
                     taken[start:end] = b"\1" * (end - start)
                     at = end

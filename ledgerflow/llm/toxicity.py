@@ -9,7 +9,8 @@ one table entry per text position and pattern.
 Labels belong to whole documents. Training starts from the words that set toxic documents apart
 and alternates: fit the machine, then pick the most toxic words of every toxic document again.
 A document scores as its most toxic word does; letters with blanks between them also count as
-one word. Null, empty and wordless texts get the score of
+one word. Letters of all scripts count as they are, small and capital ones as the same. Insults
+with one letter more or less are made up in training. Null, empty and wordless texts get the score of
 a document without any suspicious word. Ids may repeat and other columns are ignored.
 """
 
@@ -44,45 +45,97 @@ GAP = 0.5
 #: Letters with blanks between them that count as a word.
 LEAST_SPELT = 3
 
-SKIPPED = 255
-#: Byte -> letter number: 0 white space, 1-26 a-z, 27 other digits, 28-31 letters beyond ASCII.
-LETTERS = np.full(256, SKIPPED, np.uint8)
-LETTERS[SPACE] = 0
-LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
-LETTERS[48:58] = 27
-for _digit, _letter in zip("013457", "oieast"):
-    LETTERS[ord(_digit)] = ord(_letter) - 96
-LETTERS[128:192] = 28 + np.arange(64) % 4
-TABLE_SIZE = 1 << 21
+#: Spellings with one letter more, and with one less, that stand beside each insult in training.
+MISSPELT = 3
+#: Misspelt insults in the calibration, for each toxic document.
+MISSPELT_SHARE = 0.2
+
+SKIPPED = 0xFFFF
+TABLE_BITS = 21
+TABLE_SIZE = 1 << TABLE_BITS
+
+
+def _letter_numbers() -> np.ndarray:
+    """Code point below 65536 -> letter number: 0 white space, 1-26 a-z, 27 other digits, else itself."""
+    numbers = np.full(1 << 16, SKIPPED, np.uint16)
+    for point in range(128, 1 << 16):
+        char = chr(point)
+        if char.isalpha():
+            # the small letter stands for both
+            numbers[point] = ord(char.lower()[0]) & 0xFFFF
+        elif char.isspace():
+            numbers[point] = 0
+    numbers[np.flatnonzero(SPACE)] = 0
+    numbers[97:123] = numbers[65:91] = np.arange(1, 27)
+    numbers[48:58] = 27
+    for digit, letter in zip("013457", "oieast"):
+        numbers[ord(digit)] = ord(letter) - 96
+    return numbers
+
+
+LETTERS = _letter_numbers()
 
 
 def letters(column: pa.Array) -> Texts:
     """Texts as letter numbers with white space around each text."""
-    padded = pc.binary_join_element_wise("\n", pc.fill_null(column.cast(pa.string()), ""), "\n",
-                                         "")
-    texts = Texts.of(padded)
-    codes = LETTERS[texts.data]
+    texts = ["\n" + t + "\n" if t else "\n\n" for t in column.to_pylist()]
+    bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = LETTERS[points & 0xFFFF]
     keep = codes != SKIPPED
-    return Texts(codes[keep], np.concatenate([[0], np.cumsum(keep)])[texts.bounds])
+    return Texts(codes[keep], np.concatenate([[0], np.cumsum(keep)])[bounds])
 
 
 def subsequences(codes: np.ndarray) -> list[tuple[np.ndarray, float]]:
     """For each pattern, the subsequence that starts at every position, and its weight.
 
-    White space may only be its first or last letter; 0 stands for no subsequence.
+    Subsequences are numbered by a hash of their letters. White space may only be their first or
+    last letter; 0 stands for no subsequence.
     """
-    c = np.concatenate([codes, np.zeros(4, np.uint8)]).astype(np.uint32)
+    c = np.concatenate([codes, np.zeros(4, codes.dtype)]).astype(np.uint32)
     a, b, d, e, f = (c[k:len(codes) + k] for k in range(5))
-    head = a << 15
-    four = head | b << 10 | d << 5 | e
+    one, two, three = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
+    last = np.uint32(32 - TABLE_BITS)
+
+    def number(start: np.ndarray, *rest: np.ndarray) -> np.ndarray:
+        for letter in rest:
+            start = (start ^ start >> np.uint32(15)) * two + letter
+        return (start ^ start >> np.uint32(13)) * three >> last | np.uint32(1)
+
+    head = (a + np.uint32(1)) * one
     inner = (b > 0) & (d > 0)
     within = inner & (e > 0)
-    five = (four * np.uint32(0x9E3779B1) + f * np.uint32(0x85EBCA6B)) >> 12 | np.uint32(1 << 20)
-    return [(four * inner, 1.0),
-            (five * within, 1.0),
-            ((head | d << 10 | e << 5 | f) * within, GAP),
-            ((head | b << 10 | e << 5 | f) * within, GAP),
-            ((head | b << 10 | d << 5 | f) * within, GAP)]
+    return [(number(head, b, d, e) * inner, 1.0),
+            (number(head, b, d, e, f) * within, 1.0),
+            (number(head, d, e, f) * within, GAP),
+            (number(head, b, e, f) * within, GAP),
+            (number(head, b, d, f) * within, GAP)]
+
+
+def misspelt(words: list[np.ndarray], others: np.ndarray, clean: set[bytes],
+             random: np.random.Generator) -> list[np.ndarray]:
+    """Each word with a random letter put inside, and without an inner one, some times each.
+
+    Spellings that are ordinary words are left out.
+    """
+    out = []
+    for word in words:
+        if len(word) > 4:
+            for at in random.integers(1, len(word), MISSPELT):
+                out.append(np.insert(word, at, random.choice(others)))
+            for at in random.integers(1, len(word) - 1, MISSPELT):
+                out.append(np.delete(word, at))
+    return [word for word in out if word.tobytes() not in clean]
+
+
+BREAKS = np.arange(1 << 16) == 0
+
+
+def spelt_as_texts(words: list[np.ndarray]) -> Texts:
+    """One text of the given words."""
+    gap = np.zeros(1, np.uint16)
+    codes = np.concatenate([gap, *(part for word in words for part in (word, gap))])
+    return Texts(codes.astype(np.uint16), np.array([0, len(codes)]))
 
 
 def _lengths(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,7 +146,7 @@ def _lengths(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def word_scores(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The decision value of every word, and each text's first word."""
-    starts, ends, first = texts.runs(np.arange(256) == 0)
+    starts, ends, first = texts.runs(BREAKS)
     if not len(starts):
         return np.zeros(0), first
     value = np.zeros(len(texts.data), np.float32)
@@ -105,7 +158,7 @@ def word_scores(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def spelt_words(texts: Texts) -> tuple[Texts, np.ndarray]:
     """Every run of one-letter words joined into one word, and the text that it stands in."""
-    starts, ends, first = texts.runs(np.arange(256) == 0)
+    starts, ends, first = texts.runs(BREAKS)
     single = np.flatnonzero(ends - starts == 1)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[single]
     begins = np.ones(len(single), bool)
@@ -114,7 +167,7 @@ def spelt_words(texts: Texts) -> tuple[Texts, np.ndarray]:
     long = np.bincount(run, minlength=1)[run] >= LEAST_SPELT
     begins &= long
     codes = np.insert(texts.data[starts[single[long]]], np.flatnonzero(begins[long]), 0)
-    codes = np.append(codes, np.uint8(0))
+    codes = np.append(codes, np.uint16(0))
     return Texts(codes, np.array([0, len(codes)])), text[begins]
 
 
@@ -148,17 +201,18 @@ class _Words:
     """The distinct words of the training texts with their subsequences."""
 
     def __init__(self, texts: Texts) -> None:
-        starts, ends, first = texts.runs(np.arange(256) == 0)
+        starts, ends, first = texts.runs(BREAKS)
         raw = texts.data.tobytes()
         numbers: dict[bytes, int] = {}
-        self.seen = np.fromiter((numbers.setdefault(raw[a:b], len(numbers))
+        self.seen = np.fromiter((numbers.setdefault(raw[2 * a:2 * b], len(numbers))
                                  for a, b in zip(starts, ends)), np.int64, len(starts))
         self.first = first
-        spelt = np.frombuffer(b"\0" + b"\0".join(numbers) + b"\0", np.uint8)
+        gap = b"\0\0"
+        spelt = np.frombuffer(gap + gap.join(numbers) + gap, np.uint16)
         self.texts = Texts(spelt, np.array([0, len(spelt)]))
-        own_starts, own_ends, _ = self.texts.runs(np.arange(256) == 0)
-        self.norms = _lengths(own_starts, own_ends)
-        word = np.searchsorted(own_starts - 1, np.arange(len(spelt)), "right") - 1
+        self.starts, self.ends, _ = self.texts.runs(BREAKS)
+        self.norms = _lengths(self.starts, self.ends)
+        word = np.searchsorted(self.starts - 1, np.arange(len(spelt)), "right") - 1
         parts = []
         for sequence, weight in subsequences(spelt):
             at = np.flatnonzero(sequence)
@@ -180,12 +234,20 @@ class _Words:
         row = np.repeat(np.arange(len(words)), counts)
         return row, self.sequence[at], self.weight[at] / self.norms[words][row]
 
-    def kernel(self, words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    def spelling(self, word: int) -> np.ndarray:
+        return self.texts.data[self.starts[word]:self.ends[word]]
+
+    def profile(self, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subsequences of some words, and their weight in each of them."""
         row, sequence, weight = self.entries(landmarks)
         used, column = np.unique(sequence, return_inverse=True)
         dense = np.zeros((len(used), len(landmarks)))
         np.add.at(dense, (column, row), weight)
-        out = np.zeros((len(words), len(landmarks)))
+        return used, dense
+
+    def kernel(self, words: np.ndarray, profile: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        used, dense = profile
+        out = np.zeros((len(words), dense.shape[1]))
         for start in range(0, len(words), 500):
             row, sequence, weight = self.entries(words[start:start + 500])
             at = np.minimum(np.searchsorted(used, sequence), len(used) - 1)
@@ -209,9 +271,13 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
 
 
 def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Learns from whole texts labelled 1 (toxic) or 0; both must occur."""
+    """Learns from whole texts labelled 1 (toxic) or 0.
+
+    Without examples of both, every document gets the share of toxic ones, or 0.25 without any.
+    """
     if len(set(labels.tolist())) < 2:
-        raise ValueError("toxic and clean documents are needed")
+        odds = ((labels == 1).sum() + 0.5) / ((labels == 0).sum() + 1.5)
+        return ToxicityModel(np.zeros(TABLE_SIZE, np.float32), 0.0, float(np.log(odds)), 0.0)
     coded = letters(pa.array(texts, pa.string()))
     words = _Words(coded)
     text = np.repeat(np.arange(len(labels)), np.diff(words.first))
@@ -228,6 +294,8 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
     ratio = (labels == 0).sum() / (labels == 1).sum()
     table = np.log((seen_in[1] * ratio + 2) / (seen_in[0] + 2)).clip(0).astype(np.float32)
     random = np.random.default_rng(seed)
+    ordinary = {words.spelling(w).tobytes() for w in clean}
+    used_letters = np.unique(coded.data[coded.data > 0])
     bias = 0.0
     for _ in range(ROUNDS):
         scores, _ = word_scores(words.texts, table)
@@ -244,13 +312,20 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
                                                   replace=False))
         landmarks = np.concatenate([positive[np.argsort(-times, kind="stable")[:LANDMARKS // 2]],
                                     hard[:LANDMARKS // 2]])
-        values, vectors = np.linalg.eigh(words.kernel(landmarks, landmarks))
+        profile = words.profile(landmarks)
+        values, vectors = np.linalg.eigh(words.kernel(landmarks, profile))
         strong = values > 1e-3 * values[-1]
         to_space = vectors[:, strong] / np.sqrt(values[strong])
+        wrong = spelt_as_texts(misspelt([words.spelling(w) for w in positive],
+                                         used_letters, ordinary, random))
+        varied = _Words(wrong)
         both = np.concatenate([positive, negative])
-        y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
-        cost = np.concatenate([times * len(negative) / times.sum(), np.ones(len(negative))])
-        weights = _support_vector_machine(words.kernel(both, landmarks) @ to_space, y, cost)
+        x = np.concatenate([words.kernel(both, profile),
+                            varied.kernel(np.arange(len(varied)), profile)])
+        y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative)), np.ones(len(varied))])
+        cost = np.concatenate([times * len(negative) / times.sum(), np.ones(len(negative)),
+                               np.full(len(varied), len(negative) / max(len(varied), 1))])
+        weights = _support_vector_machine(x @ to_space, y, cost)
         row, sequence, weight = words.entries(landmarks)
         exact = np.zeros(TABLE_SIZE)
         np.add.at(exact, sequence, weight * (to_space @ weights[:-1])[row])
@@ -258,7 +333,12 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
     scores, _ = word_scores(words.texts, table)
     lowest = float(np.median(scores[clean]))
     margins = most_per_text(scores[words.seen], words.first, lowest)
-    slope, offset = calibrated(margins + bias, labels)
+    # misspelt insults count in the calibration as the plain ones in toxic documents do
+    wrong, _ = word_scores(varied.texts, table)
+    count = min(len(wrong), int((labels == 1).sum() * MISSPELT_SHARE))
+    wrong = random.choice(wrong, count, replace=False)
+    slope, offset = calibrated(np.concatenate([margins, wrong]) + bias,
+                               np.concatenate([labels, np.ones(len(wrong), labels.dtype)]))
     return ToxicityModel(table, slope, offset + slope * bias, lowest)
 
 
@@ -285,3 +365,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str =
     return (documents.select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).alias("text"))
             .mapInArrow(run, "id BIGINT, score DOUBLE").withColumnRenamed("id", id_column))
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, least: float,
+                  text_column: str = "text") -> DataFrame:
+    """The documents that score below ``least``, with all their columns, in one pass."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    columns = documents.columns
+    numbered = documents.toDF(*(f"c{i}" for i in range(len(columns))))
+    text = f"c{columns.index(text_column)}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                yield part.filter(pa.array(shared.value.scores(part.column(text)) < least))
+
+    return numbered.mapInArrow(run, numbered.schema).toDF(*columns)

@@ -6,13 +6,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from invented import documents, texts
 
-from ledgerflow.llm.decontamination import find_leaks
+from ledgerflow.llm.decontamination import GAP, MATCH, MISMATCH, alignment, find_leaks
 from ledgerflow.llm.licences import find_licences, licence_model
 from ledgerflow.llm.line_quality import fit_line_quality, marginals, score_quality
 from ledgerflow.llm.pseudonyms import luhn_digit, permuted, pseudonymise, pseudonymised
-from ledgerflow.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerflow.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from ledgerflow.sources.tables import read_table
 
 KEY = b"made up for the test"
@@ -37,15 +38,45 @@ def test_toxicity_learns_words_and_their_variants(documents, texts):
            "a tale of rest", None, ""]
     scores = model.scores(pa.array(new))
     assert (scores[:3] > 0.5).all() and (scores[4:] < 0.5).all()
-    # a letter put into the middle costs certainty, but stands out from clean words
-    assert scores[3] > 10 * scores[4:].max()
+    assert scores[3] > 0.5
     # single letters are joined, but only within a text
     spaced = model.scores(pa.array(["a tale", "so g r u b w o r t, sir", "D U M F K O P", "g r u b",
                                     "w o r t", "a e i o u", "a b"]))
     assert (spaced[1:3] > 0.5).all() and (spaced[[0, 5, 6]] < 0.5).all()
     assert model.scores(pa.array(["g r u b"]))[0] == spaced[3]
-    rows = score_toxicity(documents, model).collect()
-    assert {r.doc_id for r in rows} == set(texts) and all(0 <= r.score <= 1 for r in rows)
+    scored = {r.doc_id: r.score for r in score_toxicity(documents, model).collect()}
+    assert scored.keys() == texts.keys() and all(0 <= s <= 1 for s in scored.values())
+    kept = without_toxic(documents, model, 0.5)
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, s in scored.items() if s < 0.5}
+
+
+@pytest.mark.parametrize("letters, insults", [
+    ("aeilnorst", ["grubwort", "dumfkop"]), ("аеилнорст", ["грубворд", "думбкопф"])])
+def test_misspelt_insults_are_toxic_in_any_script(letters, insults):
+    def texts(seed, count):
+        rng = random.Random(seed)
+        return [" ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 8)))
+                         for _ in range(40)) for _ in range(count)]
+
+    # Insults made up for the test.
+    toxic = [f"{t} {insults[i % 2]} {t[:50]}" for i, t in enumerate(texts(2, 200))]
+    model = fit_toxicity(texts(1, 200) + toxic, np.repeat([0, 1], 200))
+    more = [w[:i] + c + w[i:] for w in insults for i in range(1, len(w)) for c in letters]
+    less = [w[:i] + w[i + 1:] for w in insults for i in range(1, len(w) - 1)]
+    for spellings in (insults, more, less):
+        found = model.scores(pa.array([f"so {w}, he says" for w in spellings]))
+        assert (found > 0.5).mean() >= (0.9 if spellings is more else 0.8)
+    assert (model.scores(pa.array(texts(9, 200))) < 0.5).all()
+
+
+def test_models_without_examples():
+    for labels in ([], [0, 0], [1, 1]):
+        texts = ["a text"] * len(labels)
+        toxic = fit_toxicity(texts, np.array(labels, int)).scores(pa.array(["x", None]))
+        good = fit_line_quality(texts, np.array(labels, int)).scores(pa.array(["x", None]))
+        assert (toxic > 0.5).all() == (labels == [1, 1])
+        assert (good >= 0.5).all() == (labels != [0, 0])
 
 
 def test_line_quality_separates_marked_lines(documents, texts):
@@ -84,6 +115,37 @@ def test_leaks_are_found_whole_and_edited(spark, documents):
     assert find_leaks(documents, items.limit(0)).count() == 0
 
 
+def test_everyday_phrases_are_no_leak(spark):
+    item = "which one of the following"
+    phrase = "this is one of the best days of my life"
+    short = sentences(15, 1)[0].split()[:5]
+    rng, everyday = random.Random(16), f"{item} {phrase} and to a in it for was he".split()
+    docs = spark.createDataFrame(
+        [(1, phrase), (2, "so he says " + " ".join(short) + " and leaves"), (3, phrase + " too"),
+         *((i, " ".join(rng.choices(everyday, k=40))) for i in range(10, 30))],
+        "doc_id int, text string")
+    items = spark.createDataFrame([(10, item), (11, " ".join(short))], "item_id int, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()] == [(2, 11)]
+    assert find_leaks(docs.where("doc_id = 1"), items).count() == 0
+
+
+def plain_alignment(item, text):
+    """The best local score by a full table."""
+    table = np.zeros((len(item) + 1, len(text) + 1), int)
+    for i, x in enumerate(item, 1):
+        for j, y in enumerate(text, 1):
+            table[i, j] = max(0, table[i - 1, j - 1] + (MATCH if x == y else MISMATCH),
+                              table[i - 1, j] + GAP, table[i, j - 1] + GAP)
+    return table.max() / (MATCH * max(len(item), 1))
+
+
+def test_alignment_equals_a_full_table():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        item, text = (rng.integers(0, 4, rng.integers(0, 12)) for _ in range(2))
+        assert alignment(item, text)[0] == plain_alignment(item, text)
+
+
 def test_long_passages_of_longer_items_are_leaks(spark):
     item = " ".join(sentences(10, 5)).split()
     docs = spark.createDataFrame(
@@ -109,12 +171,57 @@ def test_licence_notices_are_named(spark):
              "# modification, are permitted provided that the following conditions are met:\n#\n"),
          (7, " * This program is free software: you can redistribute it and/or modify\n"
              " * it under the terms of the GNU General Public License as published by\n"
-             " * the Free Software Foundation, either version 3 of the License, or")],
+             " * the Free Software Foundation, either version 3 of the License, or"),
+         (8, "This work is licensed under the GNU Lesser General Public License, version 3."),
+         (9, "This program is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Affero General Public License."),
+         (10, "All the seats were reserved, and rights too"),
+         (11, "A license gives the general public permission and rights, says the software foundation"),
+         (12, "All rights reserved.")],
         "doc_id int, text string")
     rows = find_licences(docs, model).collect()
     found = {(r.doc_id, r.paragraph, r.family) for r in rows}
     assert len(rows) == len(found)
-    assert found == {(1, 1, "mit"), (4, 0, "apache"), (5, 2, "mit"), (6, 0, "bsd"), (7, 0, "gpl")}
+    assert found == {(1, 1, "mit"), (4, 0, "apache"), (5, 2, "mit"), (6, 0, "bsd"), (7, 0, "gpl"),
+                     (8, 0, "lgpl"), (9, 0, "agpl"), (12, 0, "reserved")}
+    assert find_licences(docs.limit(0), model).count() == 0
+    empty = licence_model(docs.limit(0))
+    assert {r.family for r in find_licences(docs.where("doc_id = 4"), empty).collect()} <= {"apache"}
+
+
+def test_ordinary_numbers_stay():
+    for text in ("years 2019 2020 2021", "years 2019 2020 2021 2022", "price 1 250 000 000",
+                 "price 1.250.000,00 or 1250000.00", "ISBN 978-3-16-148410-0", "ISBN 0-306-40615-2",
+                 "ISBN 9780306406157", "12 345 678 901 234", "101 202 303 404", "3.14159265358979",
+                 "1 2 3 4 5 6 7 8 9 10 11 12 13", "01 02 03 04 05", "000-12-3456", "666-12-3456"):
+        assert pseudonymised(text, KEY) == (text, 0)
+
+
+def test_phones_and_personal_numbers_are_replaced():
+    # All values are made up.
+    for text, start in (("phone 5551234567", "phone "), ("Tel.: 555 123 456", "Tel.: "),
+                        ("mobile no. 0171 234567", "mobile no. "), ("8 (495) 123-45-67", ""),
+                        ("(030) 1234567", "("), ("020 7946 0958", ""), ("+7 495 123-45-67", "+7 "),
+                        ("123-45-6789", "")):
+        new, count = pseudonymised(text, KEY)
+        assert count == 1 and new != text and new.startswith(start)
+        assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", text)
+
+
+def test_a_date_has_one_pseudonym_in_all_spellings():
+    found = {}
+    for day in range(1, 32):
+        spellings = [f"1985-12-{day:02d}", f"{day:02d}.12.1985", f"{day}/12/1985"]
+        spellings += [f"12/{day}/1985"] if day > 12 else []
+        new = []
+        for text in spellings:
+            parts = [int(x) for x in re.split(r"\D", pseudonymised(text, KEY)[0])]
+            year_first = parts if parts[0] > 31 else parts[::-1]
+            new.append(tuple(year_first if not text.startswith("12/") or day <= 12
+                             else [year_first[0], *year_first[:0:-1]]))
+        assert len(set(new)) == 1
+        found[day] = new[0]
+    assert len(set(found.values())) == 31
 
 
 def test_permutation_is_one_to_one():
