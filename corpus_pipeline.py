@@ -18,7 +18,7 @@ from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.pseudonyms import pseudonym_key, pseudonymise
 from ledgerflow.llm.queries import TOKENIZER_FILE
 from ledgerflow.llm.text import staged
-from ledgerflow.llm.toxicity import score_toxicity, toxicity_model
+from ledgerflow.llm.toxicity import toxicity_model, without_toxic
 from ledgerflow.sources.tables import read_table
 
 TOXIC = 0.5
@@ -27,8 +27,7 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold, by a model learned from the labelled ones."""
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= TOXIC).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    return without_toxic(docs, model, TOXIC)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
