@@ -1,9 +1,10 @@
 """Places documents on shards by descending a weighted hash tree: region, rack, shard.
 
-At each level every branch draws a number for the document, an exponential one whose rate is
-the branch's weight, and the smallest draw wins. A branch's draw depends on the document, the
-branch's name and its weight alone. So when weights change, documents only move into branches
-that gained and out of those that lost; everything else stays where it is.
+Every shard draws a number for the document, an exponential one whose rate is its weight. A rack
+draws the smallest number of its shards and a region that of its racks, so each branch draws as its
+whole weight says, and at each level the smallest draw wins. A shard's draw depends on the document,
+its number and its weight alone. So when weights change, documents only move into shards that
+gained and out of those that lost; everything else stays where it is.
 
 Placement needs the id alone and no state. All of it is built-in SQL functions, so it runs in
 the scan. Equal ids always meet on one shard; null ids count as one more value.
@@ -31,34 +32,28 @@ def even_topology(shards: int, racks: int = 2, shards_per_rack: int = 4) -> Topo
     return tree
 
 
-def _draw(key: Column, name: str, weight: float) -> Column:
-    hashed = F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 11)
-    return -F.log((hashed + F.lit(1)) / F.lit(float(1 << 53))) / F.lit(float(weight))
+def _draw(key: Column, shard: int, weight: float) -> Column:
+    """The shard's draw, with its number."""
+    hashed = F.shiftrightunsigned(F.xxhash64(key, F.lit(f"shard-{shard}")), 11)
+    drawn = -F.log((hashed + F.lit(1)) / F.lit(float(1 << 53))) / F.lit(float(weight))
+    return F.struct(drawn.alias("draw"), F.lit(shard).alias("shard"))
 
 
-def _winner(draws: list[tuple[Column, Column]]) -> Column:
-    """The value with the smallest draw."""
-    if len(draws) == 1:
-        return draws[0][1]
-    return F.least(*(F.struct(d.alias("draw"), v.alias("value")) for d, v in draws))["value"]
+def _winner(draws: list[Column]) -> Column:
+    return F.least(*draws) if len(draws) > 1 else draws[0]
 
 
 def shard_of(key: Column, topology: Topology) -> Column:
     """The shard of a key. Branches without weight get nothing."""
     regions = []
-    for region, racks in topology.items():
-        choices = []
-        for rack, shards in racks.items():
-            leaves = [(_draw(key, f"shard-{s}", w), F.lit(s)) for s, w in shards.items() if w > 0]
-            if leaves:
-                weight = sum(w for w in shards.values() if w > 0)
-                choices.append((_draw(key, rack, weight), _winner(leaves), weight))
-        if choices:
-            weight = sum(w for *_, w in choices)
-            regions.append((_draw(key, region, weight), _winner([c[:2] for c in choices])))
+    for racks in topology.values():
+        drawn = [[_draw(key, s, w) for s, w in shards.items() if w > 0]
+                 for shards in racks.values()]
+        if any(drawn):
+            regions.append(_winner([_winner(leaves) for leaves in drawn if leaves]))
     if not regions:
         raise ValueError("no shard has any weight")
-    return _winner(regions)
+    return _winner(regions)["shard"]
 
 
 def numbered(rows: DataFrame, group: str, order: str, name: str = "slot") -> DataFrame:
@@ -80,7 +75,10 @@ def numbered(rows: DataFrame, group: str, order: str, name: str = "slot") -> Dat
 
 def assign_shards(documents: DataFrame, topology: Topology, id_column: str = "doc_id",
                   grown: Topology | None = None) -> DataFrame:
-    """All columns with ``shard`` and, if a grown topology is given, ``grown_shard``."""
+    """All columns with ``shard`` and, if a grown topology is given, ``grown_shard``.
+
+    Columns that already have these names are replaced.
+    """
     placed = documents.withColumn("shard", shard_of(F.col(id_column), topology))
     return placed if grown is None else placed.withColumn(
         "grown_shard", shard_of(F.col(id_column), grown))

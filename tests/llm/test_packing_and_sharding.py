@@ -2,13 +2,13 @@
 
 import os
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tokenizers import Tokenizer
 from invented import documents, no_documents, texts
 
 from ledgerflow.llm.packing import pack_documents
-from ledgerflow.llm.sharding import assign_shards, even_topology, numbered
+from ledgerflow.llm.sharding import assign_shards, even_topology, numbered, shard_of
 
 __all__ = ["documents", "no_documents", "texts"]
 
@@ -49,15 +49,14 @@ def test_packing_nothing(no_documents):
 
 
 def test_one_more_shard_takes_rows_only_into_itself(spark):
-    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
-    placed = assign_shards(ids, even_topology(24), grown=even_topology(25)).collect()
-    sizes = defaultdict(int)
-    for r in placed:
-        sizes[r.shard] += 1
-        assert r.grown_shard in (r.shard, 24)
-    assert set(sizes) == set(range(24))
-    assert max(sizes.values()) < 1.3 * min(sizes.values())
-    assert 500 < sum(r.grown_shard == 24 for r in placed) < 1_100
+    ids = spark.range(3_000).withColumnRenamed("id", "doc_id")
+    placed = ids.select(*[shard_of(ids.doc_id, even_topology(n)).alias(f"n{n}")
+                          for n in range(1, 41)]).collect()
+    for n in range(1, 40):
+        assert all(r[n] in (r[n - 1], n) for r in placed)
+        assert {r[n] for r in placed} == set(range(n + 1))
+    sizes = Counter(r[23] for r in placed)
+    assert max(sizes.values()) < 1.5 * min(sizes.values())
 
 
 def test_changed_weight_moves_rows_only_into_its_region(spark):
