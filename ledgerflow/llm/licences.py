@@ -65,8 +65,9 @@ CONFIRMED_PAIRS = 0.5
 #: Paragraphs with a smaller share of every notice are ordinary, whatever they speak of.
 ORDINARY = 0.5
 #: Frequent words, which would let too many paragraphs through.
-FREQUENT = {"any", "are", "following", "free", "person", "that", "the", "this", "under", "with",
-            "without", "work", "you", "part", "use", "all", "can", "not", "may", "terms"}
+FREQUENT = {"a", "all", "and", "any", "are", "be", "by", "can", "following", "free", "in", "is", "it",
+            "may", "no", "not", "of", "or", "part", "person", "terms", "that", "the", "this", "to",
+            "under", "use", "with", "without", "work", "you"}
 #: Lines over which a notice may be wrapped.
 WRAPPED_LINES = 4
 #: Share of ordinary paragraphs that may reach the probability from which a family counts.
