@@ -17,6 +17,7 @@ NOT_TABLE_JOBS = {
     "revenue_stream_typed_load", "revenue_stream_quarantine", "project_share_stream",
     "call_export_stream_load", "call_export_stream_quarantine", "partner_batch_stream_load",
     "partner_batch_stream_verdicts", "partner_batch_late_files", "partner_identity_groups",
+    "partner_batch_silence_verdicts", "call_table_upload", "monthly_units_change_points",
 }
 TABLE_JOBS = [n for n in job_names() if n not in NOT_TABLE_JOBS]
 
