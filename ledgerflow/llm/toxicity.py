@@ -270,6 +270,19 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
     return weights
 
 
+def _boundary(margins: np.ndarray, labels: np.ndarray, least: float) -> float:
+    """The margin from which a document is toxic: ``least``, or more if that errs less.
+
+    Tolerance for misspelt insults must not make an ordinary word toxic that comes close to one.
+    """
+    known = np.unique(margins[margins > least])
+    choices = np.concatenate([[least], (known[1:] + known[:-1]) / 2])
+    clean, toxic = (np.sort(margins[labels == label]) for label in (0, 1))
+    errors = (1 - np.searchsorted(clean, choices) / len(clean)
+              + np.searchsorted(toxic, choices) / len(toxic))
+    return float(choices[errors.argmin()])
+
+
 def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Learns from whole texts labelled 1 (toxic) or 0.
 
@@ -339,6 +352,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, seed: int = 7) -> Toxicit
     wrong = random.choice(wrong, count, replace=False)
     slope, offset = calibrated(np.concatenate([margins, wrong]) + bias,
                                np.concatenate([labels, np.ones(len(wrong), labels.dtype)]))
+    offset = -slope * _boundary(margins + bias, labels, -offset / slope)
     return ToxicityModel(table, slope, offset + slope * bias, lowest)
 
 
