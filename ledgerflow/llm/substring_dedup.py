@@ -3,14 +3,16 @@
 A passage counts from ``span`` consecutive words on. Documents are not compared with the
 whole corpus; their windows go to shards by content:
 
-1. Every window of ``span`` words is filed under its smallest five-word sequence, its
+1. Every window of ``span`` words is filed under its smallest ten-word sequence, its
    anchor. Equal windows have equal anchors, and neighbouring windows mostly share theirs.
+   Windows with one anchor make a stretch; long stretches are cut.
 2. Only stretches whose anchor occurs in two different texts travel to a shard, by anchor.
    Exact copies are settled by the text's hash alone.
 3. Each shard builds an FM-index of its stretches and searches every window in it. A window
    that occurs in a smaller document is covered.
-4. An anchor with very many stretches is dealt over several shards. What each of them holds
-   first is then compared across these shards by the window's hash.
+4. An anchor with very many words is dealt over several shards, so no shard grows with one
+   repetitive text or one common passage. What each of them holds first is then compared
+   across these shards by the window's hash.
 
 Null texts have no words. Windows are judged on the input, not on what is left, and each
 covered word goes. Ids are whole numbers and don't repeat; columns other than the two named
@@ -29,17 +31,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.fm_index import FMIndex
-from ledgerflow.llm.text import (Texts, signed, slices, slot_count, span_hashes, staged, windows)
+from ledgerflow.llm.text import (BYTE_VALUES, SPACE, Texts, signed, slices, slot_count,
+                                 span_hashes, staged, windows)
 from ledgerflow.operators.joins import dimension
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 10
 #: Backward steps of a search; the span is cut into so many symbols.
 STEPS = 5
-#: Stretches of one anchor that a shard takes, and words that a shard takes in all.
-SHARD_STRETCHES = 5_000
+#: Words that a shard takes in all, about; one anchor fills a quarter of them at most.
 SHARD_WORDS = 1_000_000
+#: Bytes that stand for a longer word when it travels: the hexadecimal digits of its hash.
+DIGITS = 16
+HEXADECIMAL = np.frombuffer(b"0123456789abcdef", np.uint8)
+SPACE_BYTE = np.uint8(0x20)
 
 STRETCH = "STRUCT<anchor: BIGINT, start: INT, words: INT>"
 OUTLINE = f"id BIGINT, n_words BIGINT, key BIGINT, stretches ARRAY<{STRETCH}>"
@@ -54,9 +60,9 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + reach], values[width - reach:])
 
 
-def stretches(words: np.ndarray, first: np.ndarray, span: int
+def stretches(words: np.ndarray, first: np.ndarray, span: int, most: int = SHARD_WORDS // 100
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: text, anchor, first word in the text, words."""
+    """Runs of up to ``most`` windows with one anchor: text, anchor, first word, words."""
     n = len(words) - span + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
@@ -70,17 +76,18 @@ def stretches(words: np.ndarray, first: np.ndarray, span: int
         return fits, anchors[fits], fits, fits
     anchors, text = anchors[fits], text[fits]
     new = np.flatnonzero(np.concatenate(
-        [[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]))
+        [[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])
+        | ((fits - first[text]) % most == 0))
     lengths = np.diff(np.append(new, len(fits))) + span - 1
     return text[new], anchors[new], fits[new] - first[text[new]], lengths
 
 
-def _outlines(span: int):
+def _outlines(span: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, first = Texts.of(part.column("text")).words()
-                text, anchors, starts, lengths = stretches(words, first, span)
+                text, anchors, starts, lengths = stretches(words, first, span, most)
                 cuts = np.searchsorted(text, np.arange(len(first))).astype(np.int32)
                 items = pa.StructArray.from_arrays(
                     [pa.array(signed(anchors)), pa.array(starts.astype(np.int32)),
@@ -93,29 +100,48 @@ def _outlines(span: int):
     return run
 
 
-def _stretch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of the chosen stretches, one row each.
+def _short_words(texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts with short words and one blank between them.
 
-    They travel as 32-bit hashes: all 50 words of two windows must agree, so the one risk is
-    a single exchanged word with the same hash, a chance of 2**-32 per edit.
+    Returns the bytes, where each word starts in them (and where the last one ends), and each
+    text's first word. A word of over ``DIGITS`` bytes becomes the digits of its hash, so it
+    doesn't travel in full with every stretch around it.
     """
+    starts, ends, first = texts.runs(SPACE)
+    data = np.append(texts.data, SPACE_BYTE)
+    long = np.flatnonzero(ends - starts > DIGITS)
+    if len(long):
+        hashes = span_hashes(BYTE_VALUES[texts.data], starts[long], ends[long])
+        shifts = np.arange(4 * DIGITS - 4, -1, -4, dtype=np.uint64)
+        data[starts[long][:, None] + np.arange(DIGITS)] = HEXADECIMAL[
+            (hashes[:, None] >> shifts & np.uint64(15)).astype(np.int64)]
+        ends = np.minimum(ends, starts + DIGITS)
+    parted = np.ones(len(starts), bool)  # no blank follows a text's last word
+    parted[first[1:][first[1:] > first[:-1]] - 1] = False
+    data[ends[parted]] = SPACE_BYTE
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends + parted] -= 1
+    kept = data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+    return kept.tobytes(), np.append(0, np.cumsum(ends - starts + parted)), first
+
+
+def _stretch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the chosen stretches, one row each."""
     for batch in batches:
         for part in slices(batch, "text"):
-            words, first = Texts.of(part.column("text")).words()
+            data, at, first = _short_words(Texts.of(part.column("text")))
             chosen = part.column("chosen")
             items = chosen.flatten()
-            counts = np.diff(chosen.offsets.to_numpy())
-            starts = items.field("start").to_numpy() + np.repeat(first[:-1], counts)
-            lengths = items.field("words").to_numpy().astype(np.int64)
-            ends = np.cumsum(lengths)
-            at = np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())
+            owner = np.repeat(np.arange(part.num_rows), np.diff(chosen.offsets.to_numpy()))
+            start = items.field("start").to_numpy() + first[owner]
+            end = start + items.field("words").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+                [part.column("id").take(pa.array(owner)),
                  items.field("start"), items.field("shard"), items.field("parts"),
-                 pa.ListArray.from_arrays(
-                     pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                     pa.array((words[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                ["id", "start", "shard", "parts", "words"])
+                 pa.array([data[a:b].decode() for a, b in zip(at[start].tolist(), at[end].tolist())],
+                          pa.string())],
+                ["id", "start", "shard", "parts", "passage"])
 
 
 def _search_shard(span: int):
@@ -124,10 +150,7 @@ def _search_shard(span: int):
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("start", "ascending")])
-        lists = table.column("words").combine_chunks()
-        first = lists.offsets.to_numpy().astype(np.int64)
-        words = lists.values.to_numpy()[first[0]:first[-1]].view(np.uint32).astype(np.uint64)
-        first = first - first[0]
+        words, first = Texts.of(table.column("passage").combine_chunks()).words()
         owners, begin = table.column("id").to_numpy(), table.column("start").to_numpy()
         divided = table.column("parts").to_numpy() > 1
         symbols, ends = windows(words, first, step)
@@ -179,41 +202,43 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id",
                              text_column: str = "text", span: int = 50,
-                             shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
+                             shard_words: int = SHARD_WORDS) -> DataFrame:
     """``id_column, n_words, n_removed, kept``: what is left of each text, joined by blanks."""
     if span % STEPS or span < 2 * ANCHOR_WORDS:
         raise ValueError(f"span must be a multiple of {STEPS}, {2 * ANCHOR_WORDS} at least")
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).alias("text"))
-    outlines = staged(texts.mapInArrow(_outlines(span), OUTLINE), "passage-outlines")
+    outlines = staged(texts.mapInArrow(_outlines(span, max(1, shard_words // 100)), OUTLINE),
+                      "passage-outlines")
     long = outlines.where(F.col("n_words") >= span)
-    originals = long.groupBy("key", "n_words").agg(F.min("id").alias("id"))
-    copies = (long.select("id", "key", "n_words")
-              .join(originals.withColumnRenamed("id", "original"), ["key", "n_words"])
-              .select("id", (F.col("id") != F.col("original")).alias("copy")))
-    copies = staged(copies, "passage-copies")
+    originals = staged(long.groupBy("key", "n_words")
+                       .agg(F.min("id").alias("original"), F.max("id").alias("last"))
+                       .where("original < last").drop("last"), "passage-originals")
+    copies = staged(long.select("id", "key", "n_words")
+                    .join(dimension(originals), ["key", "n_words"])
+                    .where("id != original").select("id"), "passage-copies")
 
-    found = (long.join(copies.where("not copy"), "id")
+    found = (long.join(dimension(copies), "id", "left_anti")
              .select("id", "key", F.inline("stretches")))
     anchors = (found.groupBy("anchor")
                .agg(F.min("key").alias("low"), F.max("key").alias("high"),
-                    F.count(F.lit(1)).alias("times"), F.sum("words").alias("total"))
+                    F.sum("words").alias("total"))
                .where("low < high")
                .select("anchor", "total",
-                       F.expr(f"int(1 + times div {shard_stretches})").alias("parts")))
+                       F.expr(f"int(1 + 4 * total div {shard_words})").alias("parts")))
     anchors = staged(anchors, "passage-anchors")
     total = anchors.agg(F.sum("total")).first()[0] or 0
-    shards = max(4 * slot_count(spark), total // SHARD_WORDS)
+    shards = max(4 * slot_count(spark), total // shard_words)
     chosen = (found.join(anchors, "anchor")
-              .withColumn("shard", F.expr(f"if(parts > 1, xxhash64(anchor, pmod(hash(id), parts)),"
+              .withColumn("shard", F.expr(f"if(parts > 1, xxhash64(anchor, pmod(hash(id, start), parts)),"
                                           f" pmod(xxhash64(anchor), {shards}))"))
               .groupBy("id").agg(F.collect_list(F.struct("start", "words", "shard", "parts"))
                                  .alias("chosen")))
     searched = staged(
         texts.join(dimension(chosen), "id")
-        .mapInArrow(_stretch_words, "id BIGINT, start INT, shard BIGINT, parts INT,"
-                                    " words ARRAY<INT>")
+        .mapInArrow(_stretch_texts, "id BIGINT, start INT, shard BIGINT, parts INT,"
+                                    " passage STRING")
         .groupBy("shard")
         .applyInArrow(_search_shard(span), "id BIGINT, start INT, words INT, window BIGINT"),
         "passage-matches")
@@ -223,7 +248,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id",
     later = (first.join(earlier, "window").where("id > smallest").select("id", "start", "words"))
     covered = (searched.where("window is null").select("id", "start", "words").union(later)
                .groupBy("id").agg(F.collect_set(F.struct("start", "words")).alias("covered")))
-    notes = (copies.where("copy").select("id", "copy", F.lit(None).cast(
+    notes = (copies.select("id", F.lit(True).alias("copy"), F.lit(None).cast(
         "array<struct<start:int,words:int>>").alias("covered"))
         .union(covered.select("id", F.lit(False), "covered")))
     notes = staged(notes, "passage-notes")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from invented import documents, invented_words, no_documents, texts
 
-from ledgerflow.llm import jaccard_join
+from ledgerflow.llm import jaccard_join, substring_dedup
 from ledgerflow.llm.jaccard_join import similar_groups
 from ledgerflow.llm.prefix_tree import PrefixTree, in_common_order
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
@@ -107,11 +107,36 @@ def passages_by_windows(texts: dict, span: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize("span, shard_stretches", [(50, 5_000), (50, 3), (20, 5_000)])
-def test_repeated_passages_match_all_windows(documents, texts, span, shard_stretches):
-    found = remove_repeated_passages(documents, span=span, shard_stretches=shard_stretches)
+@pytest.mark.parametrize("span, shard_words", [(50, 1_000_000), (50, 800), (20, 1_000_000)])
+def test_repeated_passages_match_all_windows(documents, texts, span, shard_words):
+    found = remove_repeated_passages(documents, span=span, shard_words=shard_words)
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == passages_by_windows(texts, span)
 
 
+def test_repetitive_texts_fill_no_task(spark, tmp_path, monkeypatch):
+    """Long texts of one word or one phrase have a single anchor, yet many tasks share them."""
+    phrase, long_word = invented_words(8, 7), "x" * 40
+    texts = {1: "again " * 9_000, 2: "again " * 12_000 + "end", 3: " ".join(phrase * 1_500),
+             4: " ".join(["start"] + phrase * 1_000), 5: f"{long_word}a again " * 3_000,
+             6: f"{long_word}b again " * 3_000, 7: f"\n{long_word}a \t again " * 2_000}
+    search = substring_dedup._search_shard
+
+    def watched(span):
+        run = search(span)
+
+        def noting(table):
+            words = sum(len(passage.split()) for passage in table.column("passage").to_pylist())
+            (tmp_path / uuid4().hex).write_text(str(words))
+            return run(table)
+        return noting
+
+    monkeypatch.setattr(substring_dedup, "_search_shard", watched)
+    found = remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id INT, text STRING"),
+                                     shard_words=20_000)
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == passages_by_windows(texts, 50)
+    received = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert sum(received) > 40_000 and max(received) < 20_000
+
+
 def test_repeated_passages_of_nothing(no_documents):
     assert remove_repeated_passages(no_documents).count() == 0
