@@ -17,6 +17,7 @@ from ledgerflow.plans import (
     approx,
     audits,
     baskets,
+    call_hours,
     clean_sales,
     level_shifts,
     loads,
@@ -27,6 +28,7 @@ from ledgerflow.plans import (
     price_tiers,
     refresh,
     reports,
+    returned_goods,
     strict_load,
     typed,
 )
@@ -383,6 +385,15 @@ def clean_sales_load(spark: SparkSession, tables: str | None) -> DataFrame:
 # ---------------------------------------------------------------- products, names and prices
 
 
+def returns_matched_to_sales(spark: SparkSession, tables: str | None) -> DataFrame:
+    return returned_goods.returns_matched_to_sales(*_t(spark, tables, "revenue"))
+
+
+def call_hour_load(spark: SparkSession, tables: str | None) -> DataFrame:
+    return call_hours.call_hour_load(*_t(spark, tables, "call_times", "call_history"),
+                                     call_export_load(spark, tables))
+
+
 def products_bought_together(spark: SparkSession, tables: str | None) -> DataFrame:
     return baskets.products_bought_together(*_t(spark, tables, "revenue"))
 

@@ -11,6 +11,7 @@ from ledgerflow.plans import (
     names,
     price_tiers,
     reports,
+    returned_goods,
     strict_load,
     typed,
 )
@@ -21,7 +22,7 @@ from helpers import bag, duckdb_rows
 CASES = sorted(
     (name[: -len("_SQL")].lower(), getattr(module, name))
     for module in (reports, metrics, typed, audits, clean_sales, baskets, names, price_tiers,
-                   strict_load)
+                   strict_load, returned_goods)
     for name in dir(module) if name.endswith("_SQL") and not name.startswith("_"))
 
 
