@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import sale_time
 from ledgerflow.operators.joins import dimension
+from ledgerflow.session import staged
 
 IMPORTANT = "высокая"
 TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
@@ -67,7 +68,9 @@ def call_hour_load(call_times: DataFrame, *loaded_calls: DataFrame) -> DataFrame
     important = links[0]
     for more in links[1:]:
         important = important.union(more)
-    important = important.dropna().distinct().withColumn("is_important", F.lit(True))
+    # written once, since the size check and the join both read it
+    important = staged(important.dropna().distinct().withColumn("is_important", F.lit(True)),
+                       "important_links")
     counts = (calls.groupBy("hour", "hour_number", "link")
               .agg(F.count(F.lit(1)).alias("calls"),
                    F.count_if(F.col("seconds") == 0).alias("unanswered"))
