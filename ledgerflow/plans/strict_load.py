@@ -17,7 +17,7 @@ from ledgerflow.operators.quality import unreadable
 from ledgerflow.plans.audits import REVENUE_CHECKS
 from ledgerflow.plans.metrics import AMOUNT_TYPE, line_amount
 from ledgerflow.plans.sql_rules import blank_sql, decimal_sql, time_sql, whole_sql
-from ledgerflow.plans.typed import REVENUE_COLUMNS
+from ledgerflow.plans.typed import distinct_sales
 from ledgerflow.session import staged
 
 
@@ -35,7 +35,7 @@ def strict_document_load(revenue: DataFrame, sales_path: str, quarantine_path: s
     Equal rows are one line. Both paths must be new. Lines are summed per document in each task
     first, so a document with very many lines is no single task's burden.
     """
-    lines = staged(revenue.select(*REVENUE_COLUMNS).distinct(), "strict_document_lines")
+    lines = staged(distinct_sales(revenue), "strict_document_lines")
     bad = [F.coalesce(unreadable(c, kind), F.lit(False)).alias(f"bad_{c}")
            for c, kind in REVENUE_CHECKS]
     failed = F.array_compact(F.array(*[F.when(F.col(f"bad_{c}"), F.lit(c))

@@ -7,7 +7,8 @@ by ``ledgerflow.sinks.tables``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
     calendar_day,
@@ -24,6 +25,7 @@ from ledgerflow.plans.reports import (
     text_prefilter,
 )
 from ledgerflow.plans.sql_rules import decimal_sql, list_price_sql, time_sql, whole_sql
+from ledgerflow.session import dealt
 
 REVENUE_COLUMNS = ["index", "id_guid", "date_sale", "warehouse", "registr", "partner_code",
                    "count", "price_deal"]
@@ -76,6 +78,18 @@ def revenue_text_range_rows(revenue: DataFrame, years=(2020, 2021)) -> DataFrame
     return filter_ranges(revenue, "date_sale", ranges).select(*REVENUE_COLUMNS)
 
 
+def distinct_sales(revenue: DataFrame, *sums: Column) -> DataFrame:
+    """Each distinct sales row once (all columns, NULL equal to NULL), with sums over its copies.
+
+    Lines of one document that stand close together in the table stay together, since they
+    compress well; a document with very many lines is still dealt to many tasks.
+    """
+    near = F.shiftright("index", 10).alias("_near")
+    rows = dealt(revenue.select(*REVENUE_COLUMNS, near), "registr", "_near")
+    return (rows.groupBy(*REVENUE_COLUMNS, "_near").agg(*sums) if sums else rows.distinct()
+            ).drop("_near")
+
+
 def revenue_distinct_rows(revenue: DataFrame) -> DataFrame:
     """The sales table without exact repeated rows (all columns, NULL equal to NULL)."""
     return revenue.select(*REVENUE_COLUMNS).distinct()
