@@ -43,3 +43,19 @@ def test_equal_rows_are_one_whatever_is_null(spark):
     rows = [(1, None, None, None, "d", None, None, None), (1025, "g", "", " ", "d", None, "1", None)]
     found = typed.distinct_sales(spark.createDataFrame(rows * 3, SALES)).collect()
     assert sorted(map(tuple, found)) == rows
+
+
+def test_name_keys_are_those_of_the_remaining_characters():
+    def keys(text: str) -> dict[str, int]:
+        found = names._remainders(np.array([[ord(c) for c in text]], dtype="<u4").reshape(1, -1))[0]
+        gone = [g for n in range(3) for g in combinations(range(len(text)), n)]
+        left = ["".join(c for i, c in enumerate(text) if i not in g) for g in gone]
+        assert len(found) == len(left)
+        return dict(zip(left, found.tolist()))
+
+    all_keys = [keys(t) for t in ("", "a", "ab", "abcab", "bacab", "\u0436\U0001f600abc")]
+    known = {}
+    for some in all_keys:
+        for left, key in some.items():
+            assert known.setdefault(left, key) == key
+    assert len(set(known.values())) == len(known)
