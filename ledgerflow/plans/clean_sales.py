@@ -17,20 +17,22 @@ from ledgerflow.operators.quality import failing_fields
 from ledgerflow.plans.audits import ANY_FIELD_UNREADABLE, REVENUE_CHECKS
 from ledgerflow.plans.metrics import AMOUNT_TYPE, line_amount
 from ledgerflow.plans.sql_rules import decimal_sql, time_sql, whole_sql
-from ledgerflow.plans.typed import REVENUE_COLUMNS
+from ledgerflow.plans.typed import REVENUE_COLUMNS, distinct_sales
 from ledgerflow.session import fresh_work_dir, path_exists
 
+#: Sales are mostly text and hashes, which take far less room this way than in Spark's default.
+COMPRESSION = "zstd"
+
 
 def judged_sales(revenue: DataFrame, partners: DataFrame) -> DataFrame:
     """Each distinct sale with its copies, and why it can't load (``reason``, NULL if it can)."""
-    sales = revenue.groupBy(*REVENUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    sales = distinct_sales(revenue, F.count(F.lit(1)).alias("copies"))
     codes = (partners.select("partner_code").where(F.col("partner_code").isNotNull()).distinct()
              .withColumn("known", F.lit(True)))
     unknown = F.col("partner_code").isNotNull() & F.col("known").isNull()
     failed = failing_fields(REVENUE_CHECKS)
     return (sales.join(dimension(codes), "partner_code", "left")
-            .select(F.sha2(F.to_json(F.struct(*REVENUE_COLUMNS)), 256).alias("sale_id"),
-                    *REVENUE_COLUMNS, "copies", failed.alias("failed"),
+            .select(*REVENUE_COLUMNS, "copies", failed.alias("failed"),
                     F.when(F.size(failed) > 0, "unreadable")
                     .when(unknown, "unknown_partner").alias("reason")))
 
@@ -41,21 +43,23 @@ def _append_new(rows: DataFrame, path: str) -> None:
     if path_exists(spark, path):
         held = spark.read.schema(rows.schema).parquet(path).select("sale_id")
         rows = rows.join(held, "sale_id", "left_anti")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=COMPRESSION)
 
 
 def clean_sales_load(revenue: DataFrame, partners: DataFrame, sales_path: str,
                      quarantine_path: str) -> DataFrame:
     """Loads the sales and returns, per month, what became of every row."""
     folder = fresh_work_dir(revenue.sparkSession, "clean_sales_load")
-    judged_sales(revenue, partners).write.parquet(folder)
+    judged_sales(revenue, partners).write.parquet(folder, compression=COMPRESSION)
     judged = revenue.sparkSession.read.parquet(folder)
+    # the hashes hardly compress, so they are made when they are needed instead of being kept
+    sale_id = F.sha2(F.to_json(F.struct(*REVENUE_COLUMNS)), 256).alias("sale_id")
     loads = F.col("reason").isNull()
     units, price = whole_number("count"), plain_decimal("price_deal")
     _append_new(judged.where(loads).select(
-        "sale_id", "index", "id_guid", sale_time("date_sale").alias("sale_time"), "warehouse",
+        sale_id, "index", "id_guid", sale_time("date_sale").alias("sale_time"), "warehouse",
         "registr", "partner_code", units.alias("units"), price.alias("price_deal")), sales_path)
-    _append_new(judged.where(~loads).select("sale_id", *REVENUE_COLUMNS, "reason", "failed"),
+    _append_new(judged.where(~loads).select(sale_id, *REVENUE_COLUMNS, "reason", "failed"),
                 quarantine_path)
 
     def sales(condition: Column) -> Column:

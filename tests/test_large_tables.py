@@ -39,6 +39,18 @@ def test_strict_load_finds_distinct_lines_after_dealing(spark, sf0001, kept):
     assert not sums_before_dealing(kept["strict_document_lines"])
 
 
+def test_clean_sales_are_written_compactly(spark, tmp_path):
+    revenue = spark.createDataFrame([(i, "g", "2021-01-10", "W", "d", "P", "2", "1.50")
+                                     for i in (1, 1, 2)], SALES)
+    partners = spark.createDataFrame([("P",)], "partner_code string")
+    assert "sale_id" not in clean_sales.judged_sales(revenue, partners).columns
+    found = clean_sales.clean_sales_load(revenue, partners, str(tmp_path / "s"), str(tmp_path / "q"))
+    assert [(r.rows, r.repeats, r.loaded) for r in found.collect()] == [(3, 1, 2)]
+    columns = [pq.ParquetFile(f).metadata.row_group(0).column(0)
+               for f in (tmp_path / "s").glob("*.parquet") if pq.ParquetFile(f).metadata.num_rows]
+    assert {c.compression for c in columns} == {"ZSTD"}
+
+
 def test_equal_rows_are_one_whatever_is_null(spark):
     rows = [(1, None, None, None, "d", None, None, None), (1025, "g", "", " ", "d", None, "1", None)]
     found = typed.distinct_sales(spark.createDataFrame(rows * 3, SALES)).collect()
