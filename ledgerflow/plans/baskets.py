@@ -4,7 +4,7 @@ Two products belong together once for every sales document that holds both. Coun
 means looking at all pairs of a document, which grows with the square of its products. Ordinary
 documents are settled where they lie. Large ones are cut into blocks of products first, and every
 pair of blocks is a task's work of its own, so a document with tens of thousands of products keeps
-the whole cluster busy. Counts are summed per pair in each task before anything is shuffled.
+the whole cluster busy. Pairs are dealt out evenly and counted there, since most of them are rare.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ledgerflow.functions import whole_number
 from ledgerflow.operators.joins import dimension
 from ledgerflow.operators.summaries import share_percent
 from ledgerflow.plans.sql_rules import share_sql, whole_sql
-from ledgerflow.session import staged
+from ledgerflow.session import dealt, staged
 
 #: Products of a document that are paired in one place; larger documents are cut.
 BLOCK = 500
@@ -26,7 +26,7 @@ def _pairs(lines: DataFrame, block: int) -> DataFrame:
     """Each pair ``a < b`` of product numbers once per document (``registr``) that holds both."""
     spark = lines.sparkSession
     count = F.count(F.lit(1)).over(Window.partitionBy("registr"))
-    blocks = (lines.withColumn("n", count).where(F.col("n") > 1)
+    blocks = (dealt(lines, "registr").withColumn("n", count).where(F.col("n") > 1)
               .withColumn("blocks", F.ceil(F.col("n") / block))
               .groupBy("registr", "blocks", (F.col("number") % F.col("blocks")).alias("block"))
               .agg(F.collect_list("number").alias("products")))
@@ -54,20 +54,21 @@ def products_bought_together(revenue: DataFrame, most: int = 5, block: int = BLO
     A document holds a product when one of its lines sells at least one unit of it. Ties go to
     the smaller product id. ``share_pct`` is the share of the product's documents.
     """
-    held = staged(revenue.where(F.col("registr").isNotNull() & F.col("id_guid").isNotNull()
-                                & (whole_number("count") > 0))
-                  .select("registr", "id_guid").distinct(), "held_products")
+    sold = revenue.where(F.col("registr").isNotNull() & F.col("id_guid").isNotNull()
+                         & (whole_number("count") > 0)).select("registr", "id_guid")
+    held = staged(dealt(sold, "registr", "id_guid").distinct(), "held_products")
     # numbers in the order of the ids stand for them from here on
     products = staged(held.groupBy("id_guid").agg(F.count(F.lit(1)).alias("holds"))
                       .orderBy("id_guid").withColumn("number", F.monotonically_increasing_id()),
                       "product_numbers")
     lines = held.join(dimension(products.select("id_guid", "number")), "id_guid").select(
         "registr", "number")
-    shared = _pairs(lines, block).groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"))
+    shared = dealt(_pairs(lines, block), "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"))
     sides = F.explode(F.array(F.struct(F.col("a").alias("number"), F.col("b").alias("other")),
                               F.struct(F.col("b").alias("number"), F.col("a").alias("other"))))
     order = Window.partitionBy("number").orderBy(F.desc("documents"), "other")
-    best = (shared.select(sides.alias("pair"), "documents").select("pair.*", "documents")
+    ranked = shared.select(sides.alias("pair"), "documents").select("pair.*", "documents")
+    best = (dealt(ranked, "number")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most))
     others = products.select(F.col("number").alias("other"), F.col("id_guid").alias("other_id_guid"))
     return (best.join(dimension(products), "number").join(dimension(others), "other")

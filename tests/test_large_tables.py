@@ -39,6 +39,12 @@ def test_strict_load_finds_distinct_lines_after_dealing(spark, sf0001, kept):
     assert not sums_before_dealing(kept["strict_document_lines"])
 
 
+def test_product_pairs_are_counted_after_dealing(spark, sf0001):
+    plan = executed_plan(jobs.products_bought_together(spark, sf0001)).splitlines()
+    dealt = next(i for i, line in enumerate(plan) if re.search(r"hashpartitioning\(a#\d+L?, b#", line))
+    assert "Aggregate" not in plan[dealt + 1]
+
+
 def test_clean_sales_are_written_compactly(spark, tmp_path):
     revenue = spark.createDataFrame([(i, "g", "2021-01-10", "W", "d", "P", "2", "1.50")
                                      for i in (1, 1, 2)], SALES)
