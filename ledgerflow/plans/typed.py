@@ -91,8 +91,8 @@ def distinct_sales(revenue: DataFrame, *sums: Column) -> DataFrame:
 
 
 def revenue_distinct_rows(revenue: DataFrame) -> DataFrame:
-    """The sales table without exact repeated rows (all columns, NULL equal to NULL)."""
-    return revenue.select(*REVENUE_COLUMNS).distinct()
+    """The sales table without exact repeated rows."""
+    return distinct_sales(revenue)
 
 
 def sales_star_join(revenue: DataFrame, guid: DataFrame, prices: DataFrame,

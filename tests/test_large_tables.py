@@ -34,6 +34,10 @@ def kept(monkeypatch):
     return plans
 
 
+def test_distinct_sales_are_found_after_dealing(spark, sf0001):
+    assert not sums_before_dealing(executed_plan(jobs.revenue_distinct_rows(spark, sf0001)))
+
+
 def test_strict_load_finds_distinct_lines_after_dealing(spark, sf0001, kept):
     jobs.strict_document_load(spark, sf0001)
     assert not sums_before_dealing(kept["strict_document_lines"])
