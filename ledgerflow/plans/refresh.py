@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import dimension, join_star
 from ledgerflow.plans.metrics import typed_sales
-from ledgerflow.plans.reports import quarter_month_sums, quarter_prices_of, quarter_sales
+from ledgerflow.plans.reports import PRICE_LINE, quarter_month_sums, quarter_prices_of, quarter_sales
 from ledgerflow.plans.typed import REVENUE_COLUMNS
-from ledgerflow.session import staged
+from ledgerflow.session import dealt, staged
 from ledgerflow.streaming.common import VERSION_PREFIX, snapshot_versions
 
 #: What makes two sales lines the same.
@@ -114,8 +114,8 @@ class Report:
 
 REPORTS = {
     "volumes": Report(["partner_code", "vid_nom", "warehouse"], volume_sums, volumes_of),
-    "quarter_prices": Report(["partner", "warehouse", "name_nom", "date_sale"], price_sums,
-                             quarter_prices_of),
+    "quarter_prices": Report([*PRICE_LINE, "date_sale"], price_sums,
+                             lambda sums: quarter_prices_of(dealt(sums, *PRICE_LINE))),
 }
 
 
@@ -168,7 +168,7 @@ def refresh(name: str, store: str, sources: Sources) -> None:
     values = [c for c in new.columns if c not in report.keys]
     less = old.select(*report.keys, *[(-F.col(c)).alias(c) for c in values])
     stored = _version(spark, store, "sums", versions[-1])
-    sums = (stored.unionByName(new).unionByName(less).groupBy(*report.keys)
+    sums = (dealt(stored.unionByName(new).unionByName(less), *report.keys).groupBy(*report.keys)
             .agg(*[F.sum(c).alias(c) for c in values]).where(F.col("_rows") > 0))
     numbers = applied.union(new_sales.select(F.lit("sales"), "change")).union(
         new_products.select(F.lit("products"), "change"))
@@ -195,7 +195,7 @@ def changed_rows(spark: SparkSession, name: str, store: str, shown: dict[str, st
     values = [f for f in after.schema.fields if f.name not in keys]
     sides = [rows.select(*keys, F.struct(*[f.name for f in values]).alias(side))
              for rows, side in ((before, "old"), (after, "new"))]
-    both = (sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys)
+    both = (dealt(sides[0].unionByName(sides[1], allowMissingColumns=True), *keys).groupBy(*keys)
             .agg(*[F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")]))
     old, new = F.col("old"), F.col("new")
     differs = reduce(lambda a, b: a | b, [

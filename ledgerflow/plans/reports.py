@@ -45,9 +45,12 @@ from ledgerflow.plans.sql_rules import (
     time_sql,
     whole_sql,
 )
+from ledgerflow.session import dealt
 
 DAY_LABELS = [f"{d:02d}" for d in range(1, 32)]
 REPORT_YEARS = (2020, 2021)
+#: Over which rows the quarter price report takes its means.
+PRICE_LINE = ["partner", "warehouse", "name_nom"]
 
 
 # ---------------------------------------------------------------- periods
@@ -236,7 +239,8 @@ def quarter_rows_from_star(star: DataFrame, years=REPORT_YEARS, quarter: int = 1
 def quarter_month_sums(sales: DataFrame) -> DataFrame:
     """Sums per product line and month from joined quarter rows; they add up over any split."""
     keys = ["partner", "warehouse", "name_nom", "date_sale"]
-    cells = _month_day_cells(sales)
+    # the sums are many times wider than the rows, so the rows are dealt out
+    cells = _month_day_cells(dealt(sales, *PRICE_LINE))
     day_cells = [F.coalesce(F.sum(F.when(F.col("day") == F.lit(d), F.col("units"))), F.lit(0))
                  .alias(d) for d in DAY_LABELS]
     return cells.groupBy(*keys).agg(
@@ -248,7 +252,7 @@ def quarter_month_sums(sales: DataFrame) -> DataFrame:
 
 def quarter_prices_of(monthly: DataFrame) -> DataFrame:
     """The quarter price report from its sums per month."""
-    line = Window.partitionBy("partner", "warehouse", "name_nom")
+    line = Window.partitionBy(*PRICE_LINE)
 
     def pooled(total: str, n: str) -> Column:
         return F.try_divide(F.sum(total).over(line).cast("double"),

@@ -49,6 +49,12 @@ def test_product_pairs_are_counted_after_dealing(spark, sf0001):
     assert "Aggregate" not in plan[dealt + 1]
 
 
+def test_quarter_sums_are_made_after_dealing(spark, sf0001):
+    tables = [spark.read.parquet(f"{sf0001}/{t}.parquet")
+              for t in ("revenue", "guid", "prices", "partners")]
+    assert not sums_before_dealing(executed_plan(refresh.price_sums(*tables)))
+
+
 def test_clean_sales_are_written_compactly(spark, tmp_path):
     revenue = spark.createDataFrame([(i, "g", "2021-01-10", "W", "d", "P", "2", "1.50")
                                      for i in (1, 1, 2)], SALES)
