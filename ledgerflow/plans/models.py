@@ -19,14 +19,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import sale_time, whole_number
-from ledgerflow.session import fresh_work_dir
+from ledgerflow.session import fresh_work_dir, staged
 
 FORECAST_HORIZON = 3
 LEVEL_WINDOW = 6
@@ -173,15 +173,21 @@ def _features(calls: DataFrame) -> DataFrame:
         "_label_text", F.when(importance != F.lit(""), importance))
 
 
+def _term_stages(num_features: int = 1 << 14) -> list:
+    """From a call's text to its term counts; nothing here is learned."""
+    return [RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+"),
+            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)]
+
+
+def _learning_stages() -> list:
+    return [IDF(inputCol="_tf", outputCol="_features"),
+            StringIndexer(inputCol="_label_text", outputCol="_label", handleInvalid="keep"),
+            LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=30,
+                               regParam=0.01, family="multinomial")]
+
+
 def importance_pipeline(num_features: int = 1 << 14) -> Pipeline:
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+"),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_features"),
-        StringIndexer(inputCol="_label_text", outputCol="_label", handleInvalid="keep"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=30,
-                           regParam=0.01, family="multinomial"),
-    ])
+    return Pipeline(stages=[*_term_stages(num_features), *_learning_stages()])
 
 
 def fit_importance_model(calls: DataFrame):
@@ -198,9 +204,7 @@ def call_importance_model(calls: DataFrame) -> DataFrame:
     written once to the shared work folder, so fitting (several passes) and
     scoring read that copy instead of recomputing the calls each time.
     """
-    staged = fresh_work_dir(calls.sparkSession, "call_importance_model")
-    calls.write.parquet(staged)
-    calls = calls.sparkSession.read.parquet(staged)
+    calls = staged(calls, "call_importance_model")
     model = fit_importance_model(calls)
     indexer = model.stages[3]
     scored = model.transform(_features(calls))
@@ -219,25 +223,24 @@ def call_importance_model_evaluation(sources: dict[str, DataFrame], folds: int =
     """Held-out accuracy and recall of the importance classifier, per source and class.
 
     Every call with a stated importance is judged once, by a model that learned from the other
-    folds. Rows of one link share a fold, so no copy of a call is learned from. ``trusted``
+    folds. Texts are cut into terms once for all folds. Rows of one link share a fold, so no copy of a call is learned from. ``trusted``
     says whether the model beats always naming the largest class.
     """
     judged = []
     for source, calls in sources.items():
         call = F.when(F.col("link").isNotNull(), F.xxhash64("link")).otherwise(
             F.xxhash64(*calls.columns))
-        folder = fresh_work_dir(calls.sparkSession, "importance_evaluation")
-        (_features(calls).where(F.col("_label_text").isNotNull())
-         .select(F.pmod(call, F.lit(folds)).alias("fold"), "_text", "_label_text")
-         .write.parquet(folder))
-        stated = calls.sparkSession.read.parquet(folder)
+        terms = PipelineModel(_term_stages()).transform(
+            _features(calls).where(F.col("_label_text").isNotNull())
+            .select(F.pmod(call, F.lit(folds)).alias("fold"), "_text", "_label_text"))
+        stated = staged(terms.select("fold", "_tf", "_label_text"), "importance_evaluation")
         for fold in range(folds):
             learned, asked = stated.where(F.col("fold") != fold), stated.where(F.col("fold") == fold)
             named = F.lit(None).cast("string")
             if not learned.isEmpty():
-                model = importance_pipeline().fit(learned)
+                model = Pipeline(stages=_learning_stages()).fit(learned)
                 asked = model.transform(asked)
-                names = F.array(*(F.lit(name) for name in model.stages[3].labels))
+                names = F.array(*(F.lit(name) for name in model.stages[1].labels))
                 named = F.get(names, F.col("prediction").cast("int"))
             judged.append(asked.select(
                 F.lit(source).alias("source"), F.col("_label_text").alias("importance"),

@@ -87,3 +87,17 @@ def test_name_keys_are_those_of_the_remaining_characters():
         for left, key in some.items():
             assert known.setdefault(left, key) == key
     assert len(set(known.values())) == len(known)
+
+
+def test_calls_are_cut_into_terms_once_for_all_folds(spark, monkeypatch):
+    # Made-up calls whose topic tells their importance.
+    calls = spark.createDataFrame([(f"l{i}", "high" if i % 2 else "low", "no", "text",
+                                    "claim" if i % 2 else "order") for i in range(40)],
+                                  "link string, importance string, incoming string, "
+                                  "description string, topic string")
+    made = []
+    tokenizer = models.RegexTokenizer
+    monkeypatch.setattr(models, "RegexTokenizer", lambda **k: made.append(k) or tokenizer(**k))
+    found = models.call_importance_model_evaluation({"calls": calls}, folds=2).collect()
+    assert {(r.importance, r.rows, r.correct) for r in found} == {("high", 20, 20), ("low", 20, 20)}
+    assert len(made) == 1
