revenue_stream_typed_load: read arriving files twice, not through a cache

Symptom: Typing arriving sales took most of its CPU time for rows that it had first put into a cache.
Evidence: Over 15.2M sales lines (264 MB) a run took 249 task CPU seconds; 204 of them went into caching, typing and quarantining. The search for unreadable rows ran an uncompiled array function on every row.
Fix: Both writes read the micro-batch's files directly. A compiled filter finds the unreadable rows, and only for those the failing fields are listed; revenue_parse_failures now works this way too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 633 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3903 -> 2852 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.32 -> 12.78 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 819 -> 672 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.12 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,9 @@ list, so they scale with the data; a verdict is ``isEmpty()`` on the result.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,11 @@ def unreadable(c: str | Column, kind: str) -> Column:
     return ~is_blank(col) & bad
 
 
+def any_unreadable(checks: list[tuple[str, str]]) -> Column:
+    """True when any field fails its check; unlike ``failing_fields`` it is compiled."""
+    return reduce(or_, [unreadable(c, kind) for c, kind in checks])
+
+
 def failing_fields(checks: list[tuple[str, str]]) -> Column:
     """Array of the names of the fields that fail their check, in the given order."""
     return F.filter(

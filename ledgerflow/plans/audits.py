@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import list_price, plain_decimal, whole_number
 from ledgerflow.operators.quality import (
+    any_unreadable,
     duplicate_keys,
     exact_duplicates,
     failing_fields,
@@ -92,8 +93,8 @@ def revenue_exact_duplicates(revenue: DataFrame) -> DataFrame:
 
 def revenue_parse_failures(revenue: DataFrame) -> DataFrame:
     """Sales rows whose date, count or price text is present but unreadable, naming the fields."""
-    return (revenue.select(*REVENUE_COLUMNS, failing_fields(REVENUE_CHECKS).alias("failed"))
-            .where(F.size("failed") > 0))
+    return (revenue.where(any_unreadable(REVENUE_CHECKS))
+            .select(*REVENUE_COLUMNS, failing_fields(REVENUE_CHECKS).alias("failed")))
 
 
 def product_price_coverage(guid: DataFrame, prices: DataFrame) -> DataFrame:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import month_label, sale_time, whole_number
 from ledgerflow.operators.joins import dimension
-from ledgerflow.operators.quality import failing_fields
 from ledgerflow.operators.summaries import percent_of_group
-from ledgerflow.plans.audits import REVENUE_CHECKS
-from ledgerflow.plans.typed import REVENUE_COLUMNS, revenue_typed
+from ledgerflow.plans.audits import revenue_parse_failures
+from ledgerflow.plans.typed import revenue_typed
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.common import (
     merge_changes,
@@ -78,13 +77,13 @@ def revenue_stream_monthly_units(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _typed_batch(folder: str):
+    """Writes a micro-batch's typed rows and its unreadable ones.
+
+    Each write reads the batch's files anew, which costs less than keeping all rows in a cache.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         write_batch(revenue_typed(df), f"{folder}/typed", batch_id)
-        bad = (df.select(*REVENUE_COLUMNS, failing_fields(REVENUE_CHECKS).alias("failed"))
-               .where(F.size("failed") > 0))
-        write_batch(bad, f"{folder}/quarantine", batch_id)
-        df.unpersist()
+        write_batch(revenue_parse_failures(df), f"{folder}/quarantine", batch_id)
     return write
 
 

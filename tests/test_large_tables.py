@@ -9,6 +9,7 @@ import pytest
 
 from ledgerflow import jobs
 from ledgerflow.plans import baskets, clean_sales, models, names, refresh, strict_load, typed
+from ledgerflow.streaming import sales as stream_sales
 
 from test_plans import executed_plan
 
@@ -101,3 +102,23 @@ def test_calls_are_cut_into_terms_once_for_all_folds(spark, monkeypatch):
     found = models.call_importance_model_evaluation({"calls": calls}, folds=2).collect()
     assert {(r.importance, r.rows, r.correct) for r in found} == {("high", 20, 20), ("low", 20, 20)}
     assert len(made) == 1
+
+
+def test_arriving_sales_are_typed_without_a_cache(spark, tmp_path, monkeypatch):
+    good, null = (1, "g", "2021-01-10", "W", "d", "P", "2", "1.50"), (2, None, None, None, "d", None, None, " ")
+    bad = (3, "g", "2021-02-30", "W", "d", None, "1,5", "")
+    rows = spark.createDataFrame([good, good, null, bad, bad], SALES)
+    cached = []
+    monkeypatch.setattr(type(rows), "persist", lambda frame, *level: cached.append(frame) or frame)
+    stream_sales._typed_batch(str(tmp_path))(rows, 0)
+    assert not cached
+    typed_rows = spark.read.parquet(f"{tmp_path}/typed").select("index", "units").collect()
+    assert sorted(map(tuple, typed_rows)) == [(1, 2), (1, 2), (2, None), (3, None), (3, None)]
+    refused = stream_sales.typed_load_quarantine(spark, str(tmp_path)).collect()
+    assert list(map(tuple, refused)) == [(*bad, ["date_sale", "count"])] * 2
+
+
+def test_unreadable_sales_are_found_by_a_compiled_filter(spark, sf0001):
+    plan = executed_plan(jobs.revenue_parse_failures(spark, sf0001)).splitlines()
+    filters = [line for line in plan if re.search(r"\bFilter\b", line)]
+    assert filters and not any("lambda" in line for line in filters)
