@@ -40,14 +40,19 @@ SHARE_SUMS_SCHEMA = "project string, date string, partner string, values bigint"
 
 
 def monthly_units_updates(sales: DataFrame) -> DataFrame:
-    """Streaming aggregate of lines and units per partner code and month."""
+    """Streaming aggregate of lines and units per partner code and month.
+
+    Rows without a month go into groups that count no line, and those are dropped. Testing each
+    row for its month instead would read every date twice.
+    """
     return (sales
             .select("partner_code", month_label(sale_time("date_sale")).alias("month"),
                     whole_number("count").alias("units"))
-            .where(F.col("partner_code").isNotNull() & F.col("month").isNotNull())
+            .where(F.col("partner_code").isNotNull())
             .groupBy("partner_code", "month")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+            .agg(F.count("month").alias("lines"),
+                 F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+            .where(F.col("lines") > 0))
 
 
 MONTHLY_KEYS = ["partner_code", "month"]

@@ -122,3 +122,13 @@ def test_unreadable_sales_are_found_by_a_compiled_filter(spark, sf0001):
     plan = executed_plan(jobs.revenue_parse_failures(spark, sf0001)).splitlines()
     filters = [line for line in plan if re.search(r"\bFilter\b", line)]
     assert filters and not any("lambda" in line for line in filters)
+
+
+def test_running_totals_read_each_date_once(spark):
+    rows = [(1, "g", "2021-01-10", "W", "d", "P", "2", None), (2, "g", "2021-01-31 10:00:00", "W", "d", "P", "x", None),
+            (3, "g", "2021-02-30", "W", "d", "P", "2", None), (4, "g", None, "W", "d", "Q", "2", None),
+            (5, "g", "2021-01-10", "W", "d", None, "2", None), (6, "g", "2021-03-01", "W", "d", "", None, None)]
+    found = stream_sales.monthly_units_updates(spark.createDataFrame(rows, SALES))
+    assert sorted(map(tuple, found.collect())) == [("", "2021-03", 1, 0), ("P", "2021-01", 2, 2)]
+    plan = executed_plan(found).split("== Initial Plan ==")[-1]
+    assert plan.count("date_format") == 1
