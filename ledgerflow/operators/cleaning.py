@@ -54,7 +54,7 @@ def to_number(c: str | Column, dtype: str = "bigint", strict: bool = True) -> Co
     """Number from text: whole numbers for integer types, dot decimals otherwise.
 
     Blank text is NULL. Other unreadable text fails the query when ``strict``
-    and is NULL otherwise.
+    and is NULL otherwise. Only text that gave no number is looked at again.
     """
     col = F.col(c) if isinstance(c, str) else c
     whole = dtype in ("bigint", "long", "int", "integer")
@@ -63,8 +63,8 @@ def to_number(c: str | Column, dtype: str = "bigint", strict: bool = True) -> Co
     if not strict:
         return value
     bad = col.isNotNull() & (F.trim(col) != F.lit("")) & ~F.trim(col).rlike(pattern)
-    return F.when(bad, F.raise_error(F.concat(F.lit("unreadable number: "), col))).otherwise(
-        value.cast(dtype))
+    return F.coalesce(value.cast(dtype), F.when(
+        bad, F.raise_error(F.concat(F.lit("unreadable number: "), col))))
 
 
 def to_timestamp(c: str | Column, strict: bool = True) -> Column:
@@ -72,9 +72,9 @@ def to_timestamp(c: str | Column, strict: bool = True) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     if not strict:
         return sale_time(col)
-    bad = col.isNotNull() & (F.trim(col) != F.lit("")) & sale_time(col).isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("unreadable time: "), col))).otherwise(
-        sale_time(col))
+    filled = col.isNotNull() & (F.trim(col) != F.lit(""))
+    return F.coalesce(sale_time(col), F.when(
+        filled, F.raise_error(F.concat(F.lit("unreadable time: "), col))))
 
 
 def fill_missing(df: DataFrame, value, cols: list[str]) -> DataFrame:

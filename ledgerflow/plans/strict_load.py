@@ -52,8 +52,10 @@ def strict_document_load(revenue: DataFrame, sales_path: str, quarantine_path: s
         .select("registr", "lines", "failed", loaded.alias("loaded"),
                 F.when(loaded, F.col("units")).alias("units"),
                 F.when(loaded, F.col("amount")).alias("amount")), "strict_documents")
-    refused = dimension(documents.where(~F.col("loaded"))
-                        .select(F.col("registr").alias("document"), "failed"))
+    # Mostly few: kept apart, so that measuring and joining them doesn't read all documents.
+    refused = dimension(staged(documents.where(~F.col("loaded"))
+                               .select(F.col("registr").alias("document"), "failed"),
+                               "strict_refused_documents"))
     same = F.col("registr").eqNullSafe(F.col("document"))
     strict_sales(lines.join(refused, same, "left_anti")).write.parquet(sales_path)
     lines.join(refused, same).drop("document").write.parquet(quarantine_path)

@@ -132,3 +132,24 @@ def test_running_totals_read_each_date_once(spark):
     assert sorted(map(tuple, found.collect())) == [("", "2021-03", 1, 0), ("P", "2021-01", 2, 2)]
     plan = executed_plan(found).split("== Initial Plan ==")[-1]
     assert plan.count("date_format") == 1
+
+
+def test_strict_load_joins_lines_to_a_table_of_refused_documents(spark, tmp_path, monkeypatch):
+    rows = [(i, "g", "2021-01-10", "W", f"d{i}", "P", "1,5" if i == 7 else "2", "1.50") for i in range(9)]
+    joined = []
+    monkeypatch.setattr(strict_load, "dimension", lambda frame, keep=strict_load.dimension: (
+        joined.append(frame), keep(frame))[1])
+    strict_load.strict_document_load(spark.createDataFrame(rows, SALES), f"{tmp_path}/s", f"{tmp_path}/q")
+    stored = [pq.ParquetFile(f.removeprefix("file://")) for f in joined[0].inputFiles()]
+    assert sum(f.metadata.num_rows for f in stored) == 1
+
+
+def test_strict_reading_keeps_values_and_parses_times_once(spark):
+    # Made-up sales with blank, missing, padded and overlong fields, all of which load.
+    rows = [(1, "g", "2021-01-10", "W", "d", "P", " 5.0 ", "1.50"), (2, "g", " ", "W", "d", "P", "", " "),
+            (3, None, None, None, "d", None, None, None), (4, "g", "2021-01-10", "W", "d", "P", "9" * 30, "9" * 30)]
+    sales = spark.createDataFrame(rows, SALES)
+    found = strict_load.strict_sales(sales)
+    assert found.schema.simpleString() == typed.revenue_typed(sales).schema.simpleString()
+    assert found.collect() == typed.revenue_typed(sales).collect()
+    assert len(re.findall(r"cast\(date_sale#\d+ as timestamp_ntz\)", executed_plan(found).lower())) == 1
